@@ -26,7 +26,7 @@ def collector(path: Column) -> Column:
 
 def file_day(path: Column) -> Column:
     """Date carried by a snapshot file name, or null for other names."""
-    return F.try_to_date(F.regexp_extract(path, SNAPSHOT_NAME, 1), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.regexp_extract(path, SNAPSHOT_NAME, 1), "yyyy-MM-dd")
 
 
 def sweep_end(path: Column) -> Column:
@@ -41,4 +41,4 @@ def sweep_end(path: Column) -> Column:
 def strict_date(text: Column) -> Column:
     """Text written exactly YYYY-MM-DD that is a real calendar date, else null."""
     return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"),
-                  F.try_to_date(text, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(text, "yyyy-MM-dd"))

@@ -1,0 +1,3 @@
+"""DuckDB statements of what some queries return (filled in below)."""
+
+ORACLE_SQL: dict[str, str] = {}

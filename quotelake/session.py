@@ -50,3 +50,11 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared working folder for one job run."""
     return f"{work_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage
+    (reliable checkpoint: it survives the loss of the executors that
+    computed it)."""
+    work_root(df.sparkSession)
+    return df.checkpoint()

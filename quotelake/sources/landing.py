@@ -51,3 +51,16 @@ def read_listing(spark: SparkSession, path: str) -> DataFrame:
         if (err.getCondition() or "") == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schemas.OBJECT_LISTING)
         raise
+
+
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Parquet data at ``path`` read with ``schema``; empty if the path does
+    not exist yet (any other error propagates)."""
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.schema
+        return df
+    except AnalysisException as err:
+        if (err.getCondition() or "") == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
