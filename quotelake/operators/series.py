@@ -20,17 +20,21 @@ from pyspark.sql.types import (DateType, DoubleType, StringType, StructField,
 from quotelake.functions.timeparts import weekday_name
 from quotelake.operators.bars import change_pct
 
-_by_day = Window.partitionBy("ticker").orderBy("trade_date")
-_whole = Window.partitionBy("ticker")
+def _by_day() -> Window:
+    return Window.partitionBy("ticker").orderBy("trade_date")
+
+
+def _whole() -> Window:
+    return Window.partitionBy("ticker")
 
 
 def _trailing(rows: int) -> Window:
-    return _by_day.rowsBetween(-(rows - 1), Window.currentRow)
+    return _by_day().rowsBetween(-(rows - 1), Window.currentRow)
 
 
 def with_previous_close(moves: DataFrame) -> DataFrame:
-    return (moves.withColumn("prev_date", F.lag("trade_date").over(_by_day))
-            .withColumn("prev_close", F.lag("close_price").over(_by_day)))
+    return (moves.withColumn("prev_date", F.lag("trade_date").over(_by_day()))
+            .withColumn("prev_close", F.lag("close_price").over(_by_day())))
 
 
 def close_to_close(moves: DataFrame) -> DataFrame:
@@ -68,7 +72,7 @@ def moving_averages(moves: DataFrame, short: int = 5, long: int = 20) -> DataFra
 
 def log_returns(moves: DataFrame) -> DataFrame:
     """r = ln(close / previous close), null unless both closes are positive."""
-    prev = F.lag("close_price").over(_by_day)
+    prev = F.lag("close_price").over(_by_day())
     r = F.when((F.col("close_price") > 0) & (prev > 0), F.log(F.col("close_price") / prev))
     return moves.select("ticker", "trade_date", "close_price", r.alias("r"))
 
@@ -116,14 +120,14 @@ def max_drawdown(moves: DataFrame) -> DataFrame:
     trough day and the earliest day that set the peak in effect there."""
     pos = moves.where(F.col("close_price") > 0)
     running_peak = F.max("close_price").over(
-        _by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        _by_day().rowsBetween(Window.unboundedPreceding, Window.currentRow))
     dd = (pos.withColumn("peak", running_peak)
           .withColumn("dd", (F.col("peak") - F.col("close_price")) / F.col("peak"))
-          .withColumn("max_drawdown", F.max("dd").over(_whole))
+          .withColumn("max_drawdown", F.max("dd").over(_whole()))
           .withColumn("trough_date", F.min(F.when(F.col("dd") == F.col("max_drawdown"),
-                                                  F.col("trade_date"))).over(_whole))
+                                                  F.col("trade_date"))).over(_whole()))
           .withColumn("trough_peak", F.max(F.when(F.col("trade_date") == F.col("trough_date"),
-                                                  F.col("peak"))).over(_whole)))
+                                                  F.col("peak"))).over(_whole())))
     at_peak = (F.col("trade_date") <= F.col("trough_date")) & (F.col("close_price")
                                                                  == F.col("trough_peak"))
     return dd.groupBy("ticker").agg(
