@@ -14,7 +14,8 @@ from quotelake.functions.timeparts import round_to_minute
 from quotelake.plans.refine import quarantine, read_bars, refresh_recompute
 from quotelake.sources.landing import read_or_empty
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _file_stream(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
@@ -144,14 +145,14 @@ def hourly_bars_stream(raw: DataFrame, lateness: str = "2 hours") -> DataFrame:
     passes its hour; readings older than the watermark are dropped.
     """
     ticks = valid_ticks(raw).withColumn(
-        "event_time", F.timestamp_seconds(F.timestamp_diff("SECOND", _EPOCH, F.col("ts"))))
+        "event_time", F.timestamp_seconds(F.timestamp_diff("SECOND", _epoch(), F.col("ts"))))
     bars = (ticks.withWatermark("event_time", lateness)
             .groupBy(F.window("event_time", "1 hour").alias("w"), "ticker")
             .agg(F.min_by("price", F.struct("ts", "price")).alias("open_price"),
                  F.max_by("price", F.struct("ts", "price")).alias("close_price"),
                  F.min("price").alias("price_min"), F.max("price").alias("price_max"),
                  F.count(F.lit(1)).alias("n_readings")))
-    start = F.timestamp_add("SECOND", F.unix_seconds(F.col("w.start")), _EPOCH)
+    start = F.timestamp_add("SECOND", F.unix_seconds(F.col("w.start")), _epoch())
     return bars.select("ticker", start.alias("hour_start"),
                        F.timestamp_add("HOUR", F.lit(1), start).alias("hour_end"),
                        "open_price", "close_price", "price_min", "price_max", "n_readings")
