@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from quotelake.sources.landing import path_exists
+
 DATABASE = "quotelake"
 
 
@@ -34,13 +36,17 @@ def publish(spark: SparkSession, name: str, path: str, schema: StructType,
     full = f"`{database}`.`{name}`"
     if spark.catalog.tableExists(f"{database}.{name}"):
         if _same_path(_location(spark, full), path):
-            if partition_by:
-                spark.catalog.recoverPartitions(f"{database}.{name}")
+            _recover(spark, f"{database}.{name}", path, partition_by)
             return f"{database}.{name}"
         spark.sql(f"DROP TABLE {full}")  # external table: only the metadata goes
     parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({_ddl(schema)}) USING parquet {parts} "
               f"LOCATION '{path}'")
-    if partition_by:
-        spark.catalog.recoverPartitions(f"{database}.{name}")
+    _recover(spark, f"{database}.{name}", path, partition_by)
     return f"{database}.{name}"
+
+
+def _recover(spark: SparkSession, table: str, path: str, partition_by: tuple[str, ...]) -> None:
+    """Make written partitions visible; a location with no data yet has none."""
+    if partition_by and path_exists(spark, path):
+        spark.catalog.recoverPartitions(table)

@@ -64,3 +64,14 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         if (err.getCondition() or "") == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)
         raise
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists (resolved the way a read would resolve it)."""
+    try:
+        spark.read.format("binaryFile").option("pathGlobFilter", "_none_").load(path)
+        return True
+    except AnalysisException as err:
+        if (err.getCondition() or "") == "PATH_NOT_FOUND":
+            return False
+        raise
