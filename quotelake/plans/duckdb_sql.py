@@ -114,8 +114,8 @@ SELECT trade_date, CAST(rank AS INTEGER) AS rank, ticker, change_pct FROM ranked
 
 TICKER_PERIOD_SUMMARY = f"""WITH bars AS ({DAILY_BARS_CALENDAR}),
 per AS (SELECT ticker, min(trade_date) AS first_date, max(trade_date) AS last_date,
-               count(*) AS n_days, arg_min(open_price, trade_date) AS first_open,
-               arg_max(close_price, trade_date) AS last_close,
+               count(*) AS n_days, first(open_price ORDER BY trade_date) AS first_open,
+               last(close_price ORDER BY trade_date) AS last_close,
                min(price_min) AS period_low, max(price_max) AS period_high
         FROM bars GROUP BY ticker)
 SELECT ticker, first_date, last_date, n_days, first_open, last_close,
