@@ -15,11 +15,13 @@ TICK_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
 
 def parse_tick_time(text: Column) -> Column:
     """Text -> timestamp_ntz, or null unless it is a valid local time in the
-    exact form above (so '', 'n/d', day-first text and 2026-02-30 are null)."""
-    normalised = F.regexp_replace(text, "T", " ")
-    return F.when(text.rlike(TICK_TIME_PATTERN),
-                  F.try_to_timestamp(normalised, F.lit("yyyy-MM-dd HH:mm:ss"))
-                  .cast("timestamp_ntz"))
+    exact form above (so '', 'n/d', day-first text and 2026-02-30 are null).
+
+    The strict pattern admits only the two layouts; Spark's native string
+    cast (which reads both separators and rejects impossible dates and
+    times) then converts without a per-row formatter.
+    """
+    return F.when(text.rlike(TICK_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def round_to_minute(ts: Column) -> Column:
