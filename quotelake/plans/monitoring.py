@@ -56,7 +56,8 @@ def dedup_ticks(spark: SparkSession, data_dir: str, target: str | None = None) -
     same rows (dynamic partition overwrite).
     """
     path = target or f"{fresh_dir(spark, 'ticks')}/ticks"
-    (_dedup(inputs.ticks(spark, data_dir)).repartition("trade_date").write.mode("overwrite")
+    deduped = _dedup(inputs.ticks(spark, data_dir))
+    (deduped.repartitionByRange("trade_date", "source_file", "row_index").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("trade_date").parquet(path))
     return spark.read.parquet(path).select("source_file", "row_index", "ticker", "ts",
                                            "trade_date", "price", "loaded_at")

@@ -49,7 +49,9 @@ def written_days(spark: SparkSession, bars_path: str) -> DataFrame:
 def quarantine(rejects: DataFrame, path: str, partition_col: str) -> None:
     """Store rejected rows, replacing only the partitions this write covers,
     so rerunning the same input leaves the quarantine unchanged."""
-    (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    spread = [c for c in rejects.columns if c != partition_col][:2]
+    (rejects.repartitionByRange(partition_col, *spread)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 
@@ -121,7 +123,10 @@ def refresh_recompute(spark: SparkSession, raw_batch: DataFrame, batch_id: str,
     Rejected rows go to the quarantine under their batch id.
     """
     valid = valid_ticks(raw_batch).withColumn("batch_id", F.lit(batch_id))
-    (valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Range partitioning by day keeps a task's output to one or two day
+    # folders while a large day is still split across many tasks.
+    (valid.repartitionByRange("trade_date", "ticker", "ts").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy("trade_date", "batch_id").parquet(store_path))
     quarantine(tick_rejects(raw_batch).withColumn("batch_id", F.lit(batch_id)),
                rejects_path, "batch_id")
