@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotelake.operators import files as FL
 from quotelake.operators import quality as QA
@@ -11,7 +10,6 @@ from quotelake.operators.ticks import dedup_ticks as _dedup
 from quotelake.operators.ticks import tick_rejects as _rejects
 from quotelake.plans import inputs
 from quotelake.plans.refine import quarantine
-from quotelake.functions.files import file_day
 from quotelake.session import fresh_dir
 from quotelake.sources import landing
 
@@ -45,7 +43,7 @@ def tick_rejects(spark: SparkSession, data_dir: str, quarantine_path: str | None
     """Quarantine the rows that cannot become ticks and return them."""
     path = quarantine_path or f"{fresh_dir(spark, 'tick_rejects')}/rejects"
     rejects = _rejects(landing.quote_ticks(spark, data_dir))
-    quarantine(rejects.withColumn("file_day", file_day(F.col("source_file"))), path, "file_day")
+    quarantine(rejects, path)
     return spark.read.parquet(path).select(*rejects.columns)
 
 

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quotelake import schemas
-from quotelake.functions.files import file_day
 from quotelake.operators import bars as B
 from quotelake.operators.files import processed_dates
 from quotelake.operators.ticks import tick_rejects, valid_ticks
@@ -46,10 +45,18 @@ def written_days(spark: SparkSession, bars_path: str) -> DataFrame:
     return read_bars(spark, bars_path).select("trade_date").distinct()
 
 
-def quarantine(rejects: DataFrame, path: str, partition_col: str) -> None:
-    """Store rejected rows, replacing only the partitions this write covers,
-    so rerunning the same input leaves the quarantine unchanged."""
+def quarantine(rejects: DataFrame, path: str, partition_col: str | None = None) -> None:
+    """Store rejected rows so that rerunning the same input leaves the
+    quarantine unchanged.
+
+    Without ``partition_col`` the whole quarantine is replaced (for jobs that
+    always see their whole input); with it only the partitions this write
+    covers are replaced (for jobs that see one batch at a time).
+    """
     spread = [c for c in rejects.columns if c != partition_col][:2]
+    if partition_col is None:
+        rejects.repartitionByRange(*spread).write.mode("overwrite").parquet(path)
+        return
     (rejects.repartitionByRange(partition_col, *spread)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
@@ -75,8 +82,7 @@ def refine_first_write_wins(spark: SparkSession, raw: DataFrame, done_days: Data
     already present in ``bars_path`` are added to them, so a rerun adds
     nothing. Returns the bars this run wrote.
     """
-    quarantine(tick_rejects(raw).withColumn("file_day", file_day(F.col("source_file"))),
-               rejects_path, "file_day")
+    quarantine(tick_rejects(raw), rejects_path)
     sealed = done_days.select("trade_date").unionByName(written_days(spark, bars_path)).distinct()
     batch = valid_ticks(raw).join(sealed, "trade_date", "left_anti")
     before = written_days(spark, bars_path).collect()

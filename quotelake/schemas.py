@@ -4,7 +4,7 @@ Raw data is never schema-inferred: every reader passes one of these, so a
 drifting file fails loudly instead of silently changing column types.
 """
 
-from pyspark.sql.types import (BinaryType, BooleanType, DateType, DoubleType,
+from pyspark.sql.types import (BinaryType, DateType, DoubleType,
                                IntegerType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
@@ -84,5 +84,3 @@ INSTRUMENT_COLUMNS = [f.name for f in INSTRUMENTS.fields]
 QUOTE_TICK = _schema(
     ("page_id", LongType()), ("ticker", StringType()),
     ("ts", TimestampNTZType()), ("price", DoubleType()))
-
-BOOLEAN = BooleanType()

@@ -3,7 +3,6 @@
 import datetime as dt
 import math
 
-from pyspark.sql import functions as F
 
 from quotelake.schemas import QUOTE_TICKS
 
@@ -45,4 +44,4 @@ def to_dicts(df):
     return [r.asDict() for r in df.collect()]
 
 
-__all__ = ["raw_ticks", "rows_by_key", "close", "assert_same_rows", "to_dicts", "F"]
+__all__ = ["raw_ticks", "rows_by_key", "close", "assert_same_rows", "to_dicts"]

@@ -1,8 +1,6 @@
 import datetime as dt
 import os
-import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from quotelake.operators.bars import daily_bars

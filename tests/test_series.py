@@ -3,7 +3,6 @@ import math
 import random
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from quotelake.operators import pairs as P
