@@ -37,8 +37,6 @@ def compact(spark: SparkSession, raw: DataFrame, daily_root: str) -> None:
     rows = compaction_rows(raw).join(compacted_days(spark, daily_root), "file_day", "left_anti")
     if rows.isEmpty():
         return
-    # Range partitioning keeps each task on one or two file days while a big
-    # day still spreads over many tasks (a hash on the day alone would put a
-    # whole day in one task).
-    (rows.repartitionByRange("file_day", "codigo", "date").write.mode("append")
-     .partitionBy("file_day").parquet(daily_root))
+    # Written straight from the scan tasks: no shuffle, and a big file day
+    # stays spread over the tasks that read it.
+    rows.write.mode("append").partitionBy("file_day").parquet(daily_root)

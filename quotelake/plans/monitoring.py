@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import files as FL
 from quotelake.operators import quality as QA
-from quotelake.operators.ticks import dedup_ticks as _dedup
 from quotelake.operators.ticks import tick_rejects as _rejects
 from quotelake.plans import inputs
 from quotelake.plans.refine import quarantine
@@ -54,8 +53,12 @@ def dedup_ticks(spark: SparkSession, data_dir: str, target: str | None = None) -
     same rows (dynamic partition overwrite).
     """
     path = target or f"{fresh_dir(spark, 'ticks')}/ticks"
-    deduped = _dedup(inputs.ticks(spark, data_dir))
-    (deduped.repartitionByRange("trade_date", "source_file", "row_index").write.mode("overwrite")
+    # Copies share every column, trade_date included, so one range exchange
+    # on (trade_date, source_file, row_index) both clusters the copies for
+    # the deduplication and lays each task's output into one or two days.
+    keys = ["trade_date", "source_file", "row_index"]
+    deduped = inputs.ticks(spark, data_dir).repartitionByRange(*keys).dropDuplicates(keys)
+    (deduped.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("trade_date").parquet(path))
     return spark.read.parquet(path).select("source_file", "row_index", "ticker", "ts",
                                            "trade_date", "price", "loaded_at")

@@ -27,7 +27,7 @@ from quotelake.operators.files import processed_dates
 from quotelake.operators.ticks import tick_rejects, valid_ticks
 from quotelake.plans import catalog
 from quotelake.plans import inputs
-from quotelake.session import fresh_dir
+from quotelake.session import checkpointed, fresh_dir
 from quotelake.sources import landing
 
 BAR_COLUMNS = schemas.DAILY_BAR_COLUMNS
@@ -53,12 +53,14 @@ def quarantine(rejects: DataFrame, path: str, partition_col: str | None = None)
     always see their whole input); with it only the partitions this write
     covers are replaced (for jobs that see one batch at a time).
     """
-    spread = [c for c in rejects.columns if c != partition_col][:2]
+    # Rejects are a small share of the input: one hash exchange gathers them
+    # so adaptive execution can coalesce them into a few files.
+    spread = [c for c in rejects.columns if c != partition_col][0]
+    gathered = rejects.repartition(F.col(spread))
     if partition_col is None:
-        rejects.repartitionByRange(*spread).write.mode("overwrite").parquet(path)
+        gathered.write.mode("overwrite").parquet(path)
         return
-    (rejects.repartitionByRange(partition_col, *spread)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 
@@ -83,14 +85,17 @@ def refine_first_write_wins(spark: SparkSession, raw: DataFrame, done_days: Data
     nothing. Returns the bars this run wrote.
     """
     quarantine(tick_rejects(raw), rejects_path)
-    sealed = done_days.select("trade_date").unionByName(written_days(spark, bars_path)).distinct()
+    old = [r["trade_date"] for r in written_days(spark, bars_path).collect()]
+    written = spark.createDataFrame([(d,) for d in old], _DAYS_SCHEMA)
+    sealed = done_days.select("trade_date").unionByName(written).distinct()
     batch = valid_ticks(raw).join(sealed, "trade_date", "left_anti")
-    before = written_days(spark, bars_path).collect()
-    if not batch.isEmpty():
-        _write_days(B.daily_bars(batch, week_mode), bars_path, "append")
+    # Bars are one row per ticker-day: materialise them once (reliable
+    # checkpoint) so the emptiness test and the write share one tick scan.
+    bars = checkpointed(B.daily_bars(batch, week_mode))
+    if not bars.isEmpty():
+        _write_days(bars, bars_path, "append")
     if table:
         catalog.publish(spark, table, bars_path, schemas.DAILY_BARS, ("trade_date",))
-    old = [r["trade_date"] for r in before]
     return read_bars(spark, bars_path).where(~F.col("trade_date").isin(old))
 
 
@@ -129,10 +134,9 @@ def refresh_recompute(spark: SparkSession, raw_batch: DataFrame, batch_id: str,
     Rejected rows go to the quarantine under their batch id.
     """
     valid = valid_ticks(raw_batch).withColumn("batch_id", F.lit(batch_id))
-    # Range partitioning by day keeps a task's output to one or two day
-    # folders while a large day is still split across many tasks.
-    (valid.repartitionByRange("trade_date", "ticker", "ts").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+    # Written straight from the scan tasks: no shuffle, and a large day stays
+    # spread over the tasks that read it.
+    (valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("trade_date", "batch_id").parquet(store_path))
     quarantine(tick_rejects(raw_batch).withColumn("batch_id", F.lit(batch_id)),
                rejects_path, "batch_id")
