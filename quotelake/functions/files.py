@@ -42,3 +42,8 @@ def strict_date(text: Column) -> Column:
     """Text written exactly YYYY-MM-DD that is a real calendar date, else null."""
     return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"),
                   F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def daily_file_day(path: Column) -> Column:
+    """Day of a compacted daily file such as ``valores-acoes-2026-03-09.parquet``."""
+    return strict_date(F.regexp_extract(base_name(path), r"(\d{4}-\d{2}-\d{2})", 1))

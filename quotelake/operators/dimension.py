@@ -241,3 +241,11 @@ def sector_weight_totals(cons: DataFrame, tax: DataFrame) -> DataFrame:
     return (w.join(issuer_sectors(tax), "issuer_code", "left")
             .groupBy("as_of_date", "sector")
             .agg(F.count(F.lit(1)).alias("n_tickers"), F.sum("weight").alias("weight_pct")))
+
+
+def category_frequencies(tax: DataFrame) -> DataFrame:
+    """How often each non-null sector, subsector and segment value occurs:
+    level, value, n_rows."""
+    levels = tax.unpivot(["source_file", "row_no"], HIERARCHY, "level", "value")
+    return (levels.where(F.col("value").isNotNull())
+            .groupBy("level", "value").agg(F.count(F.lit(1)).alias("n_rows")))

@@ -88,3 +88,8 @@ def compaction_rows(raw: DataFrame) -> DataFrame:
     """Snapshot rows with their file day, untouched otherwise; the per-file
     row index is dropped."""
     return raw.select(file_day(F.col("source_file")).alias("file_day"), "date", "codigo", "price")
+
+
+def files_for_day(raw: DataFrame, day) -> DataFrame:
+    """Snapshot rows whose file name carries ``day`` (not their reading day)."""
+    return raw.where(file_day(F.col("source_file")) == F.lit(day).cast("date"))
