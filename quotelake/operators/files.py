@@ -62,14 +62,17 @@ def pending_days(raw: DataFrame, done: DataFrame) -> DataFrame:
 def snapshot_inventory(raw: DataFrame) -> DataFrame:
     """One row per landed snapshot file: day, sweep end, rows, distinct rows,
     and first and last landing time."""
-    cols = raw.columns
-    distinct_rows = (raw.groupBy(*cols).agg(F.lit(1).alias("_one"))
-                     .groupBy("source_file").agg(F.count(F.lit(1)).alias("n_distinct_rows")))
-    per_file = raw.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.min("loaded_at").alias("first_loaded_at"),
-        F.max("loaded_at").alias("last_loaded_at"))
-    return (per_file.join(distinct_rows, "source_file")
+    # Rows sharing (source_file, row_index) are copies of one file line, so
+    # distinct rows are distinct line numbers: a two-level aggregate whose
+    # exchanges carry the key and a few values, never whole rows; a file is
+    # one sweep, so the second level's groups stay small.
+    lines = raw.groupBy("source_file", "row_index").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("loaded_at").alias("first"),
+        F.max("loaded_at").alias("last"))
+    per_file = lines.groupBy("source_file").agg(
+        F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"),
+        F.min("first").alias("first_loaded_at"), F.max("last").alias("last_loaded_at"))
+    return (per_file
             .select("source_file", collector(F.col("source_file")).alias("collector"),
                     file_day(F.col("source_file")).alias("file_day"),
                     sweep_end(F.col("source_file")).alias("sweep_end"),

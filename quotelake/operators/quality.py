@@ -9,24 +9,35 @@ from quotelake.functions.files import file_day
 from quotelake.functions.timeparts import parse_tick_time
 
 
+def _copies_where(flag: str):
+    return F.sum(F.when(F.col(flag), F.col("copies")).otherwise(0))
+
+
 def tick_quality(raw: DataFrame) -> DataFrame:
     """Per file day: rows, bad times, missing tickers and prices, zero prices
-    and repeated rows (rows minus distinct rows over all columns).
+    and repeated rows (rows minus distinct rows).
 
-    Distinct rows are counted by grouping on all columns first, which is one
-    shuffle on a key without hot values.
+    Rows sharing (source_file, row_index) are copies of one file line, so
+    distinct rows are counted on that key: the only exchange carries the key
+    and four flags, combined on the map side, never whole raw rows.
     """
-    flagged = raw.select(
-        file_day(F.col("source_file")).alias("file_day"), *raw.columns,
-        parse_tick_time(F.col("date")).isNull().alias("_bad_time"))
-    copies = flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return copies.groupBy("file_day").agg(
-        F.sum("_copies").alias("n_rows"),
-        F.sum(F.when(F.col("_bad_time"), F.col("_copies")).otherwise(0)).alias("n_bad_time"),
-        F.sum(F.when(F.col("codigo").isNull(), F.col("_copies")).otherwise(0)).alias("n_null_ticker"),
-        F.sum(F.when(F.col("price").isNull(), F.col("_copies")).otherwise(0)).alias("n_null_price"),
-        F.sum(F.when(F.col("price") == 0, F.col("_copies")).otherwise(0)).alias("n_zero_price"),
-        F.sum(F.col("_copies") - 1).alias("n_repeated"))
+    flags = raw.select(
+        "source_file", "row_index",
+        parse_tick_time(F.col("date")).isNull().alias("bad_time"),
+        F.col("codigo").isNull().alias("null_ticker"),
+        F.col("price").isNull().alias("null_price"),
+        F.coalesce(F.col("price") == 0, F.lit(False)).alias("zero_price"))
+    lines = flags.groupBy("source_file", "row_index").agg(
+        F.count(F.lit(1)).alias("copies"),
+        *[F.max(c).alias(c) for c in ("bad_time", "null_ticker", "null_price", "zero_price")])
+    return (lines.withColumn("file_day", file_day(F.col("source_file")))
+            .groupBy("file_day").agg(
+                F.sum("copies").alias("n_rows"),
+                _copies_where("bad_time").alias("n_bad_time"),
+                _copies_where("null_ticker").alias("n_null_ticker"),
+                _copies_where("null_price").alias("n_null_price"),
+                _copies_where("zero_price").alias("n_zero_price"),
+                F.sum(F.col("copies") - 1).alias("n_repeated")))
 
 
 def duplicate_readings(ticks: DataFrame) -> DataFrame:
@@ -69,21 +80,26 @@ def first_last_seen(ticks: DataFrame) -> DataFrame:
 def anomaly_flags(ticks: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Readings far from their ticker-day median by a robust z-score.
 
-    Median and MAD are exact grouped percentiles (value -> count maps per
-    group); the per-day statistics are one row per ticker-day and are joined
-    back to the ticks, so no window ever holds a whole ticker-day of ticks.
+    Median and MAD are exact, computed from a price -> count histogram per
+    ticker-day (``percentile`` with frequencies), which is as small as the
+    number of distinct prices however many ticks a hot ticker has. Only the
+    (ticker, day, price) values found anomalous are joined back to the ticks
+    to emit every reading that carries them.
     """
     priced = ticks.where(F.col("price").isNotNull())
-    med = priced.groupBy("ticker", "trade_date").agg(
-        F.percentile("price", F.lit(0.5)).alias("day_median"))
-    with_med = priced.join(med, ["ticker", "trade_date"])
-    mad = (with_med.groupBy("ticker", "trade_date")
-           .agg(F.percentile(F.abs(F.col("price") - F.col("day_median")), F.lit(0.5)).alias("mad"))
+    keys = ["ticker", "trade_date"]
+    hist = priced.groupBy(*keys, "price").agg(F.count(F.lit(1)).alias("n"))
+    med = hist.groupBy(*keys).agg(F.percentile("price", F.lit(0.5), F.col("n")).alias("day_median"))
+    dev = hist.join(med, keys)
+    mad = (dev.groupBy(*keys)
+           .agg(F.percentile(F.abs(F.col("price") - F.col("day_median")), F.lit(0.5), F.col("n"))
+                .alias("mad"))
            .where(F.col("mad") > 0))
-    scored = (with_med.join(mad, ["ticker", "trade_date"])
-              .withColumn("robust_z", (F.col("price") - F.col("day_median"))
-                          / (F.lit(1.4826) * F.col("mad"))))
-    return (scored.where(F.abs("robust_z") > threshold)
+    z = (F.col("price") - F.col("day_median")) / (F.lit(1.4826) * F.col("mad"))
+    outliers = (dev.join(mad, keys).withColumn("robust_z", z)
+                .where(F.abs("robust_z") > threshold)
+                .select(*keys, "price", "day_median", "robust_z"))
+    return (priced.join(outliers, [*keys, "price"])
             .select("source_file", "row_index", "ticker", "ts", "price", "day_median",
                     "robust_z"))
 
