@@ -283,6 +283,12 @@ TAXONOMY_PROFILE = f"""SELECT count(*) AS n_rows, count(DISTINCT issuer_code) AS
   count(DISTINCT sector) AS n_sectors, count(DISTINCT subsector) AS n_subsectors,
   count(DISTINCT segment) AS n_segments FROM ({TAXONOMY})"""
 
+CATEGORY_FREQUENCIES = f"""SELECT level, value, count(*) AS n_rows FROM (
+  SELECT 'sector' AS level, sector AS value FROM ({TAXONOMY})
+  UNION ALL SELECT 'subsector', subsector FROM ({TAXONOMY})
+  UNION ALL SELECT 'segment', segment FROM ({TAXONOMY}))
+WHERE value IS NOT NULL GROUP BY level, value"""
+
 TICK_ANOMALY_FLAGS = f"""WITH {VALID_TICKS},
 p AS (SELECT * FROM valid WHERE price IS NOT NULL),
 m AS (SELECT ticker, trade_date, quantile_cont(price, 0.5) AS day_median FROM p GROUP BY ALL),

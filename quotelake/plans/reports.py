@@ -188,6 +188,12 @@ def constituent_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.constituent_issues(inputs.constituents(spark, data_dir))
 
 
+def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each sector, subsector and segment value occurs in the
+    cleaned hierarchy."""
+    return D.category_frequencies(inputs.taxonomy(spark, data_dir))
+
+
 def build_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.taxonomy(spark, data_dir)
 

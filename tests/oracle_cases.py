@@ -38,5 +38,6 @@ CASES = {
     "dedup_ticks": (monitoring.dedup_ticks, sql.DEDUPED_TICKS),
     "build_taxonomy": (reports.build_taxonomy, sql.TAXONOMY),
     "taxonomy_profile": (reports.taxonomy_profile, sql.TAXONOMY_PROFILE),
+    "category_frequencies": (reports.category_frequencies, sql.CATEGORY_FREQUENCIES),
     "tick_anomaly_flags": (monitoring.tick_anomaly_flags, sql.TICK_ANOMALY_FLAGS),
 }
