@@ -36,6 +36,8 @@ def publish(spark: SparkSession, name: str, path: str, schema: StructType,
     full = f"`{database}`.`{name}`"
     if spark.catalog.tableExists(f"{database}.{name}"):
         if _same_path(_location(spark, full), path):
+            # The files may have been rewritten: drop cached listings first.
+            spark.catalog.refreshTable(f"{database}.{name}")
             _recover(spark, f"{database}.{name}", path, partition_by)
             return f"{database}.{name}"
         spark.sql(f"DROP TABLE {full}")  # external table: only the metadata goes

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from quotelake import schemas
 from quotelake.operators import dimension as D
 from quotelake.operators.bars import change_pct
 from quotelake.plans import catalog, inputs
-from quotelake.session import fresh_dir
+from quotelake.session import stable_dir
 from quotelake.sources import landing
 
 # The sector and day the historical sector report was written for.
@@ -43,10 +44,12 @@ def sector_day_report(spark: SparkSession, data_dir: str, sector: str = REPORT_S
 
 def export_sector_report(spark: SparkSession, data_dir: str, results_dir: str | None = None,
                          sector: str = REPORT_SECTOR, day: dt.date = REPORT_DAY) -> DataFrame:
-    """Write the sector-day report as CSV with a header (replacing an earlier
-    export) and return it read back with its schema."""
-    target = results_dir or f"{fresh_dir(spark, 'results')}/sector_day_report"
+    """Write the sector-day report as CSV with a header, replacing an earlier
+    export of the same report, and return it read back with its schema."""
+    slug = re.sub(r"[^0-9A-Za-z]+", "_", sector).strip("_") or "sector"
+    target = results_dir or f"{stable_dir(spark, 'results')}/sector_day_report/{slug}_{day}"
     report = sector_day_report(spark, data_dir, sector, day)
+    # One small CSV per report: the report is one row per stock of a sector.
     report.coalesce(1).write.mode("overwrite").option("header", True).csv(target)
     schema = ("ticker string, company string, sector string, subsector string, segment string, "
               "trade_date date, open_price double, close_price double, change_pct double")
@@ -150,10 +153,12 @@ def index_weighted_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and publish the fact (day-partitioned) and the dimension, then
     report what SQL users see through the catalog."""
-    out = fresh_dir(spark, "catalog_tables")
+    out = stable_dir(spark, "tables")
     bars_path, dim_path = f"{out}/daily_bars", f"{out}/instruments"
+    # A full rebuild: static overwrite replaces every day, including days
+    # that no longer have ticks.
     (inputs.fact(spark, data_dir).repartition("trade_date").write.mode("overwrite")
-     .partitionBy("trade_date").parquet(bars_path))
+     .option("partitionOverwriteMode", "static").partitionBy("trade_date").parquet(bars_path))
     inputs.instruments(spark, data_dir).coalesce(1).write.mode("overwrite").parquet(dim_path)
     bars_table = catalog.publish(spark, "daily_bars", bars_path, schemas.DAILY_BARS,
                                  ("trade_date",))
@@ -173,7 +178,7 @@ def _table_summary(spark: SparkSession, bars_table: str, dim_table: str) -> Data
 
 def build_instruments(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the instrument dimension, overwrite its table and publish it."""
-    path = target or f"{fresh_dir(spark, 'instruments')}/instruments"
+    path = target or f"{stable_dir(spark, 'tables')}/instruments"
     inputs.instruments(spark, data_dir).coalesce(1).write.mode("overwrite").parquet(path)
     table = catalog.publish(spark, "instruments", path, schemas.INSTRUMENTS)
     return spark.table(table)

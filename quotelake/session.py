@@ -47,6 +47,12 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def stable_dir(spark: SparkSession, name: str) -> str:
+    """A fixed folder under the shared working folder, for outputs that each
+    run replaces (published tables, exports)."""
+    return f"{work_root(spark)}/{name}"
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared working folder for one job run."""
     return f"{work_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"

@@ -149,3 +149,14 @@ def test_analyst_statements_over_published_tables(spark, tmp_path):
     assert len(run("fact_preview")) == 3 and run("dimension_row_count")[0]["n_rows"] == 2
     report = run("sector_day_report", day=dt.date(2026, 3, 10), sector="Financeiro")
     assert [(r["ticker"], r["company"], r["change_pct"]) for r in report] == [("AAAA3", "ALFA", 100.0)]
+
+
+def test_republishing_after_an_overwrite_sees_the_new_files(spark, tmp_path):
+    path = str(tmp_path / "dim")
+    rows = [("AAAA3", "ALFA", "ON", None, "NM", 1.0, 60.0, "Financeiro", "Bancos", "Bancos")]
+    spark.createDataFrame(rows, INSTRUMENTS).write.mode("overwrite").parquet(path)
+    catalog.publish(spark, "instruments", path, INSTRUMENTS, database="republish")
+    assert spark.table("republish.instruments").count() == 1
+    spark.createDataFrame(rows * 3, INSTRUMENTS).write.mode("overwrite").parquet(path)
+    catalog.publish(spark, "instruments", path, INSTRUMENTS, database="republish")
+    assert spark.table("republish.instruments").count() == 3
