@@ -142,7 +142,10 @@ def hourly_bars_stream(raw: DataFrame, lateness: str = "2 hours") -> DataFrame:
     The naive exchange time is mapped to an instant with the same wall-clock
     digits (UTC), so window boundaries never depend on the session time zone.
     A bar is emitted once the watermark (latest reading minus ``lateness``)
-    passes its hour; readings older than the watermark are dropped.
+    passes its hour, so emitted bars are final. A reading older than the
+    watermark reached before its micro-batch is dropped; one arriving in the
+    very batch that moves the watermark past it may still be counted, in a
+    bar of its own (Spark's watermark guarantee is strict in one direction).
     """
     ticks = valid_ticks(raw).withColumn(
         "event_time", F.timestamp_seconds(F.timestamp_diff("SECOND", _epoch(), F.col("ts"))))
