@@ -53,11 +53,12 @@ def dedup_ticks(spark: SparkSession, data_dir: str, target: str | None = None) -
     same rows (dynamic partition overwrite).
     """
     path = target or f"{fresh_dir(spark, 'ticks')}/ticks"
-    # Copies share every column, trade_date included, so one range exchange
-    # on (trade_date, source_file, row_index) both clusters the copies for
-    # the deduplication and lays each task's output into one or two days.
+    # Copies are equal in every column, so a range exchange on (trade_date,
+    # source_file, row_index) already clusters them: the distinct that
+    # follows is a buffer-free hash aggregate with no second exchange, and
+    # each task writes into one or two day folders.
     keys = ["trade_date", "source_file", "row_index"]
-    deduped = inputs.ticks(spark, data_dir).repartitionByRange(*keys).dropDuplicates(keys)
+    deduped = inputs.ticks(spark, data_dir).repartitionByRange(*keys).distinct()
     (deduped.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("trade_date").parquet(path))
     return spark.read.parquet(path).select("source_file", "row_index", "ticker", "ts",
