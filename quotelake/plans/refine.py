@@ -49,19 +49,22 @@ def quarantine(rejects: DataFrame, path: str, partition_col: str | None = None)
     """Store rejected rows so that rerunning the same input leaves the
     quarantine unchanged.
 
-    Without ``partition_col`` the whole quarantine is replaced (for jobs that
-    always see their whole input); with it only the partitions this write
-    covers are replaced (for jobs that see one batch at a time).
+    Without ``partition_col`` the rows are appended, except lines already
+    quarantined (same source_file and row_index), for jobs that see their
+    whole input every run; with it only the partitions this write covers are
+    replaced, for jobs that see one batch at a time.
     """
     # Rejects are a small share of the input: one hash exchange gathers them
     # so adaptive execution can coalesce them into a few files.
     spread = [c for c in rejects.columns if c != partition_col][0]
-    gathered = rejects.repartition(F.col(spread))
     if partition_col is None:
-        gathered.write.mode("overwrite").parquet(path)
+        keys = ["source_file", "row_index"]
+        seen = landing.read_or_empty(rejects.sparkSession, path, rejects.schema).select(*keys)
+        new = rejects.join(seen.distinct(), keys, "left_anti").select(*rejects.columns)
+        new.repartition(F.col(spread)).write.mode("append").parquet(path)
         return
-    (gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    (rejects.repartition(F.col(spread)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 
 def _write_days(bars: DataFrame, path: str, mode: str) -> None:
