@@ -28,8 +28,8 @@ moves_pct AS (
 _STATS = """
 stats AS (
   SELECT ticker, trade_date, strftime(trade_date, '%A') AS weekday, count(*) AS n_readings,
-         min(price) AS price_min, max(price) AS price_max, avg(price) AS price_mean,
-         quantile_cont(price, 0.5) AS price_median, stddev_samp(price) AS price_std,
+         min(price) AS price_min, max(price) AS price_max, round(avg(price), 6) AS price_mean,
+         quantile_cont(price, 0.5) AS price_median, round(stddev_samp(price), 6) AS price_std,
          first(price ORDER BY ts, price NULLS FIRST) AS open_price,
          last(price ORDER BY ts, price NULLS FIRST) AS close_price
   FROM batch GROUP BY ticker, trade_date)"""
@@ -84,8 +84,8 @@ batch AS (SELECT * FROM t QUALIFY run_date = min(run_date) OVER (PARTITION BY tr
 stats AS (
   SELECT ticker, trade_date, run_date, strftime(trade_date, '%A') AS weekday,
          count(*) AS n_readings, min(price) AS price_min, max(price) AS price_max,
-         avg(price) AS price_mean, quantile_cont(price, 0.5) AS price_median,
-         stddev_samp(price) AS price_std,
+         round(avg(price), 6) AS price_mean, quantile_cont(price, 0.5) AS price_median,
+         round(stddev_samp(price), 6) AS price_std,
          first(price ORDER BY ts, price NULLS FIRST) AS open_price,
          last(price ORDER BY ts, price NULLS FIRST) AS close_price
   FROM batch GROUP BY ticker, trade_date, run_date),

@@ -50,10 +50,10 @@ def fact(spark: SparkSession, data_dir: str, days: list[dt.date] | None = None)
     and the result is restricted to the days themselves.
     """
     if days is None:
-        return B.daily_bars(ticks(spark, data_dir), "calendar")
+        return B.published(B.daily_bars(ticks(spark, data_dir), "calendar"))
     week_days = sorted({d - dt.timedelta(days=d.weekday()) + dt.timedelta(days=i)
                         for d in days for i in range(7)})
-    bars = B.daily_bars(ticks(spark, data_dir, week_days), "calendar")
+    bars = B.published(B.daily_bars(ticks(spark, data_dir, week_days), "calendar"))
     return bars.where(F.col("trade_date").isin(days))
 
 

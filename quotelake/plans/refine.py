@@ -94,7 +94,7 @@ def refine_first_write_wins(spark: SparkSession, raw: DataFrame, done_days: Data
     batch = valid_ticks(raw).join(sealed, "trade_date", "left_anti")
     # Bars are one row per ticker-day: materialise them once (reliable
     # checkpoint) so the emptiness test and the write share one tick scan.
-    bars = checkpointed(B.daily_bars(batch, week_mode))
+    bars = checkpointed(B.published(B.daily_bars(batch, week_mode)))
     if not bars.isEmpty():
         _write_days(bars, bars_path, "append")
     if table:
@@ -115,7 +115,7 @@ def replay_first_write_wins(ticks: DataFrame, sealed_days: DataFrame,
          .join(sealed_days.select("trade_date"), "trade_date", "left_anti"))
     first = t.groupBy("trade_date").agg(F.min(run_key).alias("_first_run"))
     batch = t.join(first, "trade_date").where(F.col(run_key) == F.col("_first_run"))
-    return B.daily_bars(batch, "ordinal", batch_keys=(run_key,))
+    return B.published(B.daily_bars(batch, "ordinal", batch_keys=(run_key,)))
 
 
 def _week_days(days: list[dt.date]) -> list[dt.date]:
@@ -150,7 +150,7 @@ def refresh_recompute(spark: SparkSession, raw_batch: DataFrame, batch_id: str,
         week = _week_days(touched)
         store = spark.read.schema(_STORE_SCHEMA).parquet(store_path)
         ticks = store.where(F.col("trade_date").isin(week))
-        _write_days(B.daily_bars(ticks, "calendar"), bars_path, "overwrite")
+        _write_days(B.published(B.daily_bars(ticks, "calendar")), bars_path, "overwrite")
     if table:
         catalog.publish(spark, table, bars_path, schemas.DAILY_BARS, ("trade_date",))
     return sorted(touched)

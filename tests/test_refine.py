@@ -3,7 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from quotelake.operators.bars import daily_bars
+from quotelake.operators.bars import daily_bars, published
 from quotelake.operators.ticks import valid_ticks
 from quotelake.plans import refine as R
 from quotelake.schemas import DAILY_BAR_COLUMNS, QUOTE_PAGES, QUOTE_TICKS
@@ -83,7 +83,7 @@ def test_replay_equals_running_the_job_per_landing_date(spark, tmp_path):
 
 def test_recompute_does_not_depend_on_batching(spark, tmp_path):
     raw = _raw(spark, ROWS)
-    expected = _bars_set(daily_bars(valid_ticks(raw), "calendar"))
+    expected = _bars_set(published(daily_bars(valid_ticks(raw), "calendar")))
     one = str(tmp_path / "one")
     R.refresh_recompute(spark, raw, "all", f"{one}/store", f"{one}/bars", f"{one}/rej", table=None)
     assert _bars_set(R.read_bars(spark, f"{one}/bars")) == expected
@@ -105,7 +105,7 @@ def test_stream_restart_completes_without_duplicates(spark, tmp_path):
     assert first.count() == 3
     _raw(spark, ROWS[6:]).coalesce(1).write.mode("append").parquet(landing)
     final = S.refine_on_arrival(spark, landing, out, 1)
-    assert _bars_set(final) == _bars_set(daily_bars(valid_ticks(_raw(spark, ROWS)), "calendar"))
+    assert _bars_set(final) == _bars_set(published(daily_bars(valid_ticks(_raw(spark, ROWS)), "calendar")))
 
 
 def test_quote_stream_drops_redelivered_pages(spark, tmp_path):

@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from quotelake.operators.bars import daily_bars
+from quotelake.operators.bars import daily_bars, published
 from quotelake.operators.ticks import valid_ticks
 from quotelake.plans import refine as R
 from quotelake.schemas import DAILY_BAR_COLUMNS, QUOTE_TICKS
@@ -43,7 +43,7 @@ def test_restart_after_a_crash_inside_a_micro_batch(spark, tmp_path, monkeypatch
     monkeypatch.setattr(S, "refresh_recompute", real)
     final = S.refine_on_arrival(spark, landing, out, 1)
     everything = _raw(spark, [r for rows in files for r in rows])
-    assert _set(final) == _set(daily_bars(valid_ticks(everything), "calendar"))
+    assert _set(final) == _set(published(daily_bars(valid_ticks(everything), "calendar")))
 
 
 def test_watermark_drops_ticks_later_than_the_threshold(spark, tmp_path):
