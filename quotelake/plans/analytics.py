@@ -17,55 +17,68 @@ def _moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.moves(spark, data_dir)
 
 
-def close_to_close_returns(spark, data_dir):
+def close_to_close_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return from each ticker's previous day-with-data close to this close, in percent."""
     return S.close_to_close(_moves(spark, data_dir))
 
 
-def opening_gaps(spark, data_dir):
+def opening_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days opening at least 2 % away from the previous close."""
     return S.opening_gaps(_moves(spark, data_dir))
 
 
-def weekday_profile(spark, data_dir):
+def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average daily change of every ticker by weekday."""
     return S.weekday_profile(_moves(spark, data_dir))
 
 
-def moving_averages(spark, data_dir):
+def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five- and twenty-row simple moving averages of the daily close."""
     return S.moving_averages(_moves(spark, data_dir))
 
 
-def rolling_volatility_20d(spark, data_dir):
+def rolling_volatility_20d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample deviation of the last 20 daily log returns, where all exist."""
     return S.rolling_volatility(_moves(spark, data_dir), 20)
 
 
-def ema_close(spark, data_dir):
+def ema_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-day exponential moving average of the close, by its recurrence."""
     return S.ema_close(_moves(spark, data_dir), 10)
 
 
-def max_drawdown(spark, data_dir):
+def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest peak-to-trough fall of the close per ticker, with its days."""
     return S.max_drawdown(_moves(spark, data_dir))
 
 
-def price_trend_fit(spark, data_dir):
+def price_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares trend of the close against days since 2026-01-05."""
     return S.trend_fit(_moves(spark, data_dir))
 
 
-def return_correlation_pairs(spark, data_dir):
+def return_correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of daily log returns for pairs with 60+ common days."""
     return P.return_correlations(checkpointed(_moves(spark, data_dir)), 60)
 
 
-def co_movement_clusters(spark, data_dir):
+def co_movement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of pairs correlated at 0.8 or more."""
     return P.co_movement_clusters(return_correlation_pairs(spark, data_dir), 0.8)
 
 
-def volatility_regime_clusters(spark, data_dir):
+def volatility_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means regimes of tickers by mean return and volatility."""
     return S.volatility_regimes(checkpointed(_moves(spark, data_dir)))
 
 
-def intraday_hourly_bars(spark, data_dir):
+def intraday_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly open, close, low, high and readings from the raw ticks."""
     return B.hourly_bars(inputs.ticks(spark, data_dir))
 
 
-def weekly_bars_calendar(spark, data_dir):
+def weekly_bars_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monday-to-Sunday weekly bars from the raw ticks."""
     return B.weekly_bars(inputs.ticks(spark, data_dir))
 
 

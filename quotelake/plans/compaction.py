@@ -28,6 +28,7 @@ def read_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compacted_days(spark: SparkSession, daily_root: str) -> DataFrame:
+    """File days already present in the daily datasets."""
     return read_or_empty(spark, daily_root, _DAILY_SCHEMA).select("file_day").distinct()
 
 

@@ -58,16 +58,20 @@ def fact(spark: SparkSession, data_dir: str, days: list[dt.date] | None = None)
 
 
 def constituents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed constituent lines of every composition file."""
     return D.constituents(landing.portfolio_files(spark, data_dir))
 
 
 def taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned issuer hierarchy of the classification sheet."""
     return D.taxonomy(landing.sector_rows(spark, data_dir))
 
 
 def latest_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Constituent lines of the newest composition file."""
     return D.latest_constituents(constituents(spark, data_dir))
 
 
 def instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The instrument dimension: latest constituents with their classification."""
     return D.instruments(latest_constituents(spark, data_dir), taxonomy(spark, data_dir))

@@ -14,27 +14,33 @@ from quotelake.sources import landing
 
 
 def processed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade days that already have a partition folder in the refined fact's listing."""
     return FL.processed_dates(landing.refined_objects(spark, data_dir))
 
 
 def refined_partition_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data files and bytes per day partition of the refined fact (small-file check)."""
     return FL.partition_sizes(landing.refined_objects(spark, data_dir))
 
 
 def pending_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot file days that have landed but are not refined yet."""
     return FL.pending_days(landing.quote_ticks(spark, data_dir),
                            FL.processed_dates(landing.refined_objects(spark, data_dir)))
 
 
 def snapshot_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per landed snapshot file: day, sweep end, rows, copies, landing times."""
     return FL.snapshot_inventory(landing.quote_ticks(spark, data_dir))
 
 
 def tick_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily data-quality counts of the landed snapshot rows."""
     return QA.tick_quality(landing.quote_ticks(spark, data_dir))
 
 
 def file_day_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files whose readings fall on a day other than the day in their name."""
     return FL.file_day_mismatch(inputs.ticks(spark, data_dir))
 
 
@@ -66,30 +72,37 @@ def dedup_ticks(spark: SparkSession, data_dir: str, target: str | None = None) -
 
 
 def duplicate_ticks_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conflicting readings: several ticks of one ticker at the same minute."""
     return QA.duplicate_readings(inputs.ticks(spark, data_dir))
 
 
 def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late ticks land after their trade day (what first-write-wins misses)."""
     return QA.late_arrivals(inputs.ticks(spark, data_dir))
 
 
 def stale_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticker-days whose (at least three) readings all returned the same price."""
     return QA.stale_quotes(inputs.ticks(spark, data_dir))
 
 
 def first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity span of every ticker: first and last reading, readings, days."""
     return QA.first_last_seen(inputs.ticks(spark, data_dir))
 
 
 def tick_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings more than 5 robust z-scores from their ticker-day median."""
     return QA.anomaly_flags(inputs.ticks(spark, data_dir))
 
 
 def asof_noon_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last priced reading at or before 12:00 of each ticker and trade day."""
     return QA.asof_prices(inputs.ticks(spark, data_dir), 12, 0)
 
 
 def constituent_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Constituents of each composition file with no tick on that file's day."""
     return QA.coverage_gaps(inputs.constituents(spark, data_dir), inputs.ticks(spark, data_dir))
 
 

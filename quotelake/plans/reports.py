@@ -57,14 +57,17 @@ def export_sector_report(spark: SparkSession, data_dir: str, results_dir: str |
 
 
 def fact_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the daily bar fact (ticker-days over all valid ticks)."""
     return inputs.fact(spark, data_dir).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def dimension_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the instrument dimension."""
     return inputs.instruments(spark, data_dir).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last trade day of the fact."""
     return inputs.fact(spark, data_dir).agg(F.min("trade_date").alias("min_date"),
                                            F.max("trade_date").alias("max_date"))
 
@@ -81,6 +84,7 @@ def fact_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def dimension_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Any five rows of the dimension."""
     return inputs.instruments(spark, data_dir).limit(n)
 
 
@@ -185,6 +189,7 @@ def build_instruments(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def build_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed constituent lines of all composition files."""
     return inputs.constituents(spark, data_dir).select(*D.CONSTITUENT_COLUMNS)
 
 
@@ -200,42 +205,52 @@ def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned, forward-filled issuer hierarchy."""
     return inputs.taxonomy(spark, data_dir)
 
 
 def taxonomy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct issuers and categories per level of the hierarchy."""
     return D.taxonomy_profile(inputs.taxonomy(spark, data_dir))
 
 
 def share_label_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct share-type label with its class, suffix and tier."""
     return D.label_split(inputs.constituents(spark, data_dir))
 
 
 def distinct_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers to quote: those of the latest composition file."""
     return inputs.latest_constituents(spark, data_dir).select("ticker").distinct()
 
 
 def quote_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote-page URL of every ticker to quote."""
     return D.quote_urls(distinct_tickers(spark, data_dir))
 
 
 def unmatched_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest tickers whose issuer has no classification row or several."""
     return D.unmatched(inputs.latest_constituents(spark, data_dir), inputs.taxonomy(spark, data_dir))
 
 
 def portfolio_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per composition file: do quantities and weights add up to the footer?"""
     return D.portfolio_totals(landing.portfolio_files(spark, data_dir)).select(
         "as_of_date", "n_lines", "sum_shares", "footer_shares", "weight_sum", "balanced")
 
 
 def constituent_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive composition files listing each ticker."""
     return D.membership_history(inputs.constituents(spark, data_dir))
 
 
 def weight_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight change of each ticker between consecutive composition files."""
     return D.weight_changes(inputs.constituents(spark, data_dir))
 
 
 def sector_weight_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index weight held by each sector on each composition day."""
     return D.sector_weight_totals(inputs.constituents(spark, data_dir),
                                   inputs.taxonomy(spark, data_dir))
