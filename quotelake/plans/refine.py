@@ -80,13 +80,22 @@ def _write_days(bars: DataFrame, path: str, mode: str) -> None:
 
 def refine_first_write_wins(spark: SparkSession, raw: DataFrame, done_days: DataFrame,
                             bars_path: str, rejects_path: str, week_mode: str = "ordinal",
-                            table: str | None = "daily_bars") -> DataFrame:
+                            table: str | None = "daily_bars",
+                            landed_after: dt.datetime | None = None) -> DataFrame:
     """One run of the first-write-wins bar job.
 
     ``done_days`` are days refined elsewhere (from the output listing); days
     already present in ``bars_path`` are added to them, so a rerun adds
     nothing. Returns the bars this run wrote.
+
+    ``landed_after`` (the previous run's ``landing_high_water_mark``) limits
+    the scan to rows landed since: a tick of a day that is not sealed yet
+    cannot have landed before the previous run, or that run would have
+    sealed its day, so the result is the same as scanning everything. The
+    predicate on ``loaded_at`` reaches the Parquet scan.
     """
+    if landed_after is not None:
+        raw = raw.where(F.col("loaded_at") > F.lit(landed_after))
     quarantine(tick_rejects(raw), rejects_path)
     old = [r["trade_date"] for r in written_days(spark, bars_path).collect()]
     written = spark.createDataFrame([(d,) for d in old], _DAYS_SCHEMA)
@@ -102,6 +111,11 @@ def refine_first_write_wins(spark: SparkSession, raw: DataFrame, done_days: Data
     return read_bars(spark, bars_path).where(~F.col("trade_date").isin(old))
 
 
+def landing_high_water_mark(raw: DataFrame) -> dt.datetime | None:
+    """Latest landing time in ``raw``: the ``landed_after`` of the next run."""
+    return raw.agg(F.max("loaded_at")).first()[0]
+
+
 def replay_first_write_wins(ticks: DataFrame, sealed_days: DataFrame,
                             run_key: str = "run_date") -> DataFrame:
     """Bars written by replaying one first-write-wins run per landing date.

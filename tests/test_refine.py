@@ -128,3 +128,21 @@ def test_compaction_stream_exactly_once(spark, tmp_path):
     rows = S.snapshot_compaction(spark, landing, out).collect()
     assert len(rows) == len(ROWS)
     assert {r["file_day"] for r in rows} == {dt.date(2026, 3, 9), dt.date(2026, 3, 10)}
+
+
+def test_incremental_scan_since_the_last_run_gives_the_same_bars(spark, tmp_path, sf001):
+    none = spark.createDataFrame([], "trade_date date")
+    early, everything = _raw(spark, ROWS[:6]), _raw(spark, ROWS)
+    full_bars, full_rej = _run(str(tmp_path / "full"))
+    R.refine_first_write_wins(spark, early, none, full_bars, full_rej, table=None)
+    full = R.refine_first_write_wins(spark, everything, none, full_bars, full_rej, table=None)
+    inc_bars, inc_rej = _run(str(tmp_path / "inc"))
+    R.refine_first_write_wins(spark, early, none, inc_bars, inc_rej, table=None)
+    mark = R.landing_high_water_mark(early)
+    inc = R.refine_first_write_wins(spark, everything, none, inc_bars, inc_rej, table=None,
+                                    landed_after=mark)
+    assert _bars_set(inc) == _bars_set(full)
+    assert _bars_set(R.read_bars(spark, inc_bars)) == _bars_set(R.read_bars(spark, full_bars))
+    from quotelake.sources import landing
+    scan = landing.quote_ticks(spark, sf001).where(F.col("loaded_at") > F.lit(mark))
+    assert "GreaterThan(loaded_at" in scan._jdf.queryExecution().executedPlan().toString()
