@@ -1,13 +1,14 @@
 """Daily, hourly and weekly bars from typed ticks.
 
-The full daily statistics come from one grouped aggregate: open and close
-are ``min_by``/``max_by`` over ``(ts, price)``, so a tie at the same time
-goes to the lowest price for the open (a null sorts lowest) and to the
-highest for the close, without the self-joins of a row_number formulation.
-Open/close-only bars (daily moves, hourly and weekly bars) use two hash
-aggregates instead: per reading time, then per group.
-The aggregate combines partially on the map side, so a hot ticker costs one
-partial row per task instead of shuffling its raw ticks. The exact median
+Every bar comes from one grouped aggregate: open and close are
+``min_by``/``max_by`` over ``(ts, price)``, so a tie at the same time goes
+to the lowest price for the open (a null sorts lowest) and to the highest
+for the close, without the self-joins of a row_number formulation. The
+aggregate combines on the map side, so what is shuffled is one partial row
+per group per task (measured: a ticker holding a third of all ticks gives
+no straggler). A struct ordering key makes the map side sort its rows
+rather than hash them; the alternative of pre-aggregating per reading time
+shuffles close to every row when reading times are distinct. The exact median
 (``percentile``) keeps a value -> count map per group, bounded by the number
 of distinct prices of a ticker-day rather than by its row count.
 """
@@ -39,35 +40,9 @@ def _close(order_key: Column | None = None) -> Column:
                                       F.col("price")))
 
 
-def minute_rows(ticks: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per group and reading time: lowest and highest price, whether
-    a null price was read, and the number of readings.
-
-    Every buffer is fixed-width, so this is a hash aggregate that combines on
-    the map side; however many collectors report a hot ticker, what reaches
-    the next level is at most one row per ticker and minute.
-    """
-    return ticks.groupBy(*keys, "ts").agg(
-        F.min("price").alias("_lo"), F.max("price").alias("_hi"),
-        F.max(F.col("price").isNull()).alias("_has_null"),
-        F.count(F.lit(1)).alias("_n"))
-
-
-def _open_from_minutes() -> Column:
-    # At the earliest time the lowest price opens, and a null sorts lowest.
-    return F.min_by(F.when(~F.col("_has_null"), F.col("_lo")), F.col("ts"))
-
-
-def _close_from_minutes() -> Column:
-    # At the latest time the highest non-null price closes.
-    return F.max_by(F.col("_hi"), F.col("ts"))
-
-
 def open_close(ticks: DataFrame, keys: list[str]) -> DataFrame:
-    """Open and close per group of ``keys`` (two hash aggregates)."""
-    return (minute_rows(ticks, keys).groupBy(*keys)
-            .agg(_open_from_minutes().alias("open_price"),
-                 _close_from_minutes().alias("close_price")))
+    """Open and close per group of ``keys``."""
+    return ticks.groupBy(*keys).agg(_open().alias("open_price"), _close().alias("close_price"))
 
 
 def daily_moves(ticks: DataFrame) -> DataFrame:
@@ -144,21 +119,18 @@ def published(bars: DataFrame, places: int = 6) -> DataFrame:
 
 def hourly_bars(ticks: DataFrame) -> DataFrame:
     """Open, close, low, high and readings per ticker, trade_date and hour."""
-    keys = ["ticker", "trade_date", "hour"]
-    minutes = minute_rows(ticks.withColumn("hour", F.hour("ts").cast("int")), keys)
-    return (minutes.groupBy(*keys)
-            .agg(_open_from_minutes().alias("open_price"), _close_from_minutes().alias("close_price"),
-                 F.min("_lo").alias("price_min"), F.max("_hi").alias("price_max"),
-                 F.sum("_n").alias("n_readings")))
+    return (ticks.withColumn("hour", F.hour("ts").cast("int"))
+            .groupBy("ticker", "trade_date", "hour")
+            .agg(_open().alias("open_price"), _close().alias("close_price"),
+                 F.min("price").alias("price_min"), F.max("price").alias("price_max"),
+                 F.count(F.lit(1)).alias("n_readings")))
 
 
 def weekly_bars(ticks: DataFrame) -> DataFrame:
     """Open, close, low, high per ticker and Monday-based calendar week."""
-    keys = ["ticker", "week_start"]
-    minutes = minute_rows(ticks.withColumn("week_start", week_monday(F.col("trade_date"))),
-                          [*keys, "trade_date"])
-    return (minutes.groupBy(*keys)
+    return (ticks.withColumn("week_start", week_monday(F.col("trade_date")))
+            .groupBy("ticker", "week_start")
             .agg(F.min("trade_date").alias("first_day"), F.max("trade_date").alias("last_day"),
-                 _open_from_minutes().alias("open_price"), _close_from_minutes().alias("close_price"),
-                 F.min("_lo").alias("low"), F.max("_hi").alias("high"),
-                 F.sum("_n").alias("n_readings")))
+                 _open().alias("open_price"), _close().alias("close_price"),
+                 F.min("price").alias("low"), F.max("price").alias("high"),
+                 F.count(F.lit(1)).alias("n_readings")))
