@@ -299,3 +299,52 @@ SELECT source_file, row_index, ticker, ts, price, day_median,
        (price - day_median) / (1.4826 * mad) AS robust_z
 FROM pm JOIN mad USING (ticker, trade_date)
 WHERE mad > 0 AND abs((price - day_median) / (1.4826 * mad)) > 5"""
+
+# Quote pages: one row per page id with its cleaned element text.
+_QUOTE_PAGES = r"""
+pages AS (SELECT DISTINCT ON (page_id) * FROM quote_pages ORDER BY page_id),
+visible AS (
+  SELECT *, regexp_replace(regexp_replace(html, '(?s)<!--.*?(-->|$)', '', 'g'),
+                           '(?is)<script\b[^>]*>.*?(</script\s*>|$)', '', 'g') AS vis
+  FROM pages),
+element AS (
+  SELECT *, regexp_matches(vis, '(?is)<div(?:\s[^>]*?)?\sclass\s*=\s*["'']qv-last qv-main["''][^>]*>(.*?)</div\s*>') AS found,
+         regexp_extract(vis, '(?is)<div(?:\s[^>]*?)?\sclass\s*=\s*["'']qv-last qv-main["''][^>]*>(.*?)</div\s*>', 1) AS inner_html
+  FROM visible),
+cleaned AS (
+  SELECT *, regexp_replace(replace(replace(replace(replace(
+              regexp_replace(inner_html, '<[^>]*>', '', 'g'),
+              '&nbsp;', ' '), '&#160;', ' '), '&amp;', '&'), chr(160), ' '),
+            '^\s+|\s+$', '', 'g') AS quote_text
+  FROM element),
+outcome AS (
+  SELECT page_id, ticker, fetched_at, http_status,
+         CASE WHEN html IS NULL THEN 'no_body'
+              WHEN NOT coalesce(found, false) THEN 'no_element'
+              WHEN NOT regexp_full_match(quote_text, 'R\$ *(\d{1,3}(?:\.\d{3})+|\d+),(\d+)') THEN 'not_a_price'
+         END AS reason,
+         CAST(replace(regexp_extract(quote_text, '^R\$ *(\d{1,3}(?:\.\d{3})+|\d+),(\d+)$', 1), '.', '')
+              || '.' || regexp_extract(quote_text, '^R\$ *(\d{1,3}(?:\.\d{3})+|\d+),(\d+)$', 2)
+              AS DOUBLE) AS parsed
+  FROM cleaned)"""
+
+QUOTE_TICKS_FROM_PAGES = f"""WITH {_QUOTE_PAGES},
+floored AS (SELECT *, date_trunc('minute', fetched_at) AS fl,
+                   epoch_us(fetched_at) - epoch_us(date_trunc('minute', fetched_at)) AS us
+            FROM outcome WHERE reason IS NULL)
+SELECT page_id, ticker,
+       fl + CASE WHEN us > 30000000 OR (us = 30000000 AND minute(fl) % 2 = 1)
+                 THEN INTERVAL 1 MINUTE ELSE INTERVAL 0 MINUTE END AS ts,
+       parsed AS price
+FROM floored"""
+
+QUOTE_PAGE_FAILURES = f"""WITH {_QUOTE_PAGES}
+SELECT page_id, ticker, http_status, reason FROM outcome WHERE reason IS NOT NULL"""
+
+QUOTE_SUCCESS_RATE = f"""WITH {_QUOTE_PAGES}
+SELECT ticker, CAST(fetched_at AS DATE) AS fetch_date, count(*) AS n_pages,
+       count(*) FILTER (WHERE reason IS NULL) AS n_accepted,
+       count(*) FILTER (WHERE reason = 'no_body') AS n_no_body,
+       count(*) FILTER (WHERE reason = 'no_element') AS n_no_element,
+       count(*) FILTER (WHERE reason = 'not_a_price') AS n_not_a_price
+FROM outcome GROUP BY ALL"""

@@ -1,6 +1,6 @@
 """Pairs of (job, DuckDB statement) that must return the same rows."""
 
-from quotelake.plans import analytics, monitoring, refine, reports
+from quotelake.plans import analytics, monitoring, quotes, refine, reports
 from quotelake.plans import duckdb_sql as sql
 
 CASES = {
@@ -40,4 +40,7 @@ CASES = {
     "taxonomy_profile": (reports.taxonomy_profile, sql.TAXONOMY_PROFILE),
     "category_frequencies": (reports.category_frequencies, sql.CATEGORY_FREQUENCIES),
     "tick_anomaly_flags": (monitoring.tick_anomaly_flags, sql.TICK_ANOMALY_FLAGS),
+    "quote_sweep": (quotes.quote_sweep, sql.QUOTE_TICKS_FROM_PAGES),
+    "quote_parse_failures": (quotes.quote_parse_failures, sql.QUOTE_PAGE_FAILURES),
+    "quote_success_rate": (quotes.quote_success_rate, sql.QUOTE_SUCCESS_RATE),
 }
