@@ -5,12 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.operators import dimension as D
-from quotelake.operators.bars import change_pct
+from quotelake.operators import reports as R
 from quotelake.plans import catalog, inputs
 from quotelake.session import stable_dir
 from quotelake.sources import landing
@@ -35,11 +35,8 @@ def sector_day_report(spark: SparkSession, data_dir: str, sector: str = REPORT_S
     that day's ticks are reduced; the sector filter is applied to the small
     dimension before the join.
     """
-    moves = inputs.moves(spark, data_dir, [day])
-    dim = inputs.instruments(spark, data_dir).where(F.col("sector") == sector)
-    return (moves.join(dim, "ticker")
-            .select("ticker", "company", "sector", "subsector", "segment", "trade_date",
-                    "open_price", "close_price", "change_pct"))
+    return R.sector_day(inputs.moves(spark, data_dir, [day]), inputs.instruments(spark, data_dir),
+                        sector, day)
 
 
 def export_sector_report(spark: SparkSession, data_dir: str, results_dir: str | None = None,
@@ -90,68 +87,29 @@ def dimension_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFra
 
 def ticker_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """First open, last close, period change and extremes per ticker."""
-    bars = inputs.fact(spark, data_dir)
-    per = bars.groupBy("ticker").agg(
-        F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"),
-        F.count(F.lit(1)).alias("n_days"),
-        F.min_by("open_price", "trade_date").alias("first_open"),
-        F.max_by("close_price", "trade_date").alias("last_close"),
-        F.min("price_min").alias("period_low"), F.max("price_max").alias("period_high"))
-    return per.select("ticker", "first_date", "last_date", "n_days", "first_open", "last_close",
-                      change_pct(F.col("last_close"), F.col("first_open")).alias("period_change_pct"),
-                      "period_low", "period_high")
+    return R.period_summary(inputs.fact(spark, data_dir))
 
 
 def top_movers_per_day(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The k biggest gainers of every trade day (ties by ticker)."""
-    moves = inputs.moves(spark, data_dir).where(F.col("change_pct").isNotNull())
-    rank = F.row_number().over(Window.partitionBy("trade_date")
-                               .orderBy(F.desc("change_pct"), F.asc("ticker")))
-    return (moves.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
-            .select("trade_date", "rank", "ticker", "change_pct"))
+    return R.top_movers(inputs.moves(spark, data_dir), k)
 
 
 def bars_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily bar with its company, classification and index weight."""
-    bars = inputs.fact(spark, data_dir).select(
-        "ticker", "trade_date", "open_price", "close_price", "change_pct", "price_min",
-        "price_max", "n_readings")
-    dim = inputs.instruments(spark, data_dir).select(
-        "ticker", "company", "sector", "subsector", "segment", "index_weight_pct")
-    return bars.join(dim, "ticker", "left")
+    return R.enrich(inputs.fact(spark, data_dir), inputs.instruments(spark, data_dir))
 
 
 def sector_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sector and day: members with a bar, priced members, average change,
     and how many moved up or down."""
-    members = (inputs.instruments(spark, data_dir).where(F.col("sector").isNotNull())
-               .select("ticker", "sector").distinct())
-    moves = inputs.moves(spark, data_dir)
-    return (moves.join(members, "ticker")
-            .groupBy("sector", "trade_date")
-            .agg(F.count_distinct("ticker").alias("n_tickers"),
-                 F.count("change_pct").alias("n_priced"),
-                 F.avg("change_pct").alias("avg_change_pct"),
-                 F.count_if(F.col("change_pct") > 0).alias("n_up"),
-                 F.count_if(F.col("change_pct") < 0).alias("n_down")))
+    return R.sector_breadth(inputs.moves(spark, data_dir), inputs.instruments(spark, data_dir))
 
 
 def index_weighted_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted daily change of the constituents of each composition file."""
     weights = D.first_weight_per_file(inputs.constituents(spark, data_dir))
-    moves = inputs.moves(spark, data_dir).select(
-        "ticker", F.col("trade_date").alias("as_of_date"), "change_pct")
-    joined = weights.join(moves, ["as_of_date", "ticker"], "left")
-    priced = F.col("weight").isNotNull() & F.col("change_pct").isNotNull()
-    per = joined.groupBy("as_of_date").agg(
-        F.count_distinct("ticker").alias("n_constituents"),
-        F.count_if(priced).alias("n_priced"),
-        F.sum(F.when(priced, F.col("weight"))).alias("covered_weight_pct"),
-        F.sum(F.when(priced, F.col("weight") * F.col("change_pct"))).alias("_wsum"))
-    return per.select(F.col("as_of_date").alias("trade_date"), "n_constituents", "n_priced",
-                      "covered_weight_pct",
-                      F.when(F.col("n_priced") > 0, F.col("_wsum") / F.col("covered_weight_pct"))
-                      .alias("weighted_change_pct"))
+    return R.index_move(weights, inputs.moves(spark, data_dir))
 
 
 def register_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
