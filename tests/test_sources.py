@@ -160,3 +160,10 @@ def test_republishing_after_an_overwrite_sees_the_new_files(spark, tmp_path):
     spark.createDataFrame(rows * 3, INSTRUMENTS).write.mode("overwrite").parquet(path)
     catalog.publish(spark, "instruments", path, INSTRUMENTS, database="republish")
     assert spark.table("republish.instruments").count() == 3
+
+
+def test_command_line_lists_the_jobs(capsys):
+    from quotelake.__main__ import jobs, main
+    assert {"daily_moves", "refine_recompute_late", "sector_day_report"} <= set(jobs())
+    assert main(["--list"]) == 0
+    assert "daily_moves" in capsys.readouterr().out
