@@ -37,12 +37,12 @@ def work_root(spark: SparkSession) -> str:
     session has none, a folder under the SQL warehouse (which every executor
     can reach) is used and installed as the checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or context_dir
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_quotelake_work"
+    if not context_dir:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
