@@ -60,3 +60,31 @@ def test_watermark_drops_ticks_later_than_the_threshold(spark, tmp_path):
     ten = bars[dt.datetime(2026, 3, 9, 10)]
     assert (ten["open_price"], ten["close_price"], ten["n_readings"]) == (1.0, 2.0, 2)
     assert dt.datetime(2026, 3, 9, 9) not in bars  # arrived after the watermark passed it
+
+
+def test_quote_stream_restart_after_a_crash_adds_no_duplicates(spark, tmp_path, monkeypatch):
+    from quotelake.schemas import QUOTE_PAGES
+    landing, out = str(tmp_path / "pages"), str(tmp_path / "out")
+    page = '<div class="qv-last qv-main">R$ {},50</div>'
+    when = dt.datetime(2026, 3, 9, 10, 0, 40)
+    for ids in ([1, 2], [3, 4], [4, 5]):  # page 4 is delivered twice
+        rows = [(i, "AAAA3", when, "u", 200, page.format(i)) for i in ids]
+        spark.createDataFrame(rows, QUOTE_PAGES).coalesce(1).write.mode("append").parquet(landing)
+    frame_class = type(spark.range(1))
+    real = frame_class.unpersist
+    calls = {"n": 0}
+
+    def crash_after_writing(self, *args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 2:  # the second micro-batch dies after writing its ticks
+            raise RuntimeError("simulated executor loss")
+        return real(self, *args, **kwargs)
+
+    monkeypatch.setattr(frame_class, "unpersist", crash_after_writing)
+    with pytest.raises(Exception):
+        S.quote_extraction(spark, landing, out, 1)
+    monkeypatch.setattr(frame_class, "unpersist", real)
+    written = spark.read.parquet(f"{out}/ticks").count()
+    assert written == 4  # pages 1-4 landed before the crash
+    got = sorted((r["page_id"], r["price"]) for r in S.quote_extraction(spark, landing, out, 1).collect())
+    assert got == [(i, float(i) + 0.5) for i in (1, 2, 3, 4, 5)]
