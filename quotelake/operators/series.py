@@ -19,6 +19,7 @@ from pyspark.sql.types import (DateType, DoubleType, StringType, StructField,
 
 from quotelake.functions.timeparts import weekday_name
 from quotelake.operators.bars import change_pct
+from quotelake.session import checkpointed
 
 def _by_day() -> Window:
     return Window.partitionBy("ticker").orderBy("trade_date")
@@ -168,8 +169,13 @@ def volatility_regimes(moves: DataFrame, k: int = 3, seed: int = 7,
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = (return_features(moves)
-             .where((F.col("n_returns") >= min_returns) & F.col("volatility").isNotNull()))
+    feats = checkpointed(return_features(moves)
+                         .where((F.col("n_returns") >= min_returns) & F.col("volatility").isNotNull()))
+    n_tickers = feats.count()  # one row per ticker: a bounded count
+    if n_tickers == 0:
+        return moves.sparkSession.createDataFrame(
+            [], "ticker string, n_returns bigint, mean_return double, volatility double, regime int")
+    k = min(k, n_tickers)
     vec = VectorAssembler(inputCols=["mean_return", "volatility"], outputCol="_raw").transform(feats)
     scaled = (StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
               .fit(vec).transform(vec))

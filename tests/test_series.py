@@ -152,3 +152,10 @@ def test_approximate_queries_stay_within_bounds(spark, sf001):
             lo, hi = max(1, math.floor((q - 0.01) * n)), min(n, math.ceil((q + 0.01) * n))
             assert v[lo - 1] <= r[col] <= v[hi - 1], (r["ticker"], col)
         assert r["p05"] <= r["p50"] <= r["p95"]
+
+
+def test_regimes_with_few_tickers(spark):
+    few = {"A": [10.0 + i for i in range(30)], "B": [20.0 - 0.1 * i for i in range(30)]}
+    regimes = S.volatility_regimes(_moves(spark, few), k=3).collect()
+    assert {r["ticker"] for r in regimes} == {"A", "B"}
+    assert S.volatility_regimes(_moves(spark, {"C": [1.0, 2.0]}), k=3).count() == 0
