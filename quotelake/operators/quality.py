@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.files import file_day
 from quotelake.functions.timeparts import parse_tick_time
+from quotelake.operators.joins import join_bounded
 
 
 def _copies_where(flag: str):
@@ -99,7 +100,7 @@ def anomaly_flags(ticks: DataFrame, threshold: float = 5.0) -> DataFrame:
     outliers = (dev.join(mad, keys).withColumn("robust_z", z)
                 .where(F.abs("robust_z") > threshold)
                 .select(*keys, "price", "day_median", "robust_z"))
-    return (priced.join(outliers, [*keys, "price"])
+    return (join_bounded(priced, outliers, [*keys, "price"])
             .select("source_file", "row_index", "ticker", "ts", "price", "day_median",
                     "robust_z"))
 

@@ -24,6 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from quotelake import schemas
 from quotelake.operators import bars as B
 from quotelake.operators.files import processed_dates
+from quotelake.operators.joins import join_bounded
 from quotelake.operators.ticks import tick_rejects, valid_ticks
 from quotelake.plans import catalog
 from quotelake.plans import inputs
@@ -100,7 +101,7 @@ def refine_first_write_wins(spark: SparkSession, raw: DataFrame, done_days: Data
     old = [r["trade_date"] for r in written_days(spark, bars_path).collect()]
     written = spark.createDataFrame([(d,) for d in old], _DAYS_SCHEMA)
     sealed = done_days.select("trade_date").unionByName(written).distinct()
-    batch = valid_ticks(raw).join(sealed, "trade_date", "left_anti")
+    batch = join_bounded(valid_ticks(raw), sealed, ["trade_date"], "left_anti")
     # Bars are one row per ticker-day: materialise them once (reliable
     # checkpoint) so the emptiness test and the write share one tick scan.
     bars = checkpointed(B.published(B.daily_bars(batch, week_mode)))
@@ -125,10 +126,10 @@ def replay_first_write_wins(ticks: DataFrame, sealed_days: DataFrame,
     run. The per-day first run is a grouped min joined back by day (one row
     per day), so no window ever spans a day of ticks.
     """
-    t = (ticks.withColumn(run_key, F.to_date("loaded_at"))
-         .join(sealed_days.select("trade_date"), "trade_date", "left_anti"))
+    t = join_bounded(ticks.withColumn(run_key, F.to_date("loaded_at")),
+                     sealed_days.select("trade_date").distinct(), ["trade_date"], "left_anti")
     first = t.groupBy("trade_date").agg(F.min(run_key).alias("_first_run"))
-    batch = t.join(first, "trade_date").where(F.col(run_key) == F.col("_first_run"))
+    batch = join_bounded(t, first, ["trade_date"]).where(F.col(run_key) == F.col("_first_run"))
     return B.published(B.daily_bars(batch, "ordinal", batch_keys=(run_key,)))
 
 

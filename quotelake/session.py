@@ -61,6 +61,15 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def checkpointed(df):
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage
     (reliable checkpoint: it survives the loss of the executors that
-    computed it)."""
+    computed it).
+
+    The frame is persisted (memory, spilling to disk) while the checkpoint is
+    written: an eager checkpoint runs one job to compute the rows and another
+    to write them, and without the cache the second would compute them again.
+    """
     work_root(df.sparkSession)
-    return df.checkpoint()
+    df.persist()
+    try:
+        return df.checkpoint()
+    finally:
+        df.unpersist()
