@@ -1,4 +1,4 @@
-"""Laws the jobs must satisfy over the sample data."""
+"""Laws the jobs must satisfy over the sample data (generated test tables)."""
 
 from pyspark.sql import functions as F
 

@@ -19,6 +19,7 @@ def _run(path):
     return (os.path.join(path, "bars"), os.path.join(path, "rejects"))
 
 
+# Snapshot rows made up for these tests.
 LOAD1, LOAD2, LOAD3 = (dt.datetime(2026, 3, 9, 21), dt.datetime(2026, 3, 10, 21),
                        dt.datetime(2026, 3, 13, 9))
 F1, F2, F3 = ("c0/file-2026-03-09-10-01.csv", "c0/file-2026-03-10-10-01.csv",

@@ -5,6 +5,7 @@ import pytest
 from quotelake.operators import reports as R
 from quotelake.schemas import INSTRUMENTS
 
+# Moves and instruments made up for these tests.
 D1, D2 = dt.date(2026, 3, 9), dt.date(2026, 3, 10)
 MOVES = [  # ticker, day, open, close, change_pct
     ("AAAA3", D1, 10.0, 11.0, 10.0), ("AAAA3", D2, 11.0, 9.9, -10.0),

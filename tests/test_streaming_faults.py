@@ -8,6 +8,7 @@ from quotelake.plans import refine as R
 from quotelake.schemas import DAILY_BAR_COLUMNS, QUOTE_TICKS
 from quotelake.streaming import jobs as S
 
+# All rows and pages below are made up for these tests.
 LOADED = dt.datetime(2026, 3, 10, 21)
 
 
