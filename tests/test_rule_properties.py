@@ -46,3 +46,17 @@ def test_minute_rounding_follows_its_rule(spark, stamps):
     df = spark.createDataFrame([(t,) for t in stamps], "t timestamp_ntz")
     got = [r[0] for r in df.select(round_to_minute(F.col("t"))).collect()]
     assert got == [minute_rule(t) for t in stamps]
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.dates(min_value=dt.date(2020, 1, 1), max_value=dt.date(2030, 12, 31)),
+                min_size=1, max_size=80))
+def test_calendar_weeks_follow_iso(spark, days):
+    from quotelake.functions.timeparts import iso_week, week_monday, weekday_name
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    for r in df.select("d", week_monday(F.col("d")).alias("m"), iso_week(F.col("d")).alias("w"),
+                       weekday_name(F.col("d")).alias("n")).collect():
+        d = r["d"]
+        assert r["m"] == d - dt.timedelta(days=d.weekday())
+        assert r["w"] == d.isocalendar().week
+        assert r["n"] == d.strftime("%A")
