@@ -23,6 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from quotelake import schemas
 from quotelake.operators import bars as B
+from quotelake.functions.files import file_day
 from quotelake.operators.files import processed_dates
 from quotelake.operators.joins import join_bounded
 from quotelake.operators.ticks import tick_rejects, valid_ticks
@@ -50,19 +51,30 @@ def quarantine(rejects: DataFrame, path: str, partition_col: str | None = None)
     """Store rejected rows so that rerunning the same input leaves the
     quarantine unchanged.
 
-    Without ``partition_col`` the rows are appended, except lines already
-    quarantined (same source_file and row_index), for jobs that see their
-    whole input every run; with it only the partitions this write covers are
-    replaced, for jobs that see one batch at a time.
+    Without ``partition_col`` the rows are appended under their file day,
+    except lines already quarantined (same source_file and row_index); the
+    rejects are materialised once and compared only with the file-day
+    partitions they touch, never with the whole quarantine history. With
+    ``partition_col`` (jobs that see one batch at a time) only the partitions
+    this write covers are replaced.
     """
-    # Rejects are a small share of the input: one hash exchange gathers them
-    # so adaptive execution can coalesce them into a few files.
     spread = [c for c in rejects.columns if c != partition_col][0]
     if partition_col is None:
         keys = ["source_file", "row_index"]
-        seen = landing.read_or_empty(rejects.sparkSession, path, rejects.schema).select(*keys)
-        new = rejects.join(seen.distinct(), keys, "left_anti").select(*rejects.columns)
-        new.repartition(F.col(spread)).write.mode("append").parquet(path)
+        dated = checkpointed(rejects.withColumn("file_day", file_day(F.col("source_file"))))
+        days = [r[0] for r in dated.select("file_day").distinct().collect()]
+        if not days:
+            return
+        stored = landing.read_or_empty(dated.sparkSession, path, dated.schema)
+        touched = F.col("file_day").isin([d for d in days if d is not None])
+        if None in days:
+            touched = touched | F.col("file_day").isNull()
+        seen = stored.where(touched).select(*keys).distinct()
+        new = dated.join(seen, keys, "left_anti")
+        # Rejects are a small share of the input: one hash exchange gathers
+        # them so adaptive execution can coalesce them into a few files.
+        (new.repartition(F.col(spread)).write.mode("append").partitionBy("file_day")
+         .parquet(path))
         return
     (rejects.repartition(F.col(spread)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
