@@ -101,32 +101,45 @@ def return_correlations(moves: DataFrame, min_days: int = 60,
             .select("ticker_a", "ticker_b", F.col("n").alias("n_days"), corr.alias("corr")))
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def _star(edges: DataFrame, larger: bool) -> DataFrame:
+    """Link neighbours of every vertex to the smallest vertex next to it.
+
+    ``edges`` are (src, dst) in one direction. With ``larger`` the neighbours
+    above the vertex are linked, otherwise the vertex and those below it.
+    """
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    lowest = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("low"))
+    near = both.join(lowest, "src")
+    if larger:
+        linked = near.where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), "low")
+    else:
+        linked = (near.where(F.col("dst") < F.col("src")).select(F.col("dst").alias("src"), "low")
+                  .unionByName(lowest))
+    return linked.where(F.col("src") != F.col("low")).withColumnRenamed("low", "dst").distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Components of an undirected graph given as (src, dst) edges.
 
-    Min-label propagation: every vertex repeatedly takes the smallest label
-    among itself and its neighbours until nothing changes. Each round is a
-    join and a grouped min; labels are checkpointed every round so lineage
-    stays short. Returns vertex, component (smallest vertex of it), size.
+    Alternates two rewrites that keep every component connected and pull its
+    vertices towards the smallest one, until each component is a star around
+    it. Long chains need a number of rounds that grows with the logarithm of
+    their length. Edges with a null end are ignored. Returns vertex, component
+    (its smallest vertex) and size.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = checkpointed(both)
-    labels = checkpointed(both.select(F.col("src").alias("vertex")).distinct()
-                          .withColumn("label", F.col("vertex")))
-    for _ in range(max_iterations):
-        proposals = (both.join(labels.withColumnRenamed("vertex", "dst"), "dst")
-                     .select(F.col("src").alias("vertex"), "label")
-                     .unionByName(labels))
-        updated = checkpointed(proposals.groupBy("vertex").agg(F.min("label").alias("label")))
-        changed = (updated.join(labels.withColumnRenamed("label", "old"), "vertex")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = updated
-        if changed == 0:
+    edges = checkpointed(edges.select("src", "dst").dropna().distinct())
+    vertices = edges.select(F.col("src").alias("vertex")).union(edges.select("dst")).distinct()
+    links, before = edges.where(F.col("src") != F.col("dst")), None
+    while True:
+        links = checkpointed(_star(_star(links, larger=True), larger=False))
+        now = links.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(src, dst))")).first()
+        if now == before:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (labels.join(sizes, "label")
-            .select("vertex", F.col("label").alias("component"), "size"))
+        before = now
+    labels = vertices.join(links.withColumnRenamed("src", "vertex"), "vertex", "left").select(
+        "vertex", F.coalesce("dst", "vertex").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("vertex", "component", "size")
 
 
 def co_movement_clusters(correlations: DataFrame, min_corr: float = 0.8) -> DataFrame:
