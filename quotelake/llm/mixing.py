@@ -55,7 +55,9 @@ def source_targets(docs: DataFrame) -> DataFrame:
 
 def _fly(last: bool):
     def decide(block: pa.Table) -> pa.Table:
-        block = block.sort_by([("order", "ascending"), ("size", "ascending")])
+        # Small documents first: the large ones meet in the landing problem, where
+        # all their combinations are compared.
+        block = block.sort_by([("size", "ascending"), ("order", "ascending")])
         sizes = block["size"].to_numpy()
         step = cube.sample if last else cube.flight
         chances = step(block["chance"].to_numpy(), sizes, seed=len(block))
