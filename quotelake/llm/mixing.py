@@ -20,7 +20,7 @@ from quotelake.session import checkpointed
 WEIGHTS = (1, 2, 3)
 # A source, and so each of its documents, is taken at most so many times.
 MOST_REPEATS = 3
-BLOCK_DOCUMENTS = 20_000
+BLOCK_DOCUMENTS = 2_000
 
 
 def word_count(text: Column) -> Column:
