@@ -24,6 +24,8 @@ TEXTS_PER_LANGUAGE = 500
 TEXTS = 20_000
 EXCERPT = 512
 _BLOCK = 1024
+# Texts whose sequences a task lays out at a time.
+_TEXTS_AT_ONCE = 256
 _RESULT = "lang_pred string, score double"
 
 
@@ -83,12 +85,14 @@ def language(text: Column, network: bigru.Network | None) -> Column:
             found = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0}, index=range(len(batch)))
             known = [k for k, t in enumerate(batch)
                      if network and isinstance(t, str) and any(map(str.isalpha, t))]
-            if known:
-                probs = document_probabilities(network, [batch.iloc[k] for k in known])
-                found.loc[known, "lang_pred"] = [network.labels[k] for k in probs.argmax(axis=1)]
-                found.loc[known, "score"] = probs.max(axis=1).clip(0, 1)
+            for at in range(0, len(known), _TEXTS_AT_ONCE):
+                some = known[at:at + _TEXTS_AT_ONCE]
+                probs = document_probabilities(network, [batch.iloc[k] for k in some])
+                found.loc[some, "lang_pred"] = [network.labels[k] for k in probs.argmax(axis=1)]
+                found.loc[some, "score"] = probs.max(axis=1).clip(0, 1)
             yield found
-    return identify(text)
+    # Otherwise a filter on the result would run the network a second time.
+    return identify.asNondeterministic()(text)
 
 
 def held_out() -> Column:
