@@ -35,12 +35,12 @@ def sweep_end(path: Column) -> Column:
                         F.concat_ws(":", F.regexp_extract(path, SNAPSHOT_NAME, 2),
                                     F.regexp_extract(path, SNAPSHOT_NAME, 3), F.lit("00")))
     return F.when(path.rlike(SNAPSHOT_NAME),
-                  F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"))
+                  stamp.try_cast("timestamp_ntz"))
 
 
 def strict_date(text: Column) -> Column:
     """Text written exactly YYYY-MM-DD that is a real calendar date, else null."""
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"),
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"),
                   F.try_to_date(text, "yyyy-MM-dd"))
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"^[+-]?\d+([eE][+-]?\d+)?$"
-_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+_INTEGER = r"^[+-]?\d+([eE][+-]?\d+)?\z"
+_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # Price text on a quote page: 'R$', optional spaces, digits (optionally
 # grouped in threes by '.'), a decimal comma and decimals.
-PRICE_TEXT = r"^R\$ *(\d{1,3}(?:\.\d{3})+|\d+),(\d+)$"
+PRICE_TEXT = r"^R\$ *(\d{1,3}(?:\.\d{3})+|\d+),(\d+)\z"
 
 
 def parse_quantity(text: Column) -> Column:

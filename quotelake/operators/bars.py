@@ -108,15 +108,6 @@ def daily_bars(ticks: DataFrame, week_mode: str = "ordinal",
     return weeks(stats, batch_keys).select(*DAILY_BAR_COLUMNS, *batch_keys)
 
 
-def published(bars: DataFrame, places: int = 6) -> DataFrame:
-    """Bars as the fact table stores them: mean and sample deviation rounded
-    to ``places`` decimals. Both depend on summation order in their last
-    bits, so the stored values are the same whichever engine or partitioning
-    computed them."""
-    return (bars.withColumn("price_mean", F.round("price_mean", places))
-            .withColumn("price_std", F.round("price_std", places)))
-
-
 def hourly_bars(ticks: DataFrame) -> DataFrame:
     """Open, close, low, high and readings per ticker, trade_date and hour."""
     return (ticks.withColumn("hour", F.hour("ts").cast("int"))

@@ -39,7 +39,8 @@ def partition_sizes(listing: DataFrame, prefix: str = REFINED_BARS_PREFIX,
     """Data files and bytes per day partition directly under ``prefix``."""
     pattern = "^" + _escape(prefix + key + "=") + r"([^/]*)/.*\.parquet$"
     day = strict_date(F.regexp_extract("object_key", pattern, 1))
-    return (listing.where(F.col("object_key").rlike(pattern))
+    unfinished = F.col("object_key").contains("/_temporary/")
+    return (listing.where(F.col("object_key").rlike(pattern) & ~unfinished)
             .withColumn("trade_date", day).where(F.col("trade_date").isNotNull())
             .groupBy("trade_date")
             .agg(F.count(F.lit(1)).alias("n_files"), F.sum("size_bytes").alias("total_bytes")))

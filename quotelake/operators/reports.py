@@ -77,7 +77,7 @@ def index_move(weights: DataFrame, moves: DataFrame) -> DataFrame:
         F.sum(F.when(priced, F.col("weight") * F.col("change_pct"))).alias("_wsum"))
     return per.select(F.col("as_of_date").alias("trade_date"), "n_constituents", "n_priced",
                       "covered_weight_pct",
-                      F.when(F.col("n_priced") > 0, F.col("_wsum") / F.col("covered_weight_pct"))
+                      F.try_divide("_wsum", "covered_weight_pct")
                       .alias("weighted_change_pct"))
 
 

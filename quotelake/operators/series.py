@@ -165,16 +165,18 @@ def return_features(moves: DataFrame) -> DataFrame:
 def volatility_regimes(moves: DataFrame, k: int = 3, seed: int = 7,
                        min_returns: int = 20) -> DataFrame:
     """Cluster tickers into regimes of return and volatility with k-means on
-    standardised features (MLlib, distributed over the feature rows)."""
+    standardised features (MLlib, distributed over the feature rows).
+
+    Tickers with fewer than ``min_returns`` returns are listed with a null regime."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = checkpointed(return_features(moves)
-                         .where((F.col("n_returns") >= min_returns) & F.col("volatility").isNotNull()))
+    every = checkpointed(moves.select("ticker").distinct().join(return_features(moves), "ticker", "left")
+                         .fillna(0, ["n_returns"]))
+    feats = every.where((F.col("n_returns") >= min_returns) & F.col("volatility").isNotNull())
     n_tickers = feats.count()  # one row per ticker: a bounded count
     if n_tickers == 0:
-        return moves.sparkSession.createDataFrame(
-            [], "ticker string, n_returns bigint, mean_return double, volatility double, regime int")
+        return every.withColumn("regime", F.lit(None).cast("int"))
     k = min(k, n_tickers)
     vec = VectorAssembler(inputCols=["mean_return", "volatility"], outputCol="_raw").transform(feats)
     scaled = (StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
@@ -184,6 +186,6 @@ def volatility_regimes(moves: DataFrame, k: int = 3, seed: int = 7,
     # Name clusters by ascending mean volatility so labels are stable.
     order = (labelled.groupBy("_cluster").agg(F.avg("volatility").alias("_v"))
              .withColumn("regime", F.row_number().over(Window.orderBy("_v", "_cluster")) - 1))
-    return (labelled.join(order.select("_cluster", "regime"), "_cluster")
-            .select("ticker", "n_returns", "mean_return", "volatility",
-                    F.col("regime").cast("int").alias("regime")))
+    regimes = labelled.join(order.select("_cluster", "regime"), "_cluster").select(
+        "ticker", F.col("regime").cast("int").alias("regime"))
+    return every.join(regimes, "ticker", "left")

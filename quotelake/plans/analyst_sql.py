@@ -20,11 +20,6 @@ FACT_DAY_LISTING = "SELECT * FROM {db}.daily_bars WHERE trade_date = :day ORDER
 FACT_PREVIEW = "SELECT * FROM {db}.daily_bars LIMIT 5"
 DIMENSION_ROW_COUNT = "SELECT count(*) AS n_rows FROM {db}.instruments"
 DIMENSION_PREVIEW = "SELECT * FROM {db}.instruments LIMIT 5"
-SECTOR_DAY_REPORT = """
-SELECT f.ticker, d.company, d.sector, d.subsector, d.segment, f.trade_date,
-       f.open_price, f.close_price, f.change_pct
-FROM {db}.daily_bars f LEFT JOIN {db}.instruments d ON f.ticker = d.ticker
-WHERE d.sector = :sector AND f.trade_date = :day"""
 
 STATEMENTS = {
     "fact_row_count": FACT_ROW_COUNT,
@@ -33,7 +28,6 @@ STATEMENTS = {
     "fact_preview": FACT_PREVIEW,
     "dimension_row_count": DIMENSION_ROW_COUNT,
     "dimension_preview": DIMENSION_PREVIEW,
-    "sector_day_report": SECTOR_DAY_REPORT,
 }
 
 

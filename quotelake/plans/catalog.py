@@ -28,10 +28,12 @@ def _same_path(a: str | None, b: str) -> bool:
 
 
 def publish(spark: SparkSession, name: str, path: str, schema: StructType,
-            partition_by: tuple[str, ...] = (), database: str = DATABASE) -> str:
+            partition_by: tuple[str, ...] = (), database: str = DATABASE,
+            replace: bool = False) -> str:
     """Register Parquet data at ``path`` as ``database.name`` and make every
     written partition visible. Idempotent: publishing the same location again
-    changes nothing; a new location re-points the (external) table."""
+    changes nothing. A table of that name at another location is re-pointed
+    only with ``replace``; otherwise this raises ValueError."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     full = f"`{database}`.`{name}`"
     if spark.catalog.tableExists(f"{database}.{name}"):
@@ -40,6 +42,8 @@ def publish(spark: SparkSession, name: str, path: str, schema: StructType,
             spark.catalog.refreshTable(f"{database}.{name}")
             _recover(spark, f"{database}.{name}", path, partition_by)
             return f"{database}.{name}"
+        if not replace:
+            raise ValueError(f"{database}.{name} is registered at another location than {path}")
         spark.sql(f"DROP TABLE {full}")  # external table: only the metadata goes
     parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({_ddl(schema)}) USING parquet {parts} "

@@ -9,7 +9,7 @@ from quotelake.functions.files import SNAPSHOT_GLOB
 from quotelake.operators.files import compaction_rows
 from quotelake.sources.landing import read_or_empty
 
-_DAILY_SCHEMA = "date string, codigo string, price double, file_day date"
+DAILY_SCHEMA = "date string, codigo string, price double, file_day date"
 
 
 def read_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
@@ -29,7 +29,7 @@ def read_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
 
 def compacted_days(spark: SparkSession, daily_root: str) -> DataFrame:
     """File days already present in the daily datasets."""
-    return read_or_empty(spark, daily_root, _DAILY_SCHEMA).select("file_day").distinct()
+    return read_or_empty(spark, daily_root, DAILY_SCHEMA).select("file_day").distinct()
 
 
 def compact(spark: SparkSession, raw: DataFrame, daily_root: str) -> None:
@@ -38,6 +38,5 @@ def compact(spark: SparkSession, raw: DataFrame, daily_root: str) -> None:
     rows = compaction_rows(raw).join(compacted_days(spark, daily_root), "file_day", "left_anti")
     if rows.isEmpty():
         return
-    # Written straight from the scan tasks: no shuffle, and a big file day
-    # stays spread over the tasks that read it.
-    rows.write.mode("append").partitionBy("file_day").parquet(daily_root)
+    # Rebalancing gathers a day in one file, and splits a day too large for one task.
+    rows.hint("rebalance", "file_day").write.mode("append").partitionBy("file_day").parquet(daily_root)

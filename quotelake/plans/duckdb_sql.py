@@ -28,8 +28,8 @@ moves_pct AS (
 _STATS = """
 stats AS (
   SELECT ticker, trade_date, strftime(trade_date, '%A') AS weekday, count(*) AS n_readings,
-         min(price) AS price_min, max(price) AS price_max, round(avg(price), 6) AS price_mean,
-         quantile_cont(price, 0.5) AS price_median, round(stddev_samp(price), 6) AS price_std,
+         min(price) AS price_min, max(price) AS price_max, avg(price) AS price_mean,
+         quantile_cont(price, 0.5) AS price_median, stddev_samp(price) AS price_std,
          first(price ORDER BY ts, price NULLS FIRST) AS open_price,
          last(price ORDER BY ts, price NULLS FIRST) AS close_price
   FROM batch GROUP BY ticker, trade_date)"""
@@ -84,8 +84,8 @@ batch AS (SELECT * FROM t QUALIFY run_date = min(run_date) OVER (PARTITION BY tr
 stats AS (
   SELECT ticker, trade_date, run_date, strftime(trade_date, '%A') AS weekday,
          count(*) AS n_readings, min(price) AS price_min, max(price) AS price_max,
-         round(avg(price), 6) AS price_mean, quantile_cont(price, 0.5) AS price_median,
-         round(stddev_samp(price), 6) AS price_std,
+         avg(price) AS price_mean, quantile_cont(price, 0.5) AS price_median,
+         stddev_samp(price) AS price_std,
          first(price ORDER BY ts, price NULLS FIRST) AS open_price,
          last(price ORDER BY ts, price NULLS FIRST) AS close_price
   FROM batch GROUP BY ticker, trade_date, run_date),
@@ -261,6 +261,7 @@ REFINED_PARTITION_SIZES = r"""SELECT TRY_CAST(regexp_extract(object_key,
        count(*) AS n_files, sum(size_bytes) AS total_bytes
 FROM refined_objects
 WHERE regexp_full_match(object_key, 'refined/daily_bars/data=\d{4}-\d{2}-\d{2}/.*\.parquet')
+  AND NOT contains(object_key, '/_temporary/')
   AND TRY_CAST(regexp_extract(object_key, '^refined/daily_bars/data=([^/]*)/', 1) AS DATE) IS NOT NULL
 GROUP BY 1"""
 
@@ -304,12 +305,11 @@ WHERE mad > 0 AND abs((price - day_median) / (1.4826 * mad)) > 5"""
 _QUOTE_PAGES = r"""
 pages AS (SELECT DISTINCT ON (page_id) * FROM quote_pages ORDER BY page_id),
 visible AS (
-  SELECT *, regexp_replace(regexp_replace(html, '(?s)<!--.*?(-->|$)', '', 'g'),
-                           '(?is)<script\b[^>]*>.*?(</script\s*>|$)', '', 'g') AS vis
+  SELECT *, regexp_replace(html, '(?is)<!--.*?(-->|$)|<script\b[^>]*>.*?(</script\s*>|$)', '', 'g') AS vis
   FROM pages),
 element AS (
-  SELECT *, regexp_matches(vis, '(?is)<div(?:\s[^>]*?)?\sclass\s*=\s*["'']qv-last qv-main["''][^>]*>(.*?)</div\s*>') AS found,
-         regexp_extract(vis, '(?is)<div(?:\s[^>]*?)?\sclass\s*=\s*["'']qv-last qv-main["''][^>]*>(.*?)</div\s*>', 1) AS inner_html
+  SELECT *, regexp_matches(vis, '(?is)<div(?:\s[^>]*?)?\sclass\s*=\s*["''](?-i:qv-last qv-main)["''][^>]*>(.*?)</div\s*>') AS found,
+         regexp_extract(vis, '(?is)<div(?:\s[^>]*?)?\sclass\s*=\s*["''](?-i:qv-last qv-main)["''][^>]*>(.*?)</div\s*>', 1) AS inner_html
   FROM visible),
 cleaned AS (
   SELECT *, regexp_replace(replace(replace(replace(replace(

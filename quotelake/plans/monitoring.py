@@ -49,7 +49,7 @@ def tick_rejects(spark: SparkSession, data_dir: str, quarantine_path: str | None
     path = quarantine_path or f"{fresh_dir(spark, 'tick_rejects')}/rejects"
     rejects = _rejects(landing.quote_ticks(spark, data_dir))
     quarantine(rejects, path)
-    return spark.read.parquet(path).select(*rejects.columns)
+    return landing.read_or_empty(spark, path, rejects.schema).select(*rejects.columns)
 
 
 def dedup_ticks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -67,7 +67,7 @@ def dedup_ticks(spark: SparkSession, data_dir: str, target: str | None = None) -
     deduped = inputs.ticks(spark, data_dir).repartitionByRange(*keys).distinct()
     (deduped.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("trade_date").parquet(path))
-    return spark.read.parquet(path).select("source_file", "row_index", "ticker", "ts",
+    return landing.read_or_empty(spark, path, deduped.schema).select("source_file", "row_index", "ticker", "ts",
                                            "trade_date", "price", "loaded_at")
 
 
@@ -108,7 +108,7 @@ def constituent_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_snapshots(spark: SparkSession, data_dir: str, daily_root: str | None = None) -> DataFrame:
     """Compact the landed snapshot rows into one dataset per file day."""
-    from quotelake.plans.compaction import compact
+    from quotelake.plans.compaction import DAILY_SCHEMA, compact
     root = daily_root or f"{fresh_dir(spark, 'daily')}/daily"
     compact(spark, landing.quote_ticks(spark, data_dir), root)
-    return spark.read.parquet(root).select("file_day", "date", "codigo", "price")
+    return landing.read_or_empty(spark, root, DAILY_SCHEMA).select("file_day", "date", "codigo", "price")

@@ -16,10 +16,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from quotelake import schemas
 from quotelake.operators import bars as B
@@ -93,7 +94,7 @@ def _write_days(bars: DataFrame, path: str, mode: str) -> None:
 
 def refine_first_write_wins(spark: SparkSession, raw: DataFrame, done_days: DataFrame,
                             bars_path: str, rejects_path: str, week_mode: str = "ordinal",
-                            table: str | None = "daily_bars",
+                            table: str | None = None,
                             landed_after: dt.datetime | None = None) -> DataFrame:
     """One run of the first-write-wins bar job.
 
@@ -116,7 +117,7 @@ def refine_first_write_wins(spark: SparkSession, raw: DataFrame, done_days: Data
     batch = join_bounded(valid_ticks(raw), sealed, ["trade_date"], "left_anti")
     # Bars are one row per ticker-day: materialise them once (reliable
     # checkpoint) so the emptiness test and the write share one tick scan.
-    bars = checkpointed(B.published(B.daily_bars(batch, week_mode)))
+    bars = checkpointed(B.daily_bars(batch, week_mode))
     if not bars.isEmpty():
         _write_days(bars, bars_path, "append")
     if table:
@@ -142,7 +143,7 @@ def replay_first_write_wins(ticks: DataFrame, sealed_days: DataFrame,
                      sealed_days.select("trade_date").distinct(), ["trade_date"], "left_anti")
     first = t.groupBy("trade_date").agg(F.min(run_key).alias("_first_run"))
     batch = join_bounded(t, first, ["trade_date"]).where(F.col(run_key) == F.col("_first_run"))
-    return B.published(B.daily_bars(batch, "ordinal", batch_keys=(run_key,)))
+    return B.daily_bars(batch, "ordinal", batch_keys=(run_key,))
 
 
 def _week_days(days: list[dt.date]) -> list[dt.date]:
@@ -152,7 +153,7 @@ def _week_days(days: list[dt.date]) -> list[dt.date]:
 
 def refresh_recompute(spark: SparkSession, raw_batch: DataFrame, batch_id: str,
                       store_path: str, bars_path: str, rejects_path: str,
-                      table: str | None = "daily_bars") -> list[dt.date]:
+                      table: str | None = None) -> list[dt.date]:
     """Apply one arrival batch in recompute mode; returns the rewritten days.
 
     1. The batch's valid ticks land in the tick store under
@@ -164,20 +165,19 @@ def refresh_recompute(spark: SparkSession, raw_batch: DataFrame, batch_id: str,
     Rejected rows go to the quarantine under their batch id.
     """
     valid = valid_ticks(raw_batch).withColumn("batch_id", F.lit(batch_id))
-    # Written straight from the scan tasks: no shuffle, and a large day stays
-    # spread over the tasks that read it.
-    (valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rebalancing gathers a day in one file, and splits a day too large for one task.
+    (valid.hint("rebalance", "trade_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("trade_date", "batch_id").parquet(store_path))
     quarantine(tick_rejects(raw_batch).withColumn("batch_id", F.lit(batch_id)),
                rejects_path, "batch_id")
     touched = [r["trade_date"] for r in
-               spark.read.parquet(store_path).where(F.col("batch_id") == batch_id)
+               landing.read_or_empty(spark, store_path, _STORE_SCHEMA).where(F.col("batch_id") == batch_id)
                .select("trade_date").distinct().collect()]
     if touched:
         week = _week_days(touched)
         store = spark.read.schema(_STORE_SCHEMA).parquet(store_path)
         ticks = store.where(F.col("trade_date").isin(week))
-        _write_days(B.published(B.daily_bars(ticks, "calendar")), bars_path, "overwrite")
+        _write_days(B.daily_bars(ticks, "calendar"), bars_path, "overwrite")
     if table:
         catalog.publish(spark, table, bars_path, schemas.DAILY_BARS, ("trade_date",))
     return sorted(touched)
@@ -186,14 +186,25 @@ def refresh_recompute(spark: SparkSession, raw_batch: DataFrame, batch_id: str,
 # ---------------------------------------------------------------- jobs
 
 
-def refine_daily_bars(spark: SparkSession, data_dir: str, week_mode: str = "ordinal") -> DataFrame:
+def own_table(job: str, folder: str) -> str:
+    """Catalog name for the output of one run, so that it replaces no other."""
+    return re.sub(r"\W", "_", f"{job}_{folder.rstrip('/').rpartition('/')[2]}")
+
+
+def refine_daily_bars(spark: SparkSession, data_dir: str, week_mode: str = "ordinal",
+                      bars_path: str | None = None, table: str | None = None) -> DataFrame:
     """Reduce raw ticks of days not refined yet (per the refined folder's
-    listing) to the daily bar fact, append and publish it."""
+    listing) to the daily bar fact, append and publish it.
+
+    With ``bars_path`` and ``table`` every run adds its days to one growing
+    table; without them a run has a folder and a table of its own. Returns
+    the bars that this run wrote.
+    """
     out = fresh_dir(spark, "refine_daily_bars")
     done = processed_dates(landing.refined_objects(spark, data_dir))
     return refine_first_write_wins(spark, landing.quote_ticks(spark, data_dir), done,
-                                   f"{out}/daily_bars", f"{out}/rejects", week_mode,
-                                   table="daily_bars")
+                                   bars_path or f"{out}/daily_bars", f"{out}/rejects", week_mode,
+                                   table=table or own_table("daily_bars", out))
 
 
 def refine_daily_bars_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,15 +213,20 @@ def refine_daily_bars_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refine_incremental_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bar written when each landing date is one first-write-wins run."""
+    """Every bar written when each landing date is one first-write-wins run.
+
+    The bars are written by trade day and read back with their run."""
     done = processed_dates(landing.refined_objects(spark, data_dir))
     bars = replay_first_write_wins(inputs.ticks(spark, data_dir), done)
-    return bars.select(*BAR_COLUMNS, "run_date")
+    path = f"{fresh_dir(spark, 'refine_incremental_replay')}/daily_bars"
+    _write_days(bars, path, "append")
+    schema = StructType([*schemas.DAILY_BARS.fields, StructField("run_date", DateType())])
+    return landing.read_or_empty(spark, path, schema).select(*BAR_COLUMNS, "run_date")
 
 
 def refine_recompute_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maintained fact after applying all landed ticks in recompute mode."""
     out = fresh_dir(spark, "refine_recompute_late")
     refresh_recompute(spark, landing.quote_ticks(spark, data_dir), "all", f"{out}/tick_store",
-                      f"{out}/daily_bars", f"{out}/rejects", table="daily_bars")
+                      f"{out}/daily_bars", f"{out}/rejects", table=own_table("daily_bars", out))
     return read_bars(spark, f"{out}/daily_bars")

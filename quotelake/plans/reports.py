@@ -47,10 +47,10 @@ def export_sector_report(spark: SparkSession, data_dir: str, results_dir: str |
     target = results_dir or f"{stable_dir(spark, 'results')}/sector_day_report/{slug}_{day}"
     report = sector_day_report(spark, data_dir, sector, day)
     # One small CSV per report: the report is one row per stock of a sector.
-    report.coalesce(1).write.mode("overwrite").option("header", True).csv(target)
+    report.repartition(1).write.mode("overwrite").options(header=True, **landing.KEEP_SPACES).csv(target)
     schema = ("ticker string, company string, sector string, subsector string, segment string, "
               "trade_date date, open_price double, close_price double, change_pct double")
-    return spark.read.schema(schema).option("header", True).csv(target)
+    return spark.read.schema(schema).options(header=True, **landing.KEEP_SPACES).csv(target)
 
 
 def fact_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,10 +121,10 @@ def register_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     # that no longer have ticks.
     (inputs.fact(spark, data_dir).repartition("trade_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("trade_date").parquet(bars_path))
-    inputs.instruments(spark, data_dir).coalesce(1).write.mode("overwrite").parquet(dim_path)
+    inputs.instruments(spark, data_dir).repartition(1).write.mode("overwrite").parquet(dim_path)
     bars_table = catalog.publish(spark, "daily_bars", bars_path, schemas.DAILY_BARS,
-                                 ("trade_date",))
-    dim_table = catalog.publish(spark, "instruments", dim_path, schemas.INSTRUMENTS)
+                                 ("trade_date",), replace=True)
+    dim_table = catalog.publish(spark, "instruments", dim_path, schemas.INSTRUMENTS, replace=True)
     return _table_summary(spark, bars_table, dim_table)
 
 
@@ -141,8 +141,8 @@ def _table_summary(spark: SparkSession, bars_table: str, dim_table: str) -> Data
 def build_instruments(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the instrument dimension, overwrite its table and publish it."""
     path = target or f"{stable_dir(spark, 'tables')}/instruments"
-    inputs.instruments(spark, data_dir).coalesce(1).write.mode("overwrite").parquet(path)
-    table = catalog.publish(spark, "instruments", path, schemas.INSTRUMENTS)
+    inputs.instruments(spark, data_dir).repartition(1).write.mode("overwrite").parquet(path)
+    table = catalog.publish(spark, "instruments", path, schemas.INSTRUMENTS, replace=True)
     return spark.table(table)
 
 

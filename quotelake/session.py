@@ -40,6 +40,8 @@ def work_root(spark: SparkSession) -> str:
     context_dir = spark.sparkContext.getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None) or context_dir
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_quotelake_work"
     if not context_dir:

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake import schemas
 
+# CSV options under which texts read back as they were written.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -11,7 +11,8 @@ from quotelake.operators import quotes as Q
 from quotelake.operators.files import compaction_rows
 from quotelake.operators.ticks import valid_ticks
 from quotelake.functions.timeparts import round_to_minute
-from quotelake.plans.refine import quarantine, read_bars, refresh_recompute
+from quotelake.plans.compaction import DAILY_SCHEMA
+from quotelake.plans.refine import own_table, quarantine, read_bars, refresh_recompute
 from quotelake.sources.landing import read_or_empty
 
 def _epoch():
@@ -37,7 +38,7 @@ def _start(writer, checkpoint: str, available_now: bool, interval: str) -> Strea
 def start_refine_on_arrival(spark: SparkSession, landing_dir: str, out_root: str,
                             available_now: bool = True, interval: str = "1 minute",
                             max_files_per_trigger: int | None = None,
-                            table: str | None = "daily_bars") -> StreamingQuery:
+                            table: str | None = None) -> StreamingQuery:
     """Refresh the day-partitioned bar fact as snapshot files land.
 
     A micro-batch only tells which days changed: its valid ticks go to the
@@ -62,7 +63,8 @@ def refine_on_arrival(spark: SparkSession, landing_dir: str, out_root: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every landed file, then return the maintained fact."""
     start_refine_on_arrival(spark, landing_dir, out_root,
-                            max_files_per_trigger=max_files_per_trigger).awaitTermination()
+                            max_files_per_trigger=max_files_per_trigger,
+                            table=own_table("daily_bars", out_root)).awaitTermination()
     return read_bars(spark, f"{out_root}/daily_bars")
 
 
@@ -131,7 +133,7 @@ def snapshot_compaction(spark: SparkSession, landing_dir: str, out_root: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     start_snapshot_compaction(spark, landing_dir, f"{out_root}/daily", f"{out_root}/_checkpoint",
                               max_files_per_trigger=max_files_per_trigger).awaitTermination()
-    return spark.read.parquet(f"{out_root}/daily").select("file_day", "date", "codigo", "price")
+    return read_or_empty(spark, f"{out_root}/daily", DAILY_SCHEMA).select("file_day", "date", "codigo", "price")
 
 
 # ------------------------------------------------------- hourly bars
@@ -165,7 +167,8 @@ def hourly_bars_watermarked(spark: SparkSession, landing_dir: str, out_root: str
                             lateness: str = "2 hours",
                             max_files_per_trigger: int | None = None) -> DataFrame:
     raw = _file_stream(spark, landing_dir, schemas.QUOTE_TICKS, max_files_per_trigger)
-    writer = (hourly_bars_stream(raw, lateness).writeStream.format("parquet")
+    bars = hourly_bars_stream(raw, lateness)
+    writer = (bars.writeStream.format("parquet")
               .outputMode("append").option("path", f"{out_root}/hourly"))
     _start(writer, f"{out_root}/_checkpoint", True, "1 minute").awaitTermination()
-    return spark.read.parquet(f"{out_root}/hourly")
+    return read_or_empty(spark, f"{out_root}/hourly", bars.schema)

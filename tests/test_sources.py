@@ -3,6 +3,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from quotelake.operators.reports import sector_day
 from quotelake.functions.files import daily_file_day
 from quotelake.operators import dimension as D
 from quotelake.operators.files import files_for_day
@@ -147,7 +148,8 @@ def test_analyst_statements_over_published_tables(spark, tmp_path):
     assert tuple(run("fact_date_range")[0]) == (dt.date(2026, 3, 10), dt.date(2026, 3, 11))
     assert [r["ticker"] for r in run("fact_day_listing", day=dt.date(2026, 3, 10))] == ["AAAA3", "BBBB4"]
     assert len(run("fact_preview")) == 3 and run("dimension_row_count")[0]["n_rows"] == 2
-    report = run("sector_day_report", day=dt.date(2026, 3, 10), sector="Financeiro")
+    report = sector_day(spark.table("analysts.daily_bars"), spark.table("analysts.instruments"), "Financeiro",
+                        dt.date(2026, 3, 10)).collect()
     assert [(r["ticker"], r["company"], r["change_pct"]) for r in report] == [("AAAA3", "ALFA", 100.0)]
 
 
