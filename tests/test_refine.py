@@ -62,10 +62,11 @@ def test_first_write_wins_run_is_idempotent_and_seals_days(spark, tmp_path):
 def test_empty_batch_writes_nothing(spark, tmp_path):
     bars_path, rejects_path = _run(str(tmp_path))
     done = spark.createDataFrame([(dt.date(2026, 3, 9),), (dt.date(2026, 3, 10),)], "trade_date date")
-    out = R.refine_first_write_wins(spark, _raw(spark, ROWS[:6]), done, bars_path, rejects_path)
+    out = R.refine_first_write_wins(spark, _raw(spark, ROWS[:6]), done, bars_path, rejects_path,
+                                    table="empty_batch_bars")
     assert out.count() == 0
     assert not os.path.exists(bars_path)
-    assert spark.table("quotelake.daily_bars").count() == 0
+    assert spark.table("quotelake.empty_batch_bars").count() == 0
 
 
 def test_replay_equals_running_the_job_per_landing_date(spark, tmp_path):
