@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from quotelake.plans import analytics, monitoring, quotes, refine, reports
+from quotelake.plans import analytics, compaction, history, monitoring, quotes, refine, reports
 from quotelake.session import build_session
 
-_MODULES = (reports, refine, quotes, monitoring, analytics)
+_MODULES = (reports, refine, quotes, monitoring, analytics, compaction, history)
 
 
 def jobs() -> dict:

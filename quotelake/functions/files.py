@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SNAPSHOT_NAME = r"(?:^|/)file-(\d{4}-\d{2}-\d{2})-(\d{2})-(\d{2})\.csv$"
-# Glob that selects snapshot files inside a landing folder.
-SNAPSHOT_GLOB = "file-*.csv"
+SNAPSHOT_NAME = r"(?:^|/)file-(\d{4}-\d{2}-\d{2})-(\d{2})-(\d{2})\.csv\z"
+# Compacted daily files in the collection folder.
+DAILY_NAME = r"(?:^|/)daily-quotes-\d{4}-\d{2}-\d{2}\.parquet\z"
 
 
 def base_name(path: Column) -> Column:

@@ -9,7 +9,7 @@ footer lines with an empty company field.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.labels import split_label
@@ -20,10 +20,14 @@ from quotelake.schemas import INSTRUMENT_COLUMNS
 HEADER_MARKER = "NOME DE PREGÃO"
 # First field of the composition file's footer line with the total quantity.
 FOOTER_TOTAL = "Quantidade Teórica Total"
+# First field of its footer line with the index divisor.
+FOOTER_DIVISOR = "Redutor"
 # Character set of the composition files.
 COMPOSITION_CHARSET = "ISO-8859-1"
 # portfolio-DD-MM-YY.csv
 _AS_OF = r"portfolio-(\d{2})-(\d{2})-(\d{2})\.csv$"
+# sector-classification-YYYY-MM.xlsx
+_EDITION = r"sector-classification-(\d{4}-\d{2})\.xlsx\z"
 HIERARCHY = ["sector", "subsector", "segment"]
 
 
@@ -173,54 +177,54 @@ def _file_sequence(cons: DataFrame) -> DataFrame:
     """as_of_date -> position among all files. One row per file, so the
     unpartitioned window is over the file list, not over constituents."""
     files = cons.select("as_of_date").distinct()
-    return (files.withColumn("file_seq", F.row_number().over(Window.orderBy("as_of_date")))
-            .withColumn("latest_seq", F.count(F.lit(1)).over(Window.partitionBy())))
+    return files.withColumn("file_seq", F.row_number().over(Window.orderBy("as_of_date")))
+
+
+def listing_runs(listed: DataFrame, editions: DataFrame, keys: list[str], day: str, count: str) -> DataFrame:
+    """Runs of consecutive editions that list the same ``keys`` (gaps and
+    islands): keys, valid_from, valid_to, the number of editions as ``count``,
+    and is_current. ``editions`` has one ``day`` per edition, listed or not;
+    repeated rows count once and null keys are equal."""
+    seq = editions.select(day).distinct().withColumn("seq", F.row_number().over(Window.orderBy(day)))
+    seq = seq.withColumn("latest", F.max("seq").over(Window.partitionBy()))
+    island = F.col("seq") - F.row_number().over(Window.partitionBy(*keys).orderBy("seq"))
+    runs = (listed.select(day, *keys).distinct().join(seq, day).withColumn("island", island)
+            .groupBy(*keys, "island")
+            .agg(F.min(day).alias("valid_from"), F.max(day).alias("valid_to"), F.count(F.lit(1)).alias(count),
+                 (F.max("seq") == F.max("latest")).alias("is_current")))
+    return runs.drop("island")
 
 
 def membership_history(cons: DataFrame) -> DataFrame:
-    """Runs of consecutive files listing each ticker (gaps and islands)."""
-    seq = _file_sequence(cons)
-    listed = cons.select("as_of_date", "ticker").distinct().join(seq, "as_of_date")
-    island = F.col("file_seq") - F.row_number().over(
-        Window.partitionBy("ticker").orderBy("file_seq"))
-    return (listed.withColumn("island", island)
-            .groupBy("ticker", "island")
-            .agg(F.min("as_of_date").alias("valid_from"), F.max("as_of_date").alias("valid_to"),
-                 F.count(F.lit(1)).alias("n_files"), F.max("file_seq").alias("last_seq"),
-                 F.max("latest_seq").alias("latest_seq"))
-            .select("ticker", "valid_from", "valid_to", "n_files",
-                    (F.col("last_seq") == F.col("latest_seq")).alias("is_current")))
-
-
-def merge_history(history: DataFrame, file_tickers: DataFrame, as_of_date) -> DataFrame:
-    """Merge one new composition file into a membership history.
-
-    Current runs of tickers still listed are extended, current runs of tickers
-    no longer listed are closed, and new tickers open a run. Files merge in
-    date order: a file at or before the last merged date is already in the
-    history, so merging it again returns the history unchanged.
-    """
-    last_merged = history.agg(F.max("valid_to")).first()[0]
-    if last_merged is not None and as_of_date <= last_merged:
-        return history
-    day = F.lit(as_of_date).cast("date")
-    listed = file_tickers.select("ticker").distinct().withColumn("_listed", F.lit(True))
-    current = history.where("is_current").join(listed, "ticker", "left")
-    extended = current.select(
-        "ticker", "valid_from",
-        F.when(F.col("_listed"), day).otherwise(F.col("valid_to")).alias("valid_to"),
-        (F.col("n_files") + F.when(F.col("_listed"), 1).otherwise(0)).alias("n_files"),
-        F.coalesce(F.col("_listed"), F.lit(False)).alias("is_current"))
-    opened = (listed.join(history.where("is_current").select("ticker"), "ticker", "left_anti")
-              .select("ticker", day.alias("valid_from"), day.alias("valid_to"),
-                      F.lit(1).cast("bigint").alias("n_files"), F.lit(True).alias("is_current")))
-    return (history.where(~F.col("is_current")).unionByName(extended).unionByName(opened)
-            .select("ticker", "valid_from", "valid_to", "n_files", "is_current"))
+    """Runs of consecutive composition files listing each ticker."""
+    return listing_runs(cons, cons, ["ticker"], "as_of_date", "n_files")
+
+
+def edition_month(path: Column) -> Column:
+    """First day of the month in a workbook name such as sector-classification-2026-03.xlsx."""
+    return F.try_to_date(F.concat(F.regexp_extract(path, _EDITION, 1), F.lit("-01")), "yyyy-MM-dd")
+
+
+def classification_history(tax: DataFrame, files: DataFrame) -> DataFrame:
+    """Runs of consecutive workbook editions that list an issuer under the
+    same sector, subsector and segment. ``files`` names every edition, also
+    one without rows."""
+    listed = tax.where("issuer_code IS NOT NULL").withColumn("edition", edition_month(F.col("source_file")))
+    editions = files.select(edition_month(F.col("path")).alias("edition")).where("edition IS NOT NULL")
+    return listing_runs(listed, editions, ["issuer_code", *HIERARCHY], "edition", "n_editions")
+
+
+def divisors(files: DataFrame) -> DataFrame:
+    """Index divisor of each composition file: as_of_date, divisor (null when
+    absent or unparsable)."""
+    number = parse_weight(F.translate(_field(3), ".", ""))
+    return composition_lines(files).where("as_of_date IS NOT NULL").groupBy("as_of_date").agg(
+        F.max(F.when(_field(0) == FOOTER_DIVISOR, number)).alias("divisor"))
 
 
 def weight_changes(cons: DataFrame) -> DataFrame:
     """Weight change of each ticker between consecutive composition files."""
-    seq = _file_sequence(cons).drop("latest_seq")
+    seq = _file_sequence(cons)
     w = first_weight_per_file(cons).join(seq, "as_of_date")
     prev = w.select("ticker", (F.col("file_seq") + 1).alias("file_seq"),
                     F.col("as_of_date").alias("prev_date"), F.col("weight").alias("prev_weight"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.files import collector, file_day, strict_date, sweep_end
+from quotelake.functions.files import base_name, collector, file_day, strict_date, sweep_end
 
 REFINED_BARS_PREFIX = "refined/daily_bars/"
 PARTITION_KEY = "data"
@@ -89,9 +89,11 @@ def file_day_mismatch(ticks: DataFrame) -> DataFrame:
 
 
 def compaction_rows(raw: DataFrame) -> DataFrame:
-    """Snapshot rows with their file day, untouched otherwise; the per-file
-    row index is dropped."""
-    return raw.select(file_day(F.col("source_file")).alias("file_day"), "date", "codigo", "price")
+    """Snapshot rows with the day and name of their file, untouched otherwise;
+    the per-file row index is dropped."""
+    path = F.col("source_file")
+    return raw.select(file_day(path).alias("file_day"), base_name(path).alias("snapshot_file"), "date", "codigo",
+                      "price")
 
 
 def files_for_day(raw: DataFrame, day) -> DataFrame:

@@ -81,6 +81,50 @@ def index_move(weights: DataFrame, moves: DataFrame) -> DataFrame:
                       .alias("weighted_change_pct"))
 
 
+def index_levels(cons: DataFrame, divisors: DataFrame, moves: DataFrame) -> DataFrame:
+    """Value of each file's constituents over its divisor.
+
+    A constituent is priced at its latest close up to the file's day. Closes
+    and constituents meet in one window per ticker over daily rows; joining
+    on ranges of days is not needed. The level is null when any constituent
+    lacks a price or a quantity, or the divisor is null or 0.
+    """
+    shares = cons.groupBy("ticker", F.col("as_of_date").alias("day")).agg(
+        F.struct(F.min_by("index_shares", "line_no").alias("shares")).alias("listed"))
+    closes = moves.where("close_price IS NOT NULL").select(
+        "ticker", F.col("trade_date").alias("day"), F.struct("trade_date", "close_price").alias("close"))
+    latest = F.last("close", ignorenulls=True).over(Window.partitionBy("ticker").orderBy("day"))
+    priced = (shares.unionByName(closes, allowMissingColumns=True).withColumn("close", latest)
+              .where("listed IS NOT NULL"))
+    value = F.col("close.close_price") * F.col("listed.shares")
+    per_day = priced.groupBy(F.col("day").alias("as_of_date")).agg(
+        F.count(F.lit(1)).alias("n_constituents"), F.count("close").alias("n_priced"),
+        F.count_if(F.col("close.trade_date") < F.col("day")).alias("n_carried"),
+        F.sum(value).alias("portfolio_value"), F.count(value).alias("n_valued"))
+    complete = F.col("n_valued") == F.col("n_constituents")
+    return divisors.join(per_day, "as_of_date", "left").select(
+        F.col("as_of_date").alias("trade_date"),
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_constituents", "n_priced", "n_carried")),
+        "portfolio_value", "divisor",
+        F.when(complete, F.try_divide("portfolio_value", "divisor")).alias("index_level"))
+
+
+def betas(moves: DataFrame, index: DataFrame) -> DataFrame:
+    """Beta, alpha and correlation of each ticker's daily changes against the
+    index, over the days that have both (two at least)."""
+    x, y = F.col("weighted_change_pct"), F.col("change_pct")
+    both = (moves.join(index.select("trade_date", x), "trade_date").where(x.isNotNull() & y.isNotNull())
+            .groupBy("ticker").agg(
+                F.count(F.lit(1)).alias("n_days"), F.avg(x).alias("mean_x"), F.avg(y).alias("mean_y"),
+                F.covar_pop(x, y).alias("cov"), F.var_pop(x).alias("var_x"), F.var_pop(y).alias("var_y"),
+                (F.min(x) < F.max(x)).alias("x_varies"), (F.min(y) < F.max(y)).alias("y_varies")))
+    beta = F.when(F.col("x_varies"), F.col("cov") / F.col("var_x"))
+    corr = F.when(F.col("x_varies") & F.col("y_varies"), F.col("cov") / F.sqrt(F.col("var_x") * F.col("var_y")))
+    return both.where("n_days >= 2").select(
+        "ticker", "n_days", beta.alias("beta"), (F.col("mean_y") - beta * F.col("mean_x")).alias("alpha"),
+        corr.alias("corr"))
+
+
 def sector_day(moves: DataFrame, instruments: DataFrame, sector: str,
                day: dt.date) -> DataFrame:
     """How each stock of one sector moved on one day."""

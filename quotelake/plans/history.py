@@ -1,37 +1,50 @@
-"""Index-membership history kept as a table and merged file by file."""
+"""Histories kept as tables: index membership and sector classification."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotelake.operators import dimension as D
-from quotelake.session import checkpointed
-from quotelake.sources.landing import read_or_empty
+from quotelake.session import checkpointed, fresh_dir
+from quotelake.sources import landing
+from quotelake.sources.workbook import CLASSIFICATION_COLUMNS, workbook_rows
 
-HISTORY_SCHEMA = ("ticker string, valid_from date, valid_to date, n_files bigint, "
-                  "is_current boolean")
+_LISTINGS_SCHEMA = "ticker string, as_of_date date"
 
 
 def merge_into_history(spark: SparkSession, files: DataFrame, history_path: str) -> DataFrame:
-    """Merge the composition files newer than the stored history, in date
-    order, closing and opening membership runs; older files are already in
-    it, so merging them again changes nothing.
+    """Merge composition files into a membership history, in any order.
 
-    The history (one row per ticker run) is checkpointed before it replaces
-    the stored table, so the write never reads the files it overwrites.
+    The table keeps who was listed on each file day; a file replaces its own
+    day, so merging it again changes nothing and a late one falls into place.
+    From these few narrow rows the runs are closed and opened anew.
     """
-    history = read_or_empty(spark, history_path, HISTORY_SCHEMA)
-    last = history.agg(F.max("valid_to")).first()[0]
-    cons = D.constituents(files)
-    if last is not None:
-        cons = cons.where(F.col("as_of_date") > F.lit(last))
-    # One row per new file: the list of dates to merge, in order.
-    new_days = [r[0] for r in cons.select("as_of_date").distinct().orderBy("as_of_date").collect()]
-    if not new_days:
-        return history
-    for day in new_days:
-        history = checkpointed(D.merge_history(history, cons.where(F.col("as_of_date") == day),
-                                               day))
-    history.write.mode("overwrite").parquet(history_path)
-    return read_or_empty(spark, history_path, HISTORY_SCHEMA)
+    listings, runs = f"{history_path}/listings", f"{history_path}/runs"
+    (D.constituents(files).where("as_of_date IS NOT NULL").select("ticker", "as_of_date").distinct()
+     .hint("rebalance", "as_of_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("as_of_date").parquet(listings))
+    # Checkpointed, the result stays readable when a later merge replaces the table.
+    history = checkpointed(D.membership_history(landing.read_or_empty(spark, listings, _LISTINGS_SCHEMA)))
+    history.write.mode("overwrite").parquet(runs)
+    return history
+
+
+def constituent_history(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
+    """Merge the landed composition files into the membership history and
+    return it: one row per ticker and run of consecutive files."""
+    return merge_into_history(spark, landing.portfolio_files(spark, data_dir),
+                              history_path or fresh_dir(spark, "constituent_history"))
+
+
+def import_taxonomy_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned issuer hierarchy of every classification workbook; rows
+    without any value are dropped."""
+    rows = workbook_rows(landing.sector_workbooks(spark, data_dir))
+    return D.taxonomy(rows.dropna("all", subset=CLASSIFICATION_COLUMNS)).select(
+        "source_file", "row_no", "issuer_code", "trading_name", *D.HIERARCHY)
+
+
+def classification_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each issuer was classified under which sector, subsector and segment."""
+    return D.classification_history(import_taxonomy_workbooks(spark, data_dir),
+                                    landing.sector_workbooks(spark, data_dir).select("path"))

@@ -8,6 +8,7 @@ from quotelake.operators import files as FL
 from quotelake.operators import quality as QA
 from quotelake.operators.ticks import tick_rejects as _rejects
 from quotelake.plans import inputs
+from quotelake.plans.compaction import compact, read_daily
 from quotelake.plans.refine import quarantine
 from quotelake.session import fresh_dir
 from quotelake.sources import landing
@@ -108,7 +109,6 @@ def constituent_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_snapshots(spark: SparkSession, data_dir: str, daily_root: str | None = None) -> DataFrame:
     """Compact the landed snapshot rows into one dataset per file day."""
-    from quotelake.plans.compaction import DAILY_SCHEMA, compact
     root = daily_root or f"{fresh_dir(spark, 'daily')}/daily"
     compact(spark, landing.quote_ticks(spark, data_dir), root)
-    return landing.read_or_empty(spark, root, DAILY_SCHEMA).select("file_day", "date", "codigo", "price")
+    return read_daily(spark, root).select("file_day", "date", "codigo", "price")

@@ -16,9 +16,9 @@
 from __future__ import annotations
 
 import datetime as dt
-import re
+import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -27,7 +27,7 @@ from quotelake.operators import bars as B
 from quotelake.functions.files import file_day
 from quotelake.operators.files import processed_dates
 from quotelake.operators.joins import join_bounded
-from quotelake.operators.ticks import tick_rejects, valid_ticks
+from quotelake.operators.ticks import RAW_COLUMNS, tick_rejects, valid_ticks
 from quotelake.plans import catalog
 from quotelake.plans import inputs
 from quotelake.session import checkpointed, fresh_dir
@@ -146,12 +146,34 @@ def replay_first_write_wins(ticks: DataFrame, sealed_days: DataFrame,
     return B.daily_bars(batch, "ordinal", batch_keys=(run_key,))
 
 
+def sealed_bars_off(ticks: DataFrame, sealed_days: DataFrame) -> DataFrame:
+    """Ticker-days where the run that sealed the day saw fewer ticks than have
+    landed since: 'missing' when it saw none of the ticker, else 'changed'.
+
+    Published and full figures come from one aggregate: a tick counts as
+    published when the day's first run brought it.
+    """
+    t = join_bounded(ticks.withColumn("run_date", F.to_date("loaded_at")),
+                     sealed_days.select("trade_date").distinct(), ["trade_date"], "left_anti")
+    first = t.groupBy("trade_date").agg(F.min("run_date").alias("sealed_on"))
+    published = F.col("run_date") == F.col("sealed_on")
+    reading = F.struct("ts", "price")
+    both = join_bounded(t, first, ["trade_date"]).groupBy("ticker", "trade_date", "sealed_on").agg(
+        F.count_if(published).alias("published_readings"), F.count(F.lit(1)).alias("full_readings"),
+        F.max(F.when(published, reading))["price"].alias("published_close"),
+        F.max(reading)["price"].alias("full_close"))
+    status = F.when(F.col("published_readings") == 0, "missing").otherwise("changed")
+    return both.where("published_readings < full_readings").select(
+        "ticker", "trade_date", status.alias("status"), "sealed_on", "published_readings", "full_readings",
+        "published_close", "full_close")
+
+
 def _week_days(days: list[dt.date]) -> list[dt.date]:
     return sorted({d - dt.timedelta(days=d.weekday()) + dt.timedelta(days=i)
                    for d in days for i in range(7)})
 
 
-def refresh_recompute(spark: SparkSession, raw_batch: DataFrame, batch_id: str,
+def refresh_recompute(spark: SparkSession, raw_batch: DataFrame, batch_id: str | Column,
                       store_path: str, bars_path: str, rejects_path: str,
                       table: str | None = None) -> list[dt.date]:
     """Apply one arrival batch in recompute mode; returns the rewritten days.
@@ -162,16 +184,19 @@ def refresh_recompute(spark: SparkSession, raw_batch: DataFrame, batch_id: str,
     2. Every calendar week the batch touches is recomputed from the store
        (partition pruning reads only those weeks) and its day partitions in
        the fact are replaced.
-    Rejected rows go to the quarantine under their batch id.
+    Rejected rows go to the quarantine under their batch id. A column over
+    source_file or loaded_at as ``batch_id`` applies several batches at once.
     """
-    valid = valid_ticks(raw_batch).withColumn("batch_id", F.lit(batch_id))
+    batch = batch_id if isinstance(batch_id, Column) else F.lit(batch_id)
+    valid = valid_ticks(raw_batch).withColumn("batch_id", batch)
     # Rebalancing gathers a day in one file, and splits a day too large for one task.
     (valid.hint("rebalance", "trade_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("trade_date", "batch_id").parquet(store_path))
-    quarantine(tick_rejects(raw_batch).withColumn("batch_id", F.lit(batch_id)),
-               rejects_path, "batch_id")
+    quarantine(tick_rejects(raw_batch).withColumn("batch_id", batch), rejects_path, "batch_id")
+    ids = ([r[0] for r in valid.select("batch_id").distinct().collect()] if isinstance(batch_id, Column)
+           else [batch_id])
     touched = [r["trade_date"] for r in
-               landing.read_or_empty(spark, store_path, _STORE_SCHEMA).where(F.col("batch_id") == batch_id)
+               landing.read_or_empty(spark, store_path, _STORE_SCHEMA).where(F.col("batch_id").isin(ids))
                .select("trade_date").distinct().collect()]
     if touched:
         week = _week_days(touched)
@@ -187,8 +212,8 @@ def refresh_recompute(spark: SparkSession, raw_batch: DataFrame, batch_id: str,
 
 
 def own_table(job: str, folder: str) -> str:
-    """Catalog name for the output of one run, so that it replaces no other."""
-    return re.sub(r"\W", "_", f"{job}_{folder.rstrip('/').rpartition('/')[2]}")
+    """Catalog name for the output in ``folder``, so that it replaces no other."""
+    return f"{job}_{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def refine_daily_bars(spark: SparkSession, data_dir: str, week_mode: str = "ordinal",
@@ -224,6 +249,22 @@ def refine_incremental_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read_or_empty(spark, path, schema).select(*BAR_COLUMNS, "run_date")
 
 
+def refine_rejects_quarantine(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The quarantine of the daily runs: each landing date is a run whose
+    rejected rows form one partition, so running it again replaces them."""
+    path = path or f"{fresh_dir(spark, 'refine_rejects')}/rejects"
+    rejects = tick_rejects(landing.quote_ticks(spark, data_dir)).withColumn("run_date", F.to_date("loaded_at"))
+    quarantine(rejects, path, "run_date")
+    return landing.read_or_empty(spark, path, rejects.schema).select("run_date", *RAW_COLUMNS, "reason")
+
+
+def sealed_bar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars that daily first-write-wins runs left out or published with other
+    readings than all ticks give."""
+    done = processed_dates(landing.refined_objects(spark, data_dir))
+    return sealed_bars_off(inputs.ticks(spark, data_dir), done)
+
+
 def refine_recompute_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maintained fact after applying all landed ticks in recompute mode."""
     out = fresh_dir(spark, "refine_recompute_late")

@@ -12,7 +12,7 @@ from quotelake import schemas
 from quotelake.operators import dimension as D
 from quotelake.operators import reports as R
 from quotelake.plans import catalog, inputs
-from quotelake.session import stable_dir
+from quotelake.session import checkpointed, stable_dir
 from quotelake.sources import landing
 
 # The sector and day the historical sector report was written for.
@@ -112,6 +112,20 @@ def index_weighted_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.index_move(weights, inputs.moves(spark, data_dir))
 
 
+def index_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Theoretical index level of every composition day."""
+    return R.index_levels(inputs.constituents(spark, data_dir), D.divisors(landing.portfolio_files(spark, data_dir)),
+                          inputs.moves(spark, data_dir))
+
+
+def ticker_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each ticker moves with the index."""
+    # One row per ticker and day, used on both sides.
+    moves = checkpointed(inputs.moves(spark, data_dir))
+    weights = D.first_weight_per_file(inputs.constituents(spark, data_dir))
+    return R.betas(moves, R.index_move(weights, moves))
+
+
 def register_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and publish the fact (day-partitioned) and the dimension, then
     report what SQL users see through the catalog."""
@@ -198,11 +212,6 @@ def portfolio_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "as_of_date", "n_lines", "sum_shares", "footer_shares", "weight_sum", "balanced")
 
 
-def constituent_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of consecutive composition files listing each ticker."""
-    return D.membership_history(inputs.constituents(spark, data_dir))
-
-
 def weight_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight change of each ticker between consecutive composition files."""
     return D.weight_changes(inputs.constituents(spark, data_dir))

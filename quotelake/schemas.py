@@ -25,10 +25,11 @@ QUOTE_PAGES = _schema(
     ("fetched_at", TimestampNTZType()), ("url", StringType()),
     ("http_status", IntegerType()), ("html", StringType()))
 
-# Index-composition files as whole binary files.
-PORTFOLIO_FILES = _schema(
+# Whole files with their bytes: index compositions, snapshots, workbooks.
+LANDED_FILES = _schema(
     ("path", StringType()), ("modified_at", TimestampNTZType()),
     ("length", LongType()), ("content", BinaryType()))
+PORTFOLIO_FILES = LANDED_FILES
 
 # Rows of the sector-classification sheet.
 SECTOR_ROWS = _schema(
@@ -46,6 +47,8 @@ LANDING_SCHEMAS = {
     "quote_ticks": QUOTE_TICKS,
     "quote_pages": QUOTE_PAGES,
     "portfolio_files": PORTFOLIO_FILES,
+    "snapshot_files": LANDED_FILES,
+    "sector_workbooks": LANDED_FILES,
     "sector_rows": SECTOR_ROWS,
     "refined_objects": OBJECT_LISTING,
 }

@@ -36,6 +36,14 @@ def sector_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landing(spark, data_dir, "sector_rows")
 
 
+def snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_landing(spark, data_dir, "snapshot_files")
+
+
+def sector_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_landing(spark, data_dir, "sector_workbooks")
+
+
 def refined_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_listing(spark, table_path(data_dir, "refined_objects"))
 

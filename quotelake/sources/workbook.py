@@ -20,8 +20,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from quotelake.schemas import SECTOR_ROWS
-
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
@@ -40,7 +38,8 @@ def _column_index(ref: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    """Whole text of a string item, formatted runs joined (phonetic hints are not text)."""
+    return "".join(t.text or "" for path in ("m:t", "m:r/m:t") for t in node.findall(path, _NS))
 
 
 def _first_sheet_path(book: zipfile.ZipFile) -> str:
@@ -66,7 +65,7 @@ def sheet_rows(content: bytes) -> list[tuple[int, list[str | None]]]:
     sheet = ElementTree.fromstring(book.read(_first_sheet_path(book)))
     rows: dict[int, dict[int, str | None]] = {}
     for row in sheet.iterfind("m:sheetData/m:row", _NS):
-        number = int(row.get("r"))
+        number = int(row.get("r") or max(rows, default=0) + 1)
         cells = rows.setdefault(number, {})
         for pos, cell in enumerate(row.findall("m:c", _NS)):
             col = _column_index(cell.get("r")) if cell.get("r") else pos
@@ -86,26 +85,31 @@ def sheet_rows(content: bytes) -> list[tuple[int, list[str | None]]]:
 def _decoder(columns: list[str], first_column: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for path, content in zip(batch["path"], batch["content"]):
+                out = []
                 for number, cells in sheet_rows(bytes(content)):
                     values = [cells[first_column + i] if first_column + i < len(cells) else None
                               for i in range(len(columns))]
-                    out.append([path, number, *values])
-            yield pd.DataFrame(out, columns=["source_file", "row_no", *columns])
+                    out.append([path, number, *(v or None for v in values)])
+                yield pd.DataFrame(out, columns=["source_file", "row_no", *columns])
     return run
 
 
-def read_workbook_rows(spark: SparkSession, root: str, glob: str = "*.xlsx",
-                       columns: list[str] | None = None, first_column: int = 1) -> DataFrame:
-    """One row per sheet row of each workbook below ``root``: source_file,
-    row_no (from 1) and the text of ``columns`` (sheet columns from
-    ``first_column``, 0 = A). Defaults read the classification workbook."""
+def workbook_rows(files: DataFrame, columns: list[str] | None = None, first_column: int = 1) -> DataFrame:
+    """One row per sheet row of each workbook in ``files`` (path, content):
+    source_file, row_no (from 1) and the text of ``columns`` (sheet columns
+    from ``first_column``, 0 = A; null when empty). Defaults read the
+    classification workbook."""
     columns = columns or CLASSIFICATION_COLUMNS
     schema = StructType([StructField("source_file", StringType()),
                          StructField("row_no", IntegerType())]
                         + [StructField(c, StringType()) for c in columns])
+    return files.select("path", "content").mapInPandas(_decoder(columns, first_column), schema)
+
+
+def read_workbook_rows(spark: SparkSession, root: str, glob: str = "*.xlsx",
+                       columns: list[str] | None = None, first_column: int = 1) -> DataFrame:
+    """``workbook_rows`` of every workbook below ``root``."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-             .option("pathGlobFilter", glob).load(root).select("path", "content"))
-    rows = files.mapInPandas(_decoder(columns, first_column), schema)
-    return rows if columns != CLASSIFICATION_COLUMNS else rows.select(*SECTOR_ROWS.names)
+             .option("pathGlobFilter", glob).load(root))
+    return workbook_rows(files, columns, first_column)

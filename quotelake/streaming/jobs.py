@@ -15,6 +15,7 @@ from quotelake.plans.compaction import DAILY_SCHEMA
 from quotelake.plans.refine import own_table, quarantine, read_bars, refresh_recompute
 from quotelake.sources.landing import read_or_empty
 
+
 def _epoch():
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
@@ -84,20 +85,19 @@ def start_quote_extraction(spark: SparkSession, pages_dir: str, out_root: str,
 
     def extract(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        pages = Q.extract_quotes(batch.withColumn("fetch_date", F.to_date("fetched_at")))
-        rejected = Q.rejected_pages(pages).withColumn("batch_id", F.lit(batch_id))
-        quarantine(rejected, rejects_path, "batch_id")
-        fresh = (pages.where(F.col("reason").isNull())
-                 .select("page_id", "ticker", round_to_minute(F.col("fetched_at")).alias("ts"),
-                         "price", "fetch_date")
-                 .dropDuplicates(["page_id"])).persist()
+        # The narrow outcomes are kept, so that pages are parsed once.
+        pages = Q.page_outcomes(Q.extract_quotes(batch)).persist()
+        quarantine(Q.rejected_pages(pages).withColumn("batch_id", F.lit(batch_id)), rejects_path, "batch_id")
+        fresh = pages.where(F.col("reason").isNull()).select(
+            "page_id", "ticker", round_to_minute(F.col("fetched_at")).alias("ts"), "price",
+            F.to_date("fetched_at").alias("fetch_date"))
         days = [r["fetch_date"] for r in fresh.select("fetch_date").distinct().collect()]
         if days:
             seen = (read_or_empty(session, ticks_path, tick_schema)
                     .where(F.col("fetch_date").isin(days)).select("page_id"))
             (fresh.join(seen, "page_id", "left_anti").write.mode("append")
              .partitionBy("fetch_date").parquet(ticks_path))
-        fresh.unpersist()
+        pages.unpersist()
 
     stream = _file_stream(spark, pages_dir, schemas.QUOTE_PAGES, max_files_per_trigger)
     return _start(stream.writeStream.foreachBatch(extract), f"{out_root}/_checkpoint",

@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 
 from quotelake.operators import dimension as D
+from quotelake.plans.history import merge_into_history
 from quotelake.schemas import PORTFOLIO_FILES, SECTOR_ROWS
 
 # Invented composition files, ISO-8859-1 encoded: trailing ';' missing on
@@ -95,13 +96,11 @@ def test_portfolio_totals(files):
     assert (two["n_lines"], two["sum_shares"], two["balanced"]) == (3, 2469134.0, False)
 
 
-def test_history_batch_equals_file_by_file_merge(spark, files):
-    cons = D.constituents(files)
-    batch = sorted(tuple(r) for r in D.membership_history(cons).collect())
-    history = spark.createDataFrame([], "ticker string, valid_from date, valid_to date, "
-                                        "n_files bigint, is_current boolean")
-    for day in [dt.date(2026, 3, 9), dt.date(2026, 3, 10), dt.date(2026, 3, 10)]:
-        history = D.merge_history(history, cons.where(cons.as_of_date == day), day)
+@pytest.mark.parametrize("order", [["09", "10", "10"], ["10", "09"]])
+def test_history_batch_equals_file_by_file_merge(spark, files, tmp_path, order):
+    batch = sorted(tuple(r) for r in D.membership_history(D.constituents(files)).collect())
+    for day in order:
+        history = merge_into_history(spark, files.where(files.path.contains(f"-{day}-")), str(tmp_path / "history"))
     assert sorted(tuple(r) for r in history.collect()) == batch
     assert ("AAAA3", dt.date(2026, 3, 9), dt.date(2026, 3, 10), 2, True) in batch
     assert ("BBBB4", dt.date(2026, 3, 9), dt.date(2026, 3, 9), 1, False) in batch

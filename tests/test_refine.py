@@ -46,16 +46,17 @@ def test_first_write_wins_run_is_idempotent_and_seals_days(spark, tmp_path):
     bars_path, rejects_path = _run(str(tmp_path))
     none = spark.createDataFrame([], "trade_date date")
     early = _raw(spark, ROWS[:6])
-    first = R.refine_first_write_wins(spark, early, none, bars_path, rejects_path)
+    first = R.refine_first_write_wins(spark, early, none, bars_path, rejects_path, table="sealed_bars")
     assert {r["trade_date"] for r in first.collect()} == {dt.date(2026, 3, 9), dt.date(2026, 3, 10)}
-    assert spark.table("quotelake.daily_bars").count() == 3
-    again = R.refine_first_write_wins(spark, early, none, bars_path, rejects_path)
+    assert spark.table("quotelake.sealed_bars").count() == 3
+    again = R.refine_first_write_wins(spark, early, none, bars_path, rejects_path, table="sealed_bars")
     assert again.count() == 0
-    late = R.refine_first_write_wins(spark, _raw(spark, ROWS), none, bars_path, rejects_path)
+    late = R.refine_first_write_wins(spark, _raw(spark, ROWS), none, bars_path, rejects_path,
+                                     table="sealed_bars")
     assert [(r["ticker"], r["trade_date"]) for r in late.collect()] == [("AAAA3", dt.date(2026, 3, 16))]
     nine = R.read_bars(spark, bars_path).where("trade_date = DATE'2026-03-09'")
     assert nine.count() == 2  # CCCC11 and the late AAAA3 reading are ignored
-    assert spark.table("quotelake.daily_bars").count() == 4
+    assert spark.table("quotelake.sealed_bars").count() == 4
     assert spark.read.parquet(rejects_path).count() == 2
 
 

@@ -158,4 +158,4 @@ def test_regimes_with_few_tickers(spark):
     few = {"A": [10.0 + i for i in range(30)], "B": [20.0 - 0.1 * i for i in range(30)]}
     regimes = S.volatility_regimes(_moves(spark, few), k=3).collect()
     assert {r["ticker"] for r in regimes} == {"A", "B"}
-    assert S.volatility_regimes(_moves(spark, {"C": [1.0, 2.0]}), k=3).count() == 0
+    assert [r["regime"] for r in S.volatility_regimes(_moves(spark, {"C": [1.0, 2.0]}), k=3).collect()] == [None]

@@ -8,9 +8,10 @@ from quotelake.functions.files import daily_file_day
 from quotelake.operators import dimension as D
 from quotelake.operators.files import files_for_day
 from quotelake.plans import analyst_sql, catalog, quotes
-from quotelake.plans.compaction import compact, read_snapshot_files
-from quotelake.schemas import DAILY_BARS, INSTRUMENTS, QUOTE_TICK
+from quotelake.plans.compaction import compact
+from quotelake.schemas import DAILY_BARS, INSTRUMENTS
 from quotelake.sources.files import list_files, read_composition_files
+from quotelake.sources.snapshots import read_snapshot_files
 from quotelake.sources.workbook import read_workbook_rows, sheet_rows
 from tests.test_dimension import FILE_1, FILE_2
 
@@ -91,28 +92,22 @@ def test_composition_folder_and_listing(spark, tmp_path):
 
 
 def test_snapshot_csv_round_trip_and_compaction(spark, tmp_path):
-    ticks = spark.createDataFrame(
-        [(1, "AAAA3", dt.datetime(2026, 3, 9, 10, 1), 10.5),
-         (2, "BBBB4", dt.datetime(2026, 3, 9, 10, 2), 7.25),
-         (3, "AAAA3", dt.datetime(2026, 3, 9, 23, 59), 11.0),
-         (4, "AAAA3", dt.datetime(2026, 3, 10, 0, 0), 11.5)], QUOTE_TICK)
+    # Invented fetches: the last of an hour names its file, accepted or not.
+    pages = spark.createDataFrame(
+        [(1, " AAAA3", dt.datetime(2026, 3, 9, 10, 1), 200, 10.5, None),
+         (2, 'BB"B,4 ', dt.datetime(2026, 3, 9, 10, 2), 200, 7.25, None),
+         (5, "CCCC3", dt.datetime(2026, 3, 9, 10, 7, 59), 404, None, "no_element"),
+         (3, "AAAA3", dt.datetime(2026, 3, 9, 23, 59, 45), 200, 11.0, None),
+         (4, "AAAA3", dt.datetime(2026, 3, 10, 0, 0), 200, 11.5, None)],
+        "page_id long, ticker string, fetched_at timestamp_ntz, http_status int, price double, reason string")
     root = str(tmp_path / "snapshots")
-    quotes.write_snapshots(ticks, root)
-    # The writer lands one folder per sweep; give the files their sweep names
-    # as collectors do, so the name-pattern reader picks them up.
-    landed = tmp_path / "landed" / "collector-00"
-    landed.mkdir(parents=True)
-    for sweep in (tmp_path / "snapshots").glob("sweep=*"):
-        part = next(sweep.glob("part-*.csv"))
-        header, *lines = part.read_text().splitlines()
-        text = ",date,codigo,price\n" + "".join(f"{i},{line}\n" for i, line in enumerate(lines))
-        (landed / sweep.name.removeprefix("sweep=")).write_text(text)
-    raw = read_snapshot_files(spark, str(tmp_path / "landed"))
+    quotes.write_snapshots(pages, root)
+    raw = read_snapshot_files(spark, root)
     got = sorted((r["date"], r["codigo"], r["price"]) for r in raw.collect())
-    assert got == [("2026-03-09 10:01:00", "AAAA3", 10.5), ("2026-03-09 10:02:00", "BBBB4", 7.25),
-                   ("2026-03-09 23:59:00", "AAAA3", 11.0), ("2026-03-10 00:00:00", "AAAA3", 11.5)]
+    assert got == [("2026-03-09 10:01:00", " AAAA3", 10.5), ("2026-03-09 10:02:00", 'BB"B,4 ', 7.25),
+                   ("2026-03-10 00:00:00", "AAAA3", 11.0), ("2026-03-10 00:00:00", "AAAA3", 11.5)]
     names = {r["source_file"].rsplit("/", 1)[1] for r in raw.collect()}
-    assert names == {"file-2026-03-09-10-02.csv", "file-2026-03-09-23-59.csv",
+    assert names == {"file-2026-03-09-10-07.csv", "file-2026-03-09-23-59.csv",
                      "file-2026-03-10-00-00.csv"}
     assert files_for_day(raw, dt.date(2026, 3, 9)).count() == 3
     daily = str(tmp_path / "daily")
