@@ -1,10 +1,10 @@
 """Removal of passages that repeat across documents.
 
-Texts are split into units, the sentences of each line. Units are normalised and
+Texts are split into units, the clauses of each line. Units are normalised and
 grouped by digest over all documents; the earliest occurrence, by document id and
-place, is kept. Later ones are removed where they form a stretch of at least
-``MIN_WORDS`` words, so that short set phrases stay. Offsets are always those of
-the original text, in code points.
+place, is kept. Later ones are removed where they follow one earlier document for
+at least ``MIN_WORDS`` words, so that set phrases from here and there stay.
+Offsets are always those of the original text, in code points.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 MIN_WORDS = 30
 # Shorter units do not identify a passage; they go with the stretch around them.
 UNIT_WORDS = 3
-_UNIT = re.compile(r"[^.!?\n]+[.!?]*")
+_UNIT = re.compile(r"[^.!?,;:\n]+[.!?,;:]*")
 _WORD = re.compile(r"\w+")
 _ROWS = 100_000
 _COLUMNS = ["doc_id", "number", "start", "end", "words", "digest"]
@@ -58,22 +58,23 @@ def _units(docs: DataFrame) -> DataFrame:
 def repeated_stretches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Stretches to remove from ``docs`` (doc_id, text).
 
-    Returns doc_id, start, end, words and kept_doc_ids, the documents that keep
+    Returns doc_id, start, end, words and kept_doc_id, the document that keeps
     the earliest occurrence. Null and empty texts have no units. Rows that repeat
     a doc_id and text count as one document.
     """
     units = _units(docs.where(F.col("doc_id").isNotNull()))
-    place = F.struct("doc_id", "start")
+    place = F.struct("doc_id", "number")
     first = (units.groupBy("digest", "words").agg(F.min(place).alias("first"), F.max(place).alias("last"))
              .where(F.col("first") != F.col("last")).drop("last"))
-    later = units.join(first, ["digest", "words"]).where(place != F.col("first")).dropDuplicates(["doc_id", "start"])
-    order = Window.partitionBy("doc_id").orderBy("number")
-    stretch = (F.col("number") - F.row_number().over(order)).alias("stretch")
-    return (later.select("doc_id", "start", "end", "words", F.col("first.doc_id").alias("kept"), stretch)
-            .groupBy("doc_id", "stretch").agg(
-                F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-                F.array_sort(F.collect_set("kept")).alias("kept_doc_ids"))
-            .where(F.col("words") >= min_words).drop("stretch"))
+    later = units.join(first, ["digest", "words"]).where(place != F.col("first")).dropDuplicates(["doc_id", "number"])
+    # Units of one stretch lie as far apart as in the document they repeat, with none missing.
+    later = later.select("doc_id", "number", "start", "end", "words", F.col("first.doc_id").alias("kept_doc_id"),
+                         (F.col("number") - F.col("first.number")).alias("shift"))
+    order = Window.partitionBy("doc_id", "kept_doc_id", "shift").orderBy("number")
+    return (later.withColumn("stretch", F.col("number") - F.row_number().over(order))
+            .groupBy("doc_id", "kept_doc_id", "shift", "stretch").agg(
+                F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
+            .where(F.col("words") >= min_words).select("doc_id", "start", "end", "words", "kept_doc_id"))
 
 
 def _cut(text: Column, spans: Column) -> Column:

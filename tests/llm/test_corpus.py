@@ -186,12 +186,21 @@ def test_later_passages_are_cut(spark):
     texts = {1: f"{own[1]}.\n{passage}", 2: f"{own[2]}.\n{passage.upper()}\nThe end.", 3: own[3], 4: None}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = repeats.repeated_stretches(docs).collect()
-    assert [(r["doc_id"], r["words"], r["kept_doc_ids"]) for r in found] == [(2, 60, [1])]
+    assert [(r["doc_id"], r["words"], r["kept_doc_id"]) for r in found] == [(2, 60, 1)]
     cut = {r["doc_id"]: r for r in repeats.without_repeats(docs).collect()}
     assert {k: cut[k]["text"] for k in (1, 3, 4)} == {k: texts[k] for k in (1, 3, 4)}
     assert "".join(texts[2][s["start"]:s["end"]] for s in cut[2]["kept"]) == cut[2]["text"] == f"{own[2]}.\n\nThe end."
 
 
+def test_phrases_gathered_from_several_documents_stay(spark):
+    phrases = [" ".join(_words(k, 12)) for k in range(20, 24)]
+    docs = spark.createDataFrame([*enumerate(phrases), (9, ", ".join(phrases)), (10, ", ".join(phrases))],
+                                 "doc_id long, text string")
+    assert repeats.repeated_stretches(docs.where("doc_id < 10")).count() == 0
+    whole = repeats.repeated_stretches(docs.where("doc_id > 4")).collect()
+    assert [(r["doc_id"], r["words"], r["kept_doc_id"]) for r in whole] == [(10, 48, 9)]
+
+
 # ------------------------------------------------------- order fingerprints
 
 def test_order_min_hash_sees_order_and_edits(spark):
