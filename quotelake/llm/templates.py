@@ -39,8 +39,9 @@ class _Codes(dict):
     def __missing__(self, token: str) -> int:
         if len(self) >= _MOST_CACHED:
             self.clear()
-        first = token[0]
-        code = self[token] = NUMBER if first.isdecimal() else NAME if first != first.lower() else _code(token)
+        first, word = token[0], token.lower()
+        named = first != word[0] and not token.isupper()
+        code = self[token] = NUMBER if first.isdecimal() else NAME if named else _code(word)
         return code
 
 
@@ -60,9 +61,10 @@ class Windows:
 def template_windows(text: str | None, known: np.ndarray | None = None) -> Windows:
     """Windows of ``WINDOW`` consecutive template tokens of a text.
 
-    A capitalised word is a name unless it starts a sentence. Windows with too
-    little literal text are left out, as are, with ``known`` (sorted hashes),
-    those whose hash is not in it. A text shorter than a window has none.
+    A capitalised word is a name unless it starts a sentence or is all in capitals,
+    as in a shouted text. Windows with too little literal text are left out, as are,
+    with ``known`` (sorted hashes), those whose hash is not in it. A text shorter than
+    a window has none.
     """
     tokens = _TOKEN.findall(_SENTENCE_START.sub(lambda m: m[0].lower(), text or ""))
     count = len(tokens) - WINDOW + 1

@@ -144,12 +144,14 @@ def test_reparameterised_questions(spark):
                 "Denver with 60 tired passengers on board. How many passengers did the second train carry?")
     changed = question.replace("60", "85").replace("Boston", "Lisbon").replace("km", "miles")
     mixed = question.replace("60", "85", 1)  # equal values replaced by different ones
+    shouted = "Explain why the old miller never sold his grain to anyone who came after sunset"
     filler = " ".join(_words(1, 60))
     docs = spark.createDataFrame([(1, f"{filler} {question} {filler}"), (2, f"{filler}. {changed}"), (3, filler), (4, None),
-                                  (5, mixed), (1, question)], "doc_id long, text string")
-    items = spark.createDataFrame([(7, question), (8, None), (9, "Too short")], "item_id long, text string")
+                                  (5, mixed), (1, question), (6, f"{filler.upper()} {shouted.upper()}"), (7, shouted)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(7, question), (8, None), (9, "Too short"), (10, shouted)], "item_id long, text string")
     rows = {(r["doc_id"], r["item_id"]): r["reparameterised"] for r in decontamination.contaminated(docs, items).collect()}
-    assert rows == {(1, 7): False, (2, 7): True}
+    assert rows == {(1, 7): False, (2, 7): True, (6, 10): False, (7, 10): False}
     assert decontamination.contaminated(docs, items.limit(0)).count() == 0
 
 
