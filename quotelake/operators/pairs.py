@@ -2,103 +2,81 @@
 
 Correlations are built from per-pair sums over the days both tickers have a
 return. Instead of self-joining returns on the day (one row per pair per
-day), each task turns its block of days into a days x tickers matrix and
-emits the pairwise partial sums of that block (numpy Gram products); a
-grouped sum then combines the blocks. What is shuffled is one row per pair
-per block, pre-aggregated on the map side.
+day), returns are dealt into tiles: the days of one block and the tickers of
+two. A tile's partial sums are matrix products, and a grouped sum combines the
+tiles of a pair. A tile's size does not depend on the number of tickers or days.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from quotelake.operators.series import log_returns
 from quotelake.session import checkpointed
 
-_PARTIAL_FIELDS = [("i", LongType()), ("j", LongType()), ("n", LongType()),
-                   ("sa", DoubleType()), ("sb", DoubleType()), ("saa", DoubleType()),
-                   ("sbb", DoubleType()), ("sab", DoubleType()), ("min_a", DoubleType()),
-                   ("max_a", DoubleType()), ("min_b", DoubleType()), ("max_b", DoubleType())]
-PARTIAL_SCHEMA = StructType([StructField(n, t) for n, t in _PARTIAL_FIELDS])
-# Days per Gram block; bounds a task's matrix at block x tickers^2 cells.
+_SUMS = ("n", "sa", "sb", "saa", "sbb", "sab")
+_LIMITS = ("min_a", "max_a", "min_b", "max_b")
+_PARTIAL = "a string, b string, " + ", ".join(f"{name} double" for name in _SUMS + _LIMITS)
+# Days and tickers on each side of a tile.
 BLOCK_DAYS = 16
-
-
-def _block_sums(n_tickers: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        if pdf.empty:
-            return
-        for _, block in pdf.groupby("day_block"):
-            days, day_idx = np.unique(block["trade_date"].to_numpy(), return_inverse=True)
-            x = np.zeros((len(days), n_tickers))
-            m = np.zeros((len(days), n_tickers))
-            idx = block["idx"].to_numpy()
-            x[day_idx, idx] = block["r"].to_numpy(dtype=float)
-            m[day_idx, idx] = 1.0
-            n = m.T @ m
-            sa = x.T @ m            # sa[i, j] = sum of ticker i's r on days j also has one
-            saa = (x * x).T @ m
-            sab = x.T @ x
-            both = (m[:, :, None] * m[:, None, :]) > 0
-            xa = np.broadcast_to(x[:, :, None], both.shape)
-            min_a = np.where(both, xa, np.inf).min(axis=0)
-            max_a = np.where(both, xa, -np.inf).max(axis=0)
-            ii, jj = np.nonzero(np.triu(n, k=1) > 0)
-            yield pd.DataFrame({
-                "i": ii.astype("int64"), "j": jj.astype("int64"),
-                "n": n[ii, jj].astype("int64"),
-                "sa": sa[ii, jj], "sb": sa[jj, ii], "saa": saa[ii, jj], "sbb": saa[jj, ii],
-                "sab": sab[ii, jj], "min_a": min_a[ii, jj], "max_a": max_a[ii, jj],
-                "min_b": min_a[jj, ii], "max_b": max_a[jj, ii]})
-    return run
-
-
-def return_correlations(moves: DataFrame, min_days: int = 60,
-                        block_days: int = BLOCK_DAYS) -> DataFrame:
+BLOCK_TICKERS = 256
+
+
+def _tile_sums(tile: pd.DataFrame) -> pd.DataFrame:
+    """Partial sums of every pair with a common day in a tile."""
+    days = np.unique(tile["trade_date"])
+
+    def side(block: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rows = tile[tile["block"] == tile[block]]
+        names, column = np.unique(rows["ticker"].to_numpy(dtype=object), return_inverse=True)
+        returns, known = np.zeros((2, len(days), len(names)))
+        at = np.searchsorted(days, rows["trade_date"]), column
+        returns[at], known[at] = rows["r"], 1.0
+        return names, returns, known
+
+    (a, x, in_a), (b, y, in_b) = side("low"), side("high")
+    n = in_a.T @ in_b
+    sums = [n, x.T @ in_b, in_a.T @ y, (x * x).T @ in_b, in_a.T @ (y * y), x.T @ y]
+    limits = [np.full(n.shape, limit) for limit in (np.inf, -np.inf, np.inf, -np.inf)]
+    for day in range(len(days)):
+        both = np.outer(in_a[day], in_b[day]) > 0
+        for k, values in enumerate((x[day][:, None], y[day][None, :])):
+            np.minimum(limits[2 * k], values, out=limits[2 * k], where=both)
+            np.maximum(limits[2 * k + 1], values, out=limits[2 * k + 1], where=both)
+    same_block = tile["low"].iat[0] == tile["high"].iat[0]
+    i, j = np.nonzero(np.triu(n, k=1) if same_block else n)
+    return pd.DataFrame({"a": a[i], "b": b[j]} | {
+        name: values[i, j] for name, values in zip(_SUMS + _LIMITS, sums + limits, strict=True)})
+
+
+def return_correlations(moves: DataFrame, min_days: int = 60, block_days: int = BLOCK_DAYS,
+                        block_tickers: int = BLOCK_TICKERS) -> DataFrame:
     """Pearson correlation of daily log returns for every ticker pair with at
     least ``min_days`` common days; null when either side is constant."""
-    spark: SparkSession = moves.sparkSession
-    rets = log_returns(moves).where(F.col("r").isNotNull()).select("ticker", "trade_date", "r")
-    tickers = (rets.select("ticker").distinct()
-               .withColumn("idx", (F.row_number().over(Window.orderBy("ticker")) - 1)
-                           .cast("long")))
-    tickers = checkpointed(tickers)
-    n_tickers = tickers.count()
-    if n_tickers < 2:
-        return spark.createDataFrame([], "ticker_a string, ticker_b string, n_days bigint, "
-                                         "corr double")
-    day_no = F.date_diff("trade_date", F.lit("1970-01-01"))
-    blocks = (rets.join(tickers, "ticker")
-              .withColumn("day_block", F.floor(day_no / block_days))
-              .repartition("day_block"))
-    partial = blocks.mapInPandas(_block_sums(n_tickers), PARTIAL_SCHEMA)
-    sums = partial.groupBy("i", "j").agg(
-        F.sum("n").alias("n"), F.sum("sa").alias("sa"), F.sum("sb").alias("sb"),
-        F.sum("saa").alias("saa"), F.sum("sbb").alias("sbb"), F.sum("sab").alias("sab"),
-        F.min("min_a").alias("min_a"), F.max("max_a").alias("max_a"),
-        F.min("min_b").alias("min_b"), F.max("max_b").alias("max_b"))
-    n = F.col("n").cast("double")
+    returns = checkpointed(log_returns(moves).where(F.col("r").isNotNull()).select("ticker", "trade_date", "r"))
+    blocks = -(-returns.select("ticker").distinct().count() // block_tickers) or 1
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    tiles = (returns.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int")).withColumn("other", other)
+             .select("ticker", "trade_date", "r", "block", F.least("block", "other").alias("low"),
+                     F.greatest("block", "other").alias("high"),
+                     F.floor(F.unix_date("trade_date") / block_days).alias("days")))
+    partial = tiles.groupBy("days", "low", "high").applyInPandas(_tile_sums, _PARTIAL)
+    sums = partial.groupBy("a", "b").agg(
+        *(F.sum(name).alias(name) for name in _SUMS),
+        *((F.min if name.startswith("min") else F.max)(name).alias(name) for name in _LIMITS))
+    n = F.col("n")
     cov = n * F.col("sab") - F.col("sa") * F.col("sb")
     var_a = n * F.col("saa") - F.col("sa") * F.col("sa")
     var_b = n * F.col("sbb") - F.col("sb") * F.col("sb")
     constant = (F.col("min_a") == F.col("max_a")) | (F.col("min_b") == F.col("max_b"))
     corr = F.when(~constant & (var_a > 0) & (var_b > 0),
                   F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(var_a * var_b))))
-    names_a = tickers.select(F.col("idx").alias("i"), F.col("ticker").alias("ticker_a"))
-    names_b = tickers.select(F.col("idx").alias("j"), F.col("ticker").alias("ticker_b"))
-    return (sums.where(F.col("n") >= min_days)
-            .join(names_a, "i").join(names_b, "j")
-            .select("ticker_a", "ticker_b", F.col("n").alias("n_days"), corr.alias("corr")))
+    return sums.where(n >= min_days).select(
+        F.least("a", "b").alias("ticker_a"), F.greatest("a", "b").alias("ticker_b"), n.cast("long").alias("n_days"),
+        corr.alias("corr"))
 
 
 def _star(edges: DataFrame, larger: bool) -> DataFrame:

@@ -3,6 +3,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quotelake.operators import pairs as P
@@ -64,7 +65,8 @@ def test_max_drawdown_brute_force(spark):
         assert r["peak_date"] == day0 + dt.timedelta(days=peak)
 
 
-def test_correlations_match_numpy(spark):
+@pytest.mark.parametrize("block_tickers", [2, 256])
+def test_correlations_match_numpy(spark, block_tickers):
     rnd = np.random.default_rng(5)
     n = 90
     base = rnd.normal(size=n)
@@ -76,7 +78,7 @@ def test_correlations_match_numpy(spark):
     closes["FLAT"] = [10.0] * n          # constant series: correlation is null
     closes["SHORT"] = closes["T0"][:30]  # fewer than 60 common days: no pair
     got = {(r["ticker_a"], r["ticker_b"]): r for r in
-           P.return_correlations(_moves(spark, closes), 60, block_days=7).collect()}
+           P.return_correlations(_moves(spark, closes), 60, block_days=7, block_tickers=block_tickers).collect()}
 
     def rets(series):
         out = {}
