@@ -348,3 +348,12 @@ SELECT ticker, CAST(fetched_at AS DATE) AS fetch_date, count(*) AS n_pages,
        count(*) FILTER (WHERE reason = 'no_element') AS n_no_element,
        count(*) FILTER (WHERE reason = 'not_a_price') AS n_not_a_price
 FROM outcome GROUP BY ALL"""
+
+# Days of the compacted tick store: batches are landing dates, and a day more than
+# three weeks before the last one is settled and has one folder.
+TICK_STORE_DAYS = f"""WITH {VALID_TICKS},
+days AS (SELECT trade_date, count(DISTINCT CAST(loaded_at AS DATE)) AS n_batches, count(*) AS n_ticks FROM valid GROUP BY 1),
+latest AS (SELECT max(CAST(loaded_at AS DATE)) AS batch FROM valid)
+SELECT trade_date, trade_date < batch - 21 AS settled, n_batches,
+       CASE WHEN trade_date < batch - 21 THEN 1 ELSE n_batches END AS n_folders, n_ticks
+FROM days, latest"""

@@ -20,7 +20,7 @@ import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from quotelake import schemas
 from quotelake.operators import bars as B
@@ -29,12 +29,11 @@ from quotelake.operators.files import processed_dates
 from quotelake.operators.joins import join_bounded
 from quotelake.operators.ticks import RAW_COLUMNS, tick_rejects, valid_ticks
 from quotelake.plans import catalog
-from quotelake.plans import inputs
+from quotelake.plans import inputs, tick_store
 from quotelake.session import checkpointed, fresh_dir
 from quotelake.sources import landing
 
 BAR_COLUMNS = schemas.DAILY_BAR_COLUMNS
-_STORE_SCHEMA = StructType(schemas.TICKS.fields + [StructField("batch_id", StringType())])
 _DAYS_SCHEMA = "trade_date date"
 
 
@@ -189,19 +188,15 @@ def refresh_recompute(spark: SparkSession, raw_batch: DataFrame, batch_id: str |
     """
     batch = batch_id if isinstance(batch_id, Column) else F.lit(batch_id)
     valid = valid_ticks(raw_batch).withColumn("batch_id", batch)
-    # Rebalancing gathers a day in one file, and splits a day too large for one task.
-    (valid.hint("rebalance", "trade_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("trade_date", "batch_id").parquet(store_path))
+    tick_store.write_batches(valid, store_path)
     quarantine(tick_rejects(raw_batch).withColumn("batch_id", batch), rejects_path, "batch_id")
     ids = ([r[0] for r in valid.select("batch_id").distinct().collect()] if isinstance(batch_id, Column)
            else [batch_id])
     touched = [r["trade_date"] for r in
-               landing.read_or_empty(spark, store_path, _STORE_SCHEMA).where(F.col("batch_id").isin(ids))
+               tick_store.read_batches(spark, store_path).where(F.col("batch_id").isin(ids))
                .select("trade_date").distinct().collect()]
     if touched:
-        week = _week_days(touched)
-        store = spark.read.schema(_STORE_SCHEMA).parquet(store_path)
-        ticks = store.where(F.col("trade_date").isin(week))
+        ticks = tick_store.read_ticks(spark, store_path, _week_days(touched))
         _write_days(B.daily_bars(ticks, "calendar"), bars_path, "overwrite")
     if table:
         catalog.publish(spark, table, bars_path, schemas.DAILY_BARS, ("trade_date",))

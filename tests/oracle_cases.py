@@ -1,6 +1,6 @@
 """Pairs of (job, DuckDB statement) that must return the same rows."""
 
-from quotelake.plans import analytics, monitoring, quotes, refine, reports
+from quotelake.plans import analytics, monitoring, quotes, refine, reports, tick_store
 from quotelake.plans import duckdb_sql as sql
 
 CASES = {
@@ -43,4 +43,5 @@ CASES = {
     "quote_sweep": (quotes.quote_sweep, sql.QUOTE_TICKS_FROM_PAGES),
     "quote_parse_failures": (quotes.quote_parse_failures, sql.QUOTE_PAGE_FAILURES),
     "quote_success_rate": (quotes.quote_success_rate, sql.QUOTE_SUCCESS_RATE),
+    "tick_store_compaction": (tick_store.tick_store_compaction, sql.TICK_STORE_DAYS),
 }
