@@ -23,6 +23,7 @@ UNKNOWN = "und"
 TEXTS_PER_LANGUAGE = 500
 TEXTS = 20_000
 EXCERPT = 512
+_SHARES = 64
 _BLOCK = 1024
 # Texts whose sequences a task lays out at a time.
 _TEXTS_AT_ONCE = 256
@@ -42,12 +43,17 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
     """
     order = F.xxhash64("text")
     start = F.pmod(order, F.greatest(F.char_length("text") - EXCERPT, F.lit(1))) + 1
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("order", "excerpt"))
-    sample = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-              .select("lang", order.alias("order"),
-                      F.substring(F.col("text"), start.cast("int"), F.lit(EXCERPT)).alias("excerpt"))
-              .withColumn("rank", rank).where(F.col("rank") <= texts_per_language)
-              .orderBy("rank", "lang").limit(TEXTS)
+
+    def first(texts: DataFrame, *group: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("order", "excerpt"))
+        return texts.withColumn("rank", rank).where(F.col("rank") <= texts_per_language)
+
+    # Choosing in shares first bounds what meets in one task for a common language.
+    share = F.pmod(F.spark_partition_id(), F.lit(_SHARES)).alias("share")
+    excerpts = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+                .select("lang", share, order.alias("order"),
+                        F.substring(F.col("text"), start.cast("int"), F.lit(EXCERPT)).alias("excerpt")))
+    sample = (first(first(excerpts, "lang", "share"), "lang").orderBy("rank", "lang").limit(TEXTS)
               .select("lang", "excerpt").toPandas().sort_values(["lang", "excerpt"]))
     if sample.empty:
         return None
