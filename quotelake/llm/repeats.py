@@ -1,9 +1,10 @@
 """Removal of passages that repeat across documents.
 
-Texts are split into units, the clauses of each line. Units are normalised and
-grouped by digest over all documents; the earliest occurrence, by document id and
-place, is kept. Later ones are removed where they follow one earlier document for
-at least ``MIN_WORDS`` words, so that set phrases from here and there stay.
+Texts are split into the clauses of each line. A clause of few words is joined with
+its neighbours, so that every word lies in a unit that identifies its passage. Units
+are normalised and grouped by digest over all documents; the earliest occurrence, by
+document id and place, is kept. Later ones are removed where they follow one earlier
+document for at least ``MIN_WORDS`` words, so that set phrases from here and there stay.
 Offsets are always those of the original text, in code points.
 """
 
@@ -18,26 +19,55 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MIN_WORDS = 30
-# Shorter units do not identify a passage; they go with the stretch around them.
+# Fewer words do not identify a passage.
 UNIT_WORDS = 3
-_UNIT = re.compile(r"[^.!?,;:\n]+[.!?,;:]*")
+_CLAUSE = re.compile(r"[^.!?,;:\n]+[.!?,;:]*")
 _WORD = re.compile(r"\w+")
 _ROWS = 100_000
 _COLUMNS = ["doc_id", "number", "start", "end", "words", "digest"]
 
 
+def _joined(sizes: list[int]) -> Iterator[tuple[int, int]]:
+    """First and last clause of every unit: the fewest clauses with enough words from
+    each clause on, and up to each clause. A passage is thus covered to both its ends,
+    whatever stands around it."""
+    count = len(sizes)
+    for k, size in enumerate(sizes):
+        if size >= UNIT_WORDS:
+            yield k, k
+            continue
+        last, words = k, size
+        while words < UNIT_WORDS and last + 1 < count:
+            last += 1
+            words += sizes[last]
+        if words >= UNIT_WORDS:
+            yield k, last
+        first, words = k, size
+        while words < UNIT_WORDS and first > 0:
+            first -= 1
+            words += sizes[first]
+        # One that is also the shortest from its first clause on has been listed there.
+        if words >= UNIT_WORDS and (sizes[first] >= UNIT_WORDS or words - size >= UNIT_WORDS):
+            yield first, k
+
+
 def text_units(text: str | None) -> Iterator[tuple[int, int, int, int, int]]:
-    """Number, start, end, words and signed 64-bit digest of every unit.
+    """Number of the first word, start, end, words and signed 64-bit digest of every unit.
 
-    Units differ neither by case nor by white space or punctuation.
+    Units differ neither by case nor by white space or punctuation. Only a text of
+    fewer than ``UNIT_WORDS`` words has none.
     """
-    number = 0
-    for unit in _UNIT.finditer(text or ""):
-        words = _WORD.findall(unit[0].lower())
-        if len(words) >= UNIT_WORDS:
-            digest = xxhash.xxh64_intdigest(" ".join(words))
-            yield number, unit.start(), unit.end(), len(words), digest - ((digest >> 63) << 64)
-            number += 1
+    places, clauses, number = [], [], 0
+    for clause in _CLAUSE.finditer(text or ""):
+        words = _WORD.findall(clause[0].lower())
+        if words:
+            places.append((number, clause.start(), clause.end()))
+            clauses.append(words)
+            number += len(words)
+    for first, last in _joined([len(words) for words in clauses]):
+        words = clauses[first] if first == last else [word for k in range(first, last + 1) for word in clauses[k]]
+        digest = xxhash.xxh64_intdigest(" ".join(words))
+        yield places[first][0], places[first][1], places[last][2], len(words), digest - ((digest >> 63) << 64)
 
 
 def _units(docs: DataFrame) -> DataFrame:
@@ -59,21 +89,25 @@ def repeated_stretches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     """Stretches to remove from ``docs`` (doc_id, text).
 
     Returns doc_id, start, end, words and kept_doc_id, the document that keeps
-    the earliest occurrence. Null and empty texts have no units. Rows that repeat
-    a doc_id and text count as one document.
+    the earliest occurrence. Stretches that follow different documents may overlap.
+    Null and empty texts have no units. Rows that repeat a doc_id and text count as
+    one document.
     """
     units = _units(docs.where(F.col("doc_id").isNotNull()))
     place = F.struct("doc_id", "number")
     first = (units.groupBy("digest", "words").agg(F.min(place).alias("first"), F.max(place).alias("last"))
              .where(F.col("first") != F.col("last")).drop("last"))
-    later = units.join(first, ["digest", "words"]).where(place != F.col("first")).dropDuplicates(["doc_id", "number"])
-    # Units of one stretch lie as far apart as in the document they repeat, with none missing.
-    later = later.select("doc_id", "number", "start", "end", "words", F.col("first.doc_id").alias("kept_doc_id"),
-                         (F.col("number") - F.col("first.number")).alias("shift"))
-    order = Window.partitionBy("doc_id", "kept_doc_id", "shift").orderBy("number")
-    return (later.withColumn("stretch", F.col("number") - F.row_number().over(order))
+    later = units.join(first, ["digest", "words"]).where(place != F.col("first"))
+    # Units of one stretch lie as far apart as in the document they repeat, with no word between them.
+    later = later.select("doc_id", "number", "start", "end", (F.col("number") + F.col("words")).alias("next"),
+                         F.col("first.doc_id").alias("kept_doc_id"), (F.col("number") - F.col("first.number")).alias("shift"))
+    order = Window.partitionBy("doc_id", "kept_doc_id", "shift").orderBy("number", "next")
+    reached = F.max("next").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (later.withColumn("apart", F.coalesce(F.col("number") > reached, F.lit(False)).cast("long"))
+            .withColumn("stretch", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy("doc_id", "kept_doc_id", "shift", "stretch").agg(
-                F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
+                F.min("start").alias("start"), F.max("end").alias("end"),
+                (F.max("next") - F.min("number")).alias("words"))
             .where(F.col("words") >= min_words).select("doc_id", "start", "end", "words", "kept_doc_id"))
 
 
@@ -85,7 +119,7 @@ def _cut(text: Column, spans: Column) -> Column:
             kept, done = [], 0
             for gap in sorted(gaps if gaps is not None else [], key=lambda g: g["start"]):
                 kept.append((done, gap["start"]))
-                done = gap["end"]
+                done = max(done, gap["end"])
             kept = [(a, b) for a, b in (*kept, (done, len(text or ""))) if a < b]
             rows.append((None if text is None else "".join(text[a:b] for a, b in kept),
                          [{"start": a, "end": b} for a, b in kept]))

@@ -203,6 +203,25 @@ def test_phrases_gathered_from_several_documents_stay(spark):
     assert [(r["doc_id"], r["words"], r["kept_doc_id"]) for r in whole] == [(10, 48, 9)]
 
 
+def test_passages_of_short_clauses_are_cut(spark):
+    rhyme = "!! ".join(_words(30, 40)) + "!!"
+    texts = {1: f"One, {rhyme}\nThe first text goes on.", 2: f"Here it starts, so: {rhyme} Then more of it.",
+             3: f"A clause of its own, {', '.join(_words(31, 35))} at its very end, yes. Other",
+             4: f"A clause of its own, {', '.join(_words(31, 35))} at its very end, yes."}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    cut = {r["doc_id"]: r["text"] for r in repeats.without_repeats(docs).collect()}
+    assert cut == {1: texts[1], 2: "Here it starts, so: Then more of it.", 3: texts[3], 4: ""}
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.sampled_from(["a", "b c", "d e f", "g h i j"]), max_size=9))
+def test_every_word_lies_in_a_unit(clauses):
+    units = list(repeats.text_units(", ".join(clauses)))
+    total = len(" ".join(clauses).split())
+    assert {k for n, _, _, words, _ in units for k in range(n, n + words)} == set(range(total if total >= 3 else 0))
+    assert len({u[:3] for u in units}) == len(units)
+
+
 # ------------------------------------------------------- order fingerprints
 
 def test_order_min_hash_sees_order_and_edits(spark):
