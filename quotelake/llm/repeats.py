@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotelake.operators.joins import join_bounded
+
 MIN_WORDS = 30
 # Fewer words do not identify a passage.
 UNIT_WORDS = 3
@@ -132,10 +134,11 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     original offsets of what is left."""
     gaps = repeated_stretches(docs, min_words).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("gaps"))
     cut = _cut(F.col("text"), F.col("gaps"))
-    return docs.select("doc_id", "text").join(gaps, "doc_id", "left").select("doc_id", cut.alias("cut")).select(
+    return join_bounded(docs.select("doc_id", "text"), gaps, ["doc_id"], "left").select("doc_id", cut.alias("cut")).select(
         "doc_id", "cut.text", "cut.kept")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stretch of every document that an earlier passage repeats."""
-    return repeated_stretches(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """Every document without the passages that repeat earlier ones, and the original
+    offsets of what is left."""
+    return without_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -213,6 +213,14 @@ def test_passages_of_short_clauses_are_cut(spark):
     assert cut == {1: texts[1], 2: "Here it starts, so: Then more of it.", 3: texts[3], 4: ""}
 
 
+def test_every_document_returns_with_its_remaining_text(spark, data_root):
+    data = os.path.join(data_root, "sf0.001")
+    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{data}/documents.parquet").collect()}
+    left = {r["doc_id"]: r for r in repeats.document_repeats(spark, data).collect()}
+    assert left.keys() == texts.keys() and any(left[k]["text"] != texts[k] for k in texts)
+    assert all("".join((texts[k] or "")[s["start"]:s["end"]] for s in r["kept"]) == (r["text"] or "") for k, r in left.items())
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.sampled_from(["a", "b c", "d e f", "g h i j"]), max_size=9))
 def test_every_word_lies_in_a_unit(clauses):
