@@ -39,6 +39,12 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+# Characters of an account in each country that issues them.
+_IBAN_LENGTHS = {country: int(length) for length, countries in (group.split(":") for group in (
+    "15:NO 16:BE 18:DK,FI,FK,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,MN,XK 21:CH,HR,LI,LV 22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA "
+    "23:AE,GI,IL,IQ,OM,SO,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:LY,PT,ST 26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM "
+    "28:AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL,SV 29:BR,EG,PS,QA,UA 30:JO,KW,MU,YE 31:MT,SC 32:LC 33:RU").split())
+    for country in countries.split(",")}
 _SSN = re.compile(r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _WORD = re.compile(r"[a-z][a-z-]*")
@@ -91,10 +97,29 @@ def _iban(found: str) -> bool:
     return 15 <= len(account) <= 34 and mod_97(account)
 
 
+def _ibans(text: str):
+    """Bank accounts, each as long as its country has them: words or numbers that
+    follow in the same groups of four are not part of it."""
+    at = 0
+    while m := _IBAN.search(text, at):
+        start, end = m.span()
+        length = _IBAN_LENGTHS.get(m[0][:2])
+        if length:
+            places = [k for k in range(start, end) if text[k] != " "]
+            if len(places) >= length:
+                end = places[length - 1] + 1
+        whole = end == m.end() or not text[end].isalnum()
+        valid = whole and _iban(text[start:end])
+        yield start, end, valid
+        # What failed may have taken in the beginning of an account.
+        at = end if valid else start + 4
+
+
 def find_spans(text: str | None) -> list[Span]:
     """Personal data in a text, by kind as in ``KINDS`` and then by place.
 
-    A proposal that fails its check is dropped. Form alone gives the four
+    A proposal that fails its check is dropped; only for bank accounts, the search goes
+    on inside it. Form alone gives the four
     formal kinds their place; a checksum confirms a bank account; a social
     security number, which has none, needs a context word nearby.
     """
@@ -106,7 +131,7 @@ def find_spans(text: str | None) -> list[Span]:
                                                 for p in m.split("."))),
         "card": _matches(_CARD, text, _card),
         "phone": _matches(_PHONE, text, lambda m: 9 <= len(_NOT_DIGIT.sub("", m)) <= 15) if "+" in text else (),
-        "iban": _matches(_IBAN, text, _iban),
+        "iban": _ibans(text),
         "ssn": _matches(_SSN, text, lambda m: m[:3] not in ("000", "666") and m[0] != "9"),
     }
     form = {"card": 0.7, "iban": 0.7, "ssn": 0.3}

@@ -287,6 +287,16 @@ def test_checksums_context_and_redaction():
     assert personal_data.luhn("4111111111111111") and not personal_data.luhn("4111111111111112")
 
 
+def test_accounts_end_where_their_country_ends_them():
+    # Published example accounts, not those of people.
+    spain, austria, norway = "ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "NO93 8601 1117 947"
+    for text in (f"{spain} BIC CAIXESBB", f"{spain} 2024", f"{spain} {austria} {norway} EUR", f"REF12 AB12 CDEF {spain} BIC",
+                 f"{austria.replace(' ', '')} BIC"):
+        found = [text[s.start:s.end] for s in personal_data.find_spans(text) if s.kind == "iban"]
+        assert found == [a for a in (spain, austria, norway, austria.replace(" ", "")) if a in text], text
+    assert personal_data.redact(f"Pay to {spain} BIC X") == "Pay to <IBAN> BIC X"
+
+
 # ---------------------------------------------------------------- pipeline
 
 def test_pipeline_on_odd_documents(spark, odd_dir):
