@@ -2,9 +2,10 @@
 
 Numbers, names and units become typed slots, so that a benchmark question is
 found again after its parameters were changed. Documents and benchmark items
-are joined on the hashes of template windows. Windows that lie at the same
-distance from each other form one occurrence, which counts if it covers enough
-of the item and if equal values of the item were replaced by equal values.
+are joined on the hashes of template windows. Windows that lie at about the same
+distance from each other form one occurrence, so that words may have been added or
+left out between them. It counts if it covers enough of the item and if equal values
+of the item were replaced by equal values.
 """
 
 from __future__ import annotations
@@ -13,29 +14,99 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.templates import template_windows
+from quotelake.llm.templates import WINDOW, template_windows
 from quotelake.session import checkpointed
 
 MIN_COVERAGE = 0.5
+# Words that may be added or left out within one occurrence.
+MOST_SHIFTED = WINDOW
 # Benchmark windows whose hashes may travel to every task (8 bytes each).
 # Beyond it every document window takes part in the shuffled join.
 MOST_SHIPPED = 2_000_000
+# How an item is read: as written, or in lower case as in texts without or all in capitals.
+WRITTEN, LOWERED = range(2)
 
 
-def _windows(texts: DataFrame, known: np.ndarray | None = None) -> DataFrame:
-    """Template windows of ``texts`` (id, text)."""
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """Windows of every reading of ``benchmark`` (item_id, text)."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, text in zip(batch["id"], batch["text"], strict=True):
+            for key, text in zip(batch["item_id"], batch["text"], strict=True):
+                readings = {WRITTEN: template_windows(text), LOWERED: template_windows((text or "").lower())}
+                for reading, found in readings.items():
+                    if len(found.position):
+                        yield pd.DataFrame({"item_id": key, "reading": reading,
+                                            "item_position": found.position, "hash": found.hash.view(np.int64),
+                                            "item_slots": found.slots})
+    kind = benchmark.schema["item_id"].dataType.simpleString()
+    return benchmark.select("item_id", "text").dropDuplicates().mapInPandas(
+        cut, f"item_id {kind}, reading int, item_position long, hash long, item_slots array<string>").distinct()
+
+
+def _document_windows(docs: DataFrame, known: np.ndarray | None) -> DataFrame:
+    """Template windows of ``docs`` (doc_id, text)."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, text in zip(batch["doc_id"], batch["text"], strict=True):
                 found = template_windows(text, known)
                 if len(found.position):
-                    yield pd.DataFrame({"id": key, "position": found.position,
+                    yield pd.DataFrame({"doc_id": key, "position": found.position,
                                         "hash": found.hash.view(np.int64), "slots": found.slots})
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInPandas(cut, f"id {kind}, position long, hash long, slots array<string>")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInPandas(cut, f"doc_id {kind}, position long, hash long, slots array<string>")
+
+
+def _alike(one: str, other: str) -> bool:
+    """Whether two values are equal, or one goes on with a name that stands next to it."""
+    return one == other or f" {one} " in f" {other} " or f" {other} " in f" {one} "
+
+
+def _agree(swaps: dict[str, str], more: dict[str, str]) -> bool:
+    return all(old not in swaps or _alike(swaps[old], new) for old, new in more.items())
+
+
+def best_occurrence(hits: list[dict], windows: int) -> tuple[float, bool]:
+    """Coverage of the best occurrence of an item in a document, and whether its slots
+    hold other values.
+
+    ``hits`` have item_position, shift, item_slots and slots.
+    """
+    places, swaps, mixed = {}, {}, set()
+    for hit in hits:
+        shift = hit["shift"]
+        places.setdefault(shift, set()).add(hit["item_position"])
+        held = swaps.setdefault(shift, {})
+        # Slots stand at the same offsets in both, as the window hashes are equal.
+        for old, new in zip(hit["item_slots"], hit["slots"], strict=True):
+            old, new = old.split(":", 1)[1], new.split(":", 1)[1]
+            if not _alike(held.setdefault(old, new), new):
+                mixed.add(shift)
+    shifts = sorted(places.keys() - mixed)
+    best, first, last = (0.0, False), 0, 0
+    for shift in shifts:
+        while shifts[first] < shift - MOST_SHIFTED:
+            first += 1
+        while last < len(shifts) and shifts[last] <= shift + MOST_SHIFTED:
+            last += 1
+        covered, values = set(), {}
+        for near in sorted(shifts[first:last], key=lambda s: (s != shift, -len(places[s]), s)):
+            if _agree(values, swaps[near]) and not places[near] <= covered:
+                covered |= places[near]
+                values = swaps[near] | values
+        changed = any(not _alike(old, new) for old, new in values.items())
+        best = max(best, (len(covered) / windows, changed), key=lambda b: (b[0], not b[1]))
+    return best
+
+
+def _best(hits: Column, windows: Column) -> Column:
+    @F.pandas_udf("struct<coverage double, reparameterised boolean>")
+    def apply(hits: pd.Series, windows: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([best_occurrence(h, n) for h, n in zip(hits, windows, strict=True)],
+                            columns=["coverage", "reparameterised"])
+    return apply(hits, windows)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
@@ -46,28 +117,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MI
     occurrence, the best one) and reparameterised (whether its slots hold other
     values). Null and short texts match nothing; repeated rows count once.
     """
-    items = checkpointed(_windows(benchmark.select(F.col("item_id").alias("id"), "text").dropDuplicates())
-                         .select(F.col("id").alias("item_id"), F.col("position").alias("item_position"), "hash",
-                                 F.col("slots").alias("item_slots")).distinct())
+    items = checkpointed(_item_windows(benchmark))
     known = None
     if items.count() <= MOST_SHIPPED:
         known = np.unique(items.select("hash").distinct().toPandas()["hash"].to_numpy(np.int64).view(np.uint64))
-    sizes = items.groupBy("item_id").agg(F.count_distinct("item_position").alias("windows"))
-    found = _windows(docs.select(F.col("doc_id").alias("id"), "text"), known).withColumnRenamed("id", "doc_id")
-    # Slots stand at the same offsets in both, as the window hashes are equal.
-    swaps = F.zip_with("item_slots", "slots", lambda old, new: F.struct(old.alias("old"), new.alias("new")))
-    pairs = (found.join(items, "hash").select(
-        "doc_id", "item_id", "item_position", (F.col("position") - F.col("item_position")).alias("shift"),
-        F.explode_outer(swaps).alias("swap"))
-        .select("doc_id", "item_id", "shift", "item_position",
-                F.element_at(F.split("swap.old", ":", 2), 2).alias("old"),
-                F.element_at(F.split("swap.new", ":", 2), 2).alias("new")))
-    occurrences = pairs.groupBy("doc_id", "item_id", "shift").agg(
-        F.count_distinct("item_position").alias("hits"), F.count_distinct("old").alias("olds"),
-        F.count_distinct("old", "new").alias("swaps"), F.coalesce(F.bool_or(F.col("old") != F.col("new")), F.lit(False))
-        .alias("reparameterised"))
-    return (occurrences.where(F.col("olds") == F.col("swaps")).join(sizes, "item_id")
-            .withColumn("coverage", F.col("hits") / F.col("windows")).where(F.col("coverage") >= min_coverage)
+    sizes = items.groupBy("item_id", "reading").agg(F.count_distinct("item_position").alias("windows"))
+    hits = (_document_windows(docs, known).join(items, "hash")
+            .withColumn("shift", F.col("position") - F.col("item_position"))
+            .groupBy("doc_id", "item_id", "reading").agg(
+                F.collect_set(F.struct("item_position", "shift", "item_slots", "slots")).alias("hits"),
+                F.size(F.collect_set("item_position")).alias("places")))
+    # No occurrence covers more than all hits together.
+    likely = hits.join(sizes, ["item_id", "reading"]).where(F.col("places") / F.col("windows") >= min_coverage)
+    return (likely.select("doc_id", "item_id", _best(F.col("hits"), F.col("windows")).alias("best"))
+            .select("doc_id", "item_id", "best.coverage", "best.reparameterised").where(F.col("coverage") >= min_coverage)
             .groupBy("doc_id", "item_id").agg(
                 F.max("coverage").alias("coverage"),
                 F.max_by("reparameterised", F.struct("coverage", ~F.col("reparameterised"))).alias("reparameterised")))

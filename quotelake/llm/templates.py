@@ -19,8 +19,10 @@ UNITS = frozenset(
     "minutes h hr hour hours day days week weeks month months year years cent cents dollar dollars euro euros usd eur "
     "percent degree degrees celsius fahrenheit kmh mph w kw kwh v j kj cal kcal hz khz mhz ghz kb mb gb tb".split())
 
-_TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*")
+# Words, numbers, and the marks that end a run of names.
+_TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[.,;:!?\n]")
 _SENTENCE_START = re.compile(r"(?:^|[.!?:]\s+|\n)[^\w\n]*[^\W\d_]")
+_MARKS = frozenset(".,;:!?\n")
 _MOST_CACHED = 500_000
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, 2 * k + 1, 1 << 64) for k in range(WINDOW)], np.uint64)
 
@@ -29,7 +31,7 @@ def _code(token: str) -> int:
     return xxhash.xxh64_intdigest(token)
 
 
-NUMBER, NAME, UNIT = (_code(slot) for slot in ("<number>", "<name>", "<unit>"))
+NUMBER, NAME, UNIT, MARK = (_code(slot) for slot in ("<number>", "<name>", "<unit>", "<mark>"))
 _UNIT_WORDS = np.sort(np.array([_code(word) for word in UNITS], np.uint64))
 
 
@@ -41,7 +43,8 @@ class _Codes(dict):
             self.clear()
         first, word = token[0], token.lower()
         named = first != word[0] and not token.isupper()
-        code = self[token] = NUMBER if first.isdecimal() else NAME if named else _code(word)
+        code = self[token] = (MARK if token in _MARKS else NUMBER if first.isdecimal() else NAME if named
+                              else _code(word))
         return code
 
 
@@ -61,33 +64,47 @@ class Windows:
 def template_windows(text: str | None, known: np.ndarray | None = None) -> Windows:
     """Windows of ``WINDOW`` consecutive template tokens of a text.
 
-    A capitalised word is a name unless it starts a sentence or is all in capitals,
-    as in a shouted text. Windows with too little literal text are left out, as are,
-    with ``known`` (sorted hashes), those whose hash is not in it. A text shorter than
+    A capitalised word is a name unless it starts a sentence or is all in capitals, as in a shouted text. Names in a row are one slot, so that a name may be
+    replaced by one of more words. Windows with too little literal text are left out, as
+    are, with ``known`` (sorted hashes), those whose hash is not in it. A text shorter than
     a window has none.
     """
     tokens = _TOKEN.findall(_SENTENCE_START.sub(lambda m: m[0].lower(), text or ""))
-    count = len(tokens) - WINDOW + 1
-    if count < 1:
-        return Windows(np.empty(0, np.int64), np.empty(0, np.uint64), [])
     codes = np.fromiter(map(_codes.__getitem__, tokens), np.uint64, len(tokens))
     numbers = codes == NUMBER
     if numbers.any():
         after = np.flatnonzero(numbers[:-1]) + 1
         codes[after[np.isin(codes[after], _UNIT_WORDS)]] = UNIT
+    kept, names = codes != MARK, codes == NAME
+    kept[1:] &= ~(names[1:] & names[:-1])
+    places = np.flatnonzero(kept)
+    codes = codes[places]
+    count = len(codes) - WINDOW + 1
+    if count < 1:
+        return Windows(np.empty(0, np.int64), np.empty(0, np.uint64), [])
     hashes = np.zeros(count, np.uint64)
     for k, factor in enumerate(_FACTORS):
         hashes += codes[k:k + count] * factor
-    if known is None:
-        found = np.arange(count)
-    else:
-        found = np.flatnonzero(known[np.searchsorted(known, hashes).clip(max=len(known) - 1)] == hashes) \
-            if len(known) else np.empty(0, np.int64)
+
+    def value(at: int) -> str:
+        start = end = places[at]
+        while end < len(tokens) and names[end]:
+            end += 1
+        return " ".join(tokens[start:max(end, start + 1)])
+
     position, slots = [], []
-    for at in found:
+    for at in _known(hashes, known):
         held = [k for k in range(WINDOW) if codes[at + k] in (NUMBER, NAME, UNIT)]
         if WINDOW - len(held) >= LEAST_LITERAL:
             position.append(at)
-            slots.append([f"{k}:{tokens[at + k]}" for k in held])
+            slots.append([f"{k}:{value(at + k)}" for k in held])
     position = np.array(position, np.int64)
     return Windows(position, hashes[position], slots)
+
+
+def _known(hashes: np.ndarray, known: np.ndarray | None) -> np.ndarray:
+    if known is None:
+        return np.arange(len(hashes))
+    if not len(known):
+        return np.empty(0, np.int64)
+    return np.flatnonzero(known[np.searchsorted(known, hashes).clip(max=len(known) - 1)] == hashes)

@@ -155,6 +155,21 @@ def test_reparameterised_questions(spark):
     assert decontamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+def _leaks(spark, question, texts):
+    filler = " ".join(_words(2, 40))
+    docs = spark.createDataFrame([(k, f"{filler}. {text} {filler}") for k, text in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    return {r["doc_id"]: r["reparameterised"] for r in decontamination.contaminated(docs, items).collect()}
+
+
+def test_questions_with_words_added_or_longer_names(spark):
+    question = ("A train leaves Boston at noon and travels for 3 hours before it meets another train that left "
+                "the harbour with tired passengers on board")
+    texts = [question, question.replace("before it", "before it finally"), question.replace("hours before", "hours"),
+             question.replace("Boston", "New York"), "A train leaves Boston at noon and then nothing else is said"]
+    assert _leaks(spark, question, texts) == {0: False, 1: False, 2: False, 3: True}
+
+
 # ------------------------------------------------------------------ mixing
 
 def test_targets_and_totals(spark):
