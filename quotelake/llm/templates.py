@@ -21,7 +21,6 @@ UNITS = frozenset(
 
 # Words, numbers, and the marks that end a run of names.
 _TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[.,;:!?\n]")
-_SENTENCE_START = re.compile(r"(?:^|[.!?:]\s+|\n)[^\w\n]*[^\W\d_]")
 _MARKS = frozenset(".,;:!?\n")
 _MOST_CACHED = 500_000
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, 2 * k + 1, 1 << 64) for k in range(WINDOW)], np.uint64)
@@ -64,12 +63,13 @@ class Windows:
 def template_windows(text: str | None, known: np.ndarray | None = None) -> Windows:
     """Windows of ``WINDOW`` consecutive template tokens of a text.
 
-    A capitalised word is a name unless it starts a sentence or is all in capitals, as in a shouted text. Names in a row are one slot, so that a name may be
+    A capitalised word is a name, also at the start of a sentence, unless it is all in
+    capitals, as in a shouted text. Names in a row are one slot, so that a name may be
     replaced by one of more words. Windows with too little literal text are left out, as
     are, with ``known`` (sorted hashes), those whose hash is not in it. A text shorter than
     a window has none.
     """
-    tokens = _TOKEN.findall(_SENTENCE_START.sub(lambda m: m[0].lower(), text or ""))
+    tokens = _TOKEN.findall(text or "")
     codes = np.fromiter(map(_codes.__getitem__, tokens), np.uint64, len(tokens))
     numbers = codes == NUMBER
     if numbers.any():

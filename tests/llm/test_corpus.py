@@ -170,6 +170,13 @@ def test_questions_with_words_added_or_longer_names(spark):
     assert _leaks(spark, question, texts) == {0: False, 1: False, 2: False, 3: True}
 
 
+def test_names_at_the_start_of_sentences(spark):
+    question = "Tom has 5 apples. Anna has 3 apples. Tom gives Anna 2 apples. How many apples does Tom have now?"
+    changed = question.replace("Tom", "Igor").replace("Anna", "Mary Lou")
+    assert _leaks(spark, question, [question, changed, question.lower(), question.upper(), changed.replace("Igor", "Ben", 1)]) == {
+        0: False, 1: True, 2: False, 3: False}
+
+
 # ------------------------------------------------------------------ mixing
 
 def test_targets_and_totals(spark):
