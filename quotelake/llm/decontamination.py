@@ -5,7 +5,8 @@ found again after its parameters were changed. Documents and benchmark items
 are joined on the hashes of template windows. Windows that lie at about the same
 distance from each other form one occurrence, so that words may have been added or
 left out between them. It counts if it covers enough of the item and if equal values
-of the item were replaced by equal values.
+of the item were replaced by equal values. Items too short for a template, or with
+hardly any literal text, are looked for as a whole, word by word.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.templates import WINDOW, template_windows
+from quotelake.llm.templates import WINDOW, literal_tokens, literal_windows, template_windows
 from quotelake.session import checkpointed
 
 MIN_COVERAGE = 0.5
@@ -26,8 +27,8 @@ MOST_SHIFTED = WINDOW
 # Benchmark windows whose hashes may travel to every task (8 bytes each).
 # Beyond it every document window takes part in the shuffled join.
 MOST_SHIPPED = 2_000_000
-# How an item is read: as written, or in lower case as in texts without or all in capitals.
-WRITTEN, LOWERED = range(2)
+# How an item is read: as written, in lower case as in texts without or all in capitals, or as a whole.
+WRITTEN, LOWERED, WHOLE = range(3)
 
 
 def _item_windows(benchmark: DataFrame) -> DataFrame:
@@ -35,26 +36,32 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for key, text in zip(batch["item_id"], batch["text"], strict=True):
+                tokens = literal_tokens(text)
                 readings = {WRITTEN: template_windows(text), LOWERED: template_windows((text or "").lower())}
+                if not len(readings[WRITTEN].position):
+                    readings = {WHOLE: literal_windows(tokens, [len(tokens)])}
                 for reading, found in readings.items():
                     if len(found.position):
-                        yield pd.DataFrame({"item_id": key, "reading": reading,
+                        yield pd.DataFrame({"item_id": key, "reading": reading, "length": len(tokens),
                                             "item_position": found.position, "hash": found.hash.view(np.int64),
                                             "item_slots": found.slots})
     kind = benchmark.schema["item_id"].dataType.simpleString()
     return benchmark.select("item_id", "text").dropDuplicates().mapInPandas(
-        cut, f"item_id {kind}, reading int, item_position long, hash long, item_slots array<string>").distinct()
+        cut, f"item_id {kind}, reading int, length int, item_position long, hash long, item_slots array<string>").distinct()
 
 
-def _document_windows(docs: DataFrame, known: np.ndarray | None) -> DataFrame:
-    """Template windows of ``docs`` (doc_id, text)."""
+def _document_windows(docs: DataFrame, lengths: list[int], known: np.ndarray | None) -> DataFrame:
+    """Template windows of ``docs`` (doc_id, text), and literal ones of the given lengths."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for key, text in zip(batch["doc_id"], batch["text"], strict=True):
-                found = template_windows(text, known)
-                if len(found.position):
-                    yield pd.DataFrame({"doc_id": key, "position": found.position,
-                                        "hash": found.hash.view(np.int64), "slots": found.slots})
+                kinds = [template_windows(text, known)]
+                if lengths:
+                    kinds.append(literal_windows(literal_tokens(text), lengths, known))
+                for found in kinds:
+                    if len(found.position):
+                        yield pd.DataFrame({"doc_id": key, "position": found.position,
+                                            "hash": found.hash.view(np.int64), "slots": found.slots})
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(cut, f"doc_id {kind}, position long, hash long, slots array<string>")
 
@@ -115,14 +122,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MI
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Returns
     doc_id, item_id, coverage (share of the item's windows found in one
     occurrence, the best one) and reparameterised (whether its slots hold other
-    values). Null and short texts match nothing; repeated rows count once.
+    values). Null and empty texts match nothing; repeated rows count once.
     """
     items = checkpointed(_item_windows(benchmark))
+    lengths = [r["length"] for r in items.where(F.col("reading") == WHOLE).select("length").distinct().collect()]
     known = None
     if items.count() <= MOST_SHIPPED:
         known = np.unique(items.select("hash").distinct().toPandas()["hash"].to_numpy(np.int64).view(np.uint64))
     sizes = items.groupBy("item_id", "reading").agg(F.count_distinct("item_position").alias("windows"))
-    hits = (_document_windows(docs, known).join(items, "hash")
+    hits = (_document_windows(docs, lengths, known).join(items, "hash")
             .withColumn("shift", F.col("position") - F.col("item_position"))
             .groupBy("doc_id", "item_id", "reading").agg(
                 F.collect_set(F.struct("item_position", "shift", "item_slots", "slots")).alias("hits"),

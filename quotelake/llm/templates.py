@@ -48,6 +48,9 @@ class _Codes(dict):
 
 
 _codes = _Codes()
+# Powers of an odd number have an inverse modulo 2^64, so sums from the start of a text give the hash of any part.
+_BASE = 0x9E3779B97F4A7C15
+_BACK = pow(_BASE, -1, 1 << 64)
 
 
 @dataclass(frozen=True)
@@ -108,3 +111,26 @@ def _known(hashes: np.ndarray, known: np.ndarray | None) -> np.ndarray:
     if not len(known):
         return np.empty(0, np.int64)
     return np.flatnonzero(known[np.searchsorted(known, hashes).clip(max=len(known) - 1)] == hashes)
+
+
+def literal_tokens(text: str | None) -> list[str]:
+    """Words and numbers of a text, whatever their case and the marks between them."""
+    return [token for token in _TOKEN.findall((text or "").lower()) if token not in _MARKS]
+
+
+def literal_windows(tokens: list[str], lengths: list[int], known: np.ndarray | None = None) -> Windows:
+    """Windows of each of ``lengths`` consecutive tokens, without slots."""
+    codes = np.fromiter(map(_code, tokens), np.uint64, len(tokens))
+    steps = np.full((2, len(tokens) + 1), [[_BASE], [_BACK]], np.uint64)
+    steps[:, 0] = 1
+    power, back = np.cumprod(steps, axis=1, dtype=np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * power[:-1], dtype=np.uint64)])
+    positions, found = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    for length in lengths:
+        if 0 < length <= len(tokens):
+            hashes = (sums[length:] - sums[:-length]) * back[:len(sums) - length] + np.uint64(_code(f"<{length}>"))
+            at = _known(hashes, known)
+            positions.append(at)
+            found.append(hashes[at])
+    position = np.concatenate(positions)
+    return Windows(position, np.concatenate(found), [[] for _ in position])

@@ -177,6 +177,12 @@ def test_names_at_the_start_of_sentences(spark):
         0: False, 1: True, 2: False, 3: False}
 
 
+@pytest.mark.parametrize("question", ["What is the capital of France?", "Add 3, 5, 8, 13, 21, 34, 55, 89 and 144",
+                                      "Anna, Tom, Igor, Mary, Ben, Lou, Max, Eva, Jim"])
+def test_questions_without_a_template_are_found_as_a_whole(spark, question):
+    assert _leaks(spark, question, [question, question.upper(), question[:-4]]) == {0: False, 1: False}
+
+
 # ------------------------------------------------------------------ mixing
 
 def test_targets_and_totals(spark):
