@@ -15,12 +15,18 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _DROPPED = frozenset(
     "head title script style noscript template nav footer aside form fieldset button select textarea iframe svg canvas "
     "object dialog menu".split())
-# Words in a class or id that mark what is not part of an article.
+# Names of classes, ids and roles that mark what is not part of an article.
 _DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner menu nav navbar navigation "
     "breadcrumb breadcrumbs sidebar footer masthead notice notices cookie cookies consent gdpr popup modal overlay "
     "newsletter subscribe signup login search share sharing social related recommended comment comments disqus replies "
     "reply respond pagination pager widget".split())
+# Words that may stand beside them in a longer name, as in "site-footer"; any other word gives it another sense.
+_PLAIN_NAMES = frozenset("site page main top bottom left right primary secondary list area box bar block buttons links".split())
+# These stay apart from the article even if they hold more text or articles of their own.
+_REPLIES = frozenset("comment comments disqus replies reply respond".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_ARTICLES = frozenset(("article", "main"))
 _NAME_PART = re.compile(r"[a-z]+")
 _DIGITS = re.compile(r"\d+")
 
@@ -31,6 +37,11 @@ class Element:
     path: str
     dropped: bool
     parent: Element | None = None
+    inside: bool = False
+    linked: bool = False
+    # Its name says that it is not part of an article, or that it holds replies to one.
+    marked: bool = False
+    replies: bool = False
     # Characters of text outside links, less those in links, near this element.
     weight: float = 0.0
 
@@ -48,45 +59,52 @@ def _generalised(tag: str, names: str) -> str:
     return ".".join([tag, *classes])
 
 
+def _marking(names: str) -> set[str]:
+    """Words of the names that mark an element as no part of an article. A name counts
+    as a whole: "has-sidebar" and "related-work" mark nothing."""
+    found = set()
+    for name in names.lower().split():
+        words = set(_NAME_PART.findall(name))
+        if words - _PLAIN_NAMES <= _DROPPED_NAMES:
+            found |= words & _DROPPED_NAMES
+    return found
+
+
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[Element] = []
-        self.blocks: list[Block] = []
-        self.containers: list[Element] = []
-        self.parts: list[str] = []
-        self.linked = 0
+        self.elements: list[Element] = []
+        self.runs: list[tuple[list[Element], list[tuple[str, Element | None]]]] = []
+        self.parts: list[tuple[str, Element | None]] = []
 
     def flush(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            around = [e for e in self.open if e.tag in CONTAINERS]
-            self.blocks.append(Block(text, around))
-            share = len(text) - 2 * self.linked
-            for container in around[:-3:-1]:
-                container.weight += share
-                share /= 2
-        self.parts, self.linked = [], 0
+        if self.parts:
+            self.runs.append(([e for e in self.open if e.tag in CONTAINERS], self.parts))
+            self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.flush()
+        above = self.open[-1] if self.open else None
         if tag == "br":
-            self.parts.append(" ")
+            self.parts.append((" ", above))
         if tag in _VOID:
             return
-        above = self.open[-1] if self.open else None
         names = {name: value or "" for name, value in attrs if name in ("class", "id", "role")}
-        inside = any(e.tag in ("article", "main") for e in self.open)
-        marked = not _DROPPED_NAMES.isdisjoint(_NAME_PART.findall(" ".join(names.values()).lower()))
-        dropped = (bool(above and above.dropped) or tag in _DROPPED or tag == "header" and not inside
-                   or marked and tag not in ("html", "body", "main", "article"))
+        inside = bool(above and above.inside)
         path = (f"{above.path}/" if above else "") + _generalised(tag, names.get("class", "")) \
             if tag in CONTAINERS or not above else above.path
-        element = Element(tag, path, dropped, above)
+        dropped = bool(above and above.dropped) or tag in _DROPPED or tag == "header" and not inside
+        element = Element(tag, path, dropped, above, inside or tag in _ARTICLES, tag == "a" or bool(above and above.linked))
+        if names and not dropped and tag not in ("html", "body", "main", "article"):
+            # Ids of headings and of sections of an article name their subject.
+            if tag in _HEADINGS or tag == "section" and inside:
+                names.pop("id", None)
+            marking = _marking(" ".join(names.values()))
+            element.marked, element.replies = bool(marking), not marking.isdisjoint(_REPLIES)
         self.open.append(element)
-        if tag in CONTAINERS and not dropped:
-            self.containers.append(element)
+        self.elements.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -97,10 +115,51 @@ class _Reader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1].dropped):
-            self.parts.append(data)
-            if any(e.tag == "a" for e in self.open):
-                self.linked += len(data)
+        above = self.open[-1] if self.open else None
+        if not (above and above.dropped):
+            self.parts.append((data, above))
+
+    def drop_marked(self) -> None:
+        """Drop marked elements, but none that holds the article or, on a page without one, most of the text."""
+        if not any(e.marked for e in self.elements):
+            return
+        for element in self.elements:
+            element.replies = element.replies or bool(element.parent and element.parent.replies)
+        lengths, total = {}, 0
+        for _, parts in self.runs:
+            for data, element in parts:
+                if element and not element.replies:
+                    size = len(data.strip())
+                    total += size
+                    while element:
+                        lengths[id(element)] = lengths.get(id(element), 0) + size
+                        element = element.parent
+        articles = [e for e in self.elements if e.tag in _ARTICLES and not e.replies and not e.dropped]
+        holder = max(articles, key=lambda e: lengths.get(id(e), 0), default=None)
+        holders, least = set(), total if holder else total / 2
+        while holder:
+            holders.add(id(holder))
+            holder = holder.parent
+        for element in self.elements:
+            kept = id(element) in holders or lengths.get(id(element), 0) > least
+            element.dropped = (element.dropped or bool(element.parent and element.parent.dropped)
+                               or element.marked and (element.replies or not kept))
+
+    def page(self) -> Page:
+        self.flush()
+        self.drop_marked()
+        blocks = []
+        for around, parts in self.runs:
+            left = [(data, e) for data, e in parts if not (e and e.dropped)]
+            text = " ".join("".join(data for data, _ in left).split())
+            if text:
+                linked = sum(len(data) for data, e in left if e and e.linked)
+                blocks.append(Block(text, around))
+                share = len(text) - 2 * linked
+                for container in around[:-3:-1]:
+                    container.weight += share
+                    share /= 2
+        return Page(blocks, [e for e in self.elements if e.tag in CONTAINERS and not e.dropped])
 
 
 @dataclass(frozen=True)
@@ -130,5 +189,4 @@ def read_page(html: str | None) -> Page:
     reader = _Reader()
     reader.feed(html or "")
     reader.close()
-    reader.flush()
-    return Page(reader.blocks, reader.containers)
+    return reader.page()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from quotelake.llm import (bigru, cube, decontamination, language, main_text, mixing, near_copies, order_min_hash,
+from quotelake.llm import (bigru, cube, decontamination, html_tree, language, main_text, mixing, near_copies, order_min_hash,
                            personal_data, repeats, simhash, token_counts, warc, warc_format)
 
 TEXT = "doc_id long, text string, extra int, component long, fingerprint string"
@@ -285,6 +285,15 @@ def test_main_text_follows_the_host(spark):
     assert (found[8], found[9], found[10]) == ("Tiny", "", "Only é")
 
 
+@pytest.mark.parametrize("wrapper", ["class='has-sidebar'", "class='elementor-widget'", "class='widget'", "id='related-work'"])
+def test_names_of_wrappers_do_not_drop_an_article(wrapper):
+    html = (f"<body><div class='site-footer'>About us</div><div {wrapper}><article><h2 id='search'>Search methods</h2>"
+            f"<p>{'Long text ' * 9}</p><section id='related'><p>Earlier work</p></section><p>See <span class='ad'>Buy!</span> below</p>"
+            f"</article></div><div class='comments'><article>{'First! ' * 60}</article></div></body>")
+    page = html_tree.read_page(html)
+    assert page.text(page.best_path()[0]) == f"Search methods {'Long text ' * 9}Earlier work See below"
+
+
 def main_texts(spark, rows):
     return main_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
 
