@@ -42,6 +42,9 @@ class Element:
     # Its name says that it is not part of an article, or that it holds replies to one.
     marked: bool = False
     replies: bool = False
+    # Characters of text inside, and of those the ones in links.
+    length: int = 0
+    links: int = 0
     # Characters of text outside links, less those in links, near this element.
     weight: float = 0.0
 
@@ -155,6 +158,9 @@ class _Reader(HTMLParser):
             if text:
                 linked = sum(len(data) for data, e in left if e and e.linked)
                 blocks.append(Block(text, around))
+                for container in around:
+                    container.length += len(text)
+                    container.links += linked
                 share = len(text) - 2 * linked
                 for container in around[:-3:-1]:
                     container.weight += share
@@ -168,9 +174,24 @@ class Page:
     containers: list[Element]
 
     def best_path(self) -> tuple[str, float] | None:
-        """Path and weight of the container with most text of its own."""
+        """Path and weight of the container with most text of its own, widened to the
+        article around it or, without one, as long as that adds text outside links."""
         best = max(self.containers, key=lambda e: e.weight, default=None)
-        return (best.path, best.weight) if best and best.weight > 0 else None
+        if not best or best.weight <= 0:
+            return None
+        around, above = [], best
+        while above:
+            around.append(above)
+            above = above.parent
+        whole = next((e for tag in ("article", "main") for e in around if e.tag == tag), None)
+        if not whole:
+            whole = best
+            for wider in around:
+                if wider.tag in CONTAINERS and wider.length > whole.length:
+                    if 2 * (wider.links - whole.links) > wider.length - whole.length:
+                        break
+                    whole = wider
+        return whole.path, best.weight
 
     def text(self, path: str | None) -> str:
         """Text inside the containers with this path; without one, or if it

@@ -294,6 +294,14 @@ def test_names_of_wrappers_do_not_drop_an_article(wrapper):
     assert page.text(page.best_path()[0]) == f"Search methods {'Long text ' * 9}Earlier work See below"
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_heading_and_lead_belong_to_the_text_below(tag):
+    html = (f"<body><ul><li><a href=x>{'Menu ' * 9}</a></ul><{tag}><h1>Title</h1><p>A lead.</p><div class='body'>"
+            f"<p>{'Long text ' * 30}</p></div></{tag}></body>")
+    page = html_tree.read_page(html)
+    assert page.text(page.best_path()[0]) == f"Title A lead. {'Long text ' * 30}".strip()
+
+
 def main_texts(spark, rows):
     return main_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
 
