@@ -99,7 +99,8 @@ def repeated_stretches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     place = F.struct("doc_id", "number")
     first = (units.groupBy("digest", "words").agg(F.min(place).alias("first"), F.max(place).alias("last"))
              .where(F.col("first") != F.col("last")).drop("last"))
-    later = units.join(first, ["digest", "words"]).where(place != F.col("first"))
+    # Joined by digest alone, ``first`` is dealt out anew, which lets Spark split the rows of a very common unit.
+    later = units.join(first.drop("words"), "digest").where(place != F.col("first"))
     # Units of one stretch lie as far apart as in the document they repeat, with no word between them.
     later = later.select("doc_id", "number", "start", "end", (F.col("number") + F.col("words")).alias("next"),
                          F.col("first.doc_id").alias("kept_doc_id"), (F.col("number") - F.col("first.number")).alias("shift"))
