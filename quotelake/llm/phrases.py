@@ -23,7 +23,7 @@ MAX_WORDS = 5
 MIN_COUNT = 100
 BEST = 2000
 # Words whose phrases a task counts before it hands the counts on.
-WORDS_AT_ONCE = 1 << 21
+WORDS_AT_ONCE = 1 << 20
 # Size of the filter for frequent phrases; where it is crowded, more places are counted than needed.
 FILTER_SLOTS = 1 << 24
 _MARKS = b".,;:!?\n\v\f\r"
@@ -44,8 +44,11 @@ def _slot(lang: str, phrase: bytes, slots: int) -> int:
 def _counted(words: list[bytes], codes: np.ndarray, lengths: range,
              frequent: Callable[[bytes], bool]) -> Iterator[tuple[list[bytes], np.ndarray]]:
     """The phrases of each length with their counts. ``codes`` has the number in ``words`` of the
-    word at every place, 0 being a stop; ``frequent`` tells which shorter phrases can be part of one."""
+    word at every place, 0 being a stop; ``frequent`` tells which shorter phrases can be part of one.
+    The phrase without words is counted before every word."""
     known, texts, count = codes.astype(np.int64), words[1:], np.bincount(codes, minlength=len(words))[1:]
+    if 0 in lengths:
+        yield [b""], count.sum(keepdims=True)
     for size in range(1, lengths[-1] + 1):
         if size > 1:
             # A phrase is counted where both its parts of one word less are known.
@@ -166,13 +169,14 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = M
     down, for the cut with the lowest score. A phrase that never occurs but inside a longer one is
     left out. Repeated rows count each time; a language without frequent phrases has no rows.
     """
-    words = checkpointed(_counts(docs, range(1, 2), words_at_once))
-    totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
-    stream = words.where(F.col("count") >= min_count)
+    often = F.col("count") >= min_count
+    words = checkpointed(_counts(docs, range(2), words_at_once).where(often | (F.col("phrase") == "")))
+    totals = words.where(F.col("phrase") == "").select("lang", F.col("count").alias("n"))
+    stream = words.where(F.col("phrase") != "")
     for lengths in (range(2, 3), range(3, max_words + 1)):
         if lengths:
             longer = _counts(docs, lengths, words_at_once, _filter(stream, filter_slots))
-            stream = stream.unionByName(checkpointed(longer.where(F.col("count") >= min_count)))
+            stream = stream.unionByName(checkpointed(longer.where(often)))
     forward = F.split("phrase", " ")
     stream = stream.select("lang", "phrase", "count", F.lit(0).cast("long").alias("extended"),
                            forward.alias("forward"), F.reverse(forward).alias("backward"))
