@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -56,3 +58,19 @@ def _recover(spark: SparkSession, table: str, path: str, partition_by: tuple[str
     """Make written partitions visible; a location with no data yet has none."""
     if partition_by and path_exists(spark, path):
         spark.catalog.recoverPartitions(table)
+
+
+def create(spark: SparkSession, name: str, path: str, schema: StructType, partition_by: tuple[str, ...],
+           database: str = DATABASE) -> None:
+    """Create a partitioned table without any partition, unless it exists."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) USING parquet "
+              f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{path}'")
+
+
+def add_partitions(spark: SparkSession, name: str, locations: dict[str, str], database: str = DATABASE) -> None:
+    """Register the given partitions, such as ``trade_date='2026-03-10'``, at their locations. Nothing
+    is listed, so the cost does not grow with the table; partitions that it has already stay."""
+    for some in batched(locations.items(), 100):
+        parts = " ".join(f"PARTITION ({part}) LOCATION '{path}'" for part, path in some)
+        spark.sql(f"ALTER TABLE `{database}`.`{name}` ADD IF NOT EXISTS {parts}")
