@@ -52,7 +52,7 @@ def daily_moves(ticks: DataFrame) -> DataFrame:
                     change_pct(F.col("close_price"), F.col("open_price")).alias("change_pct")))
 
 
-def daily_stats(ticks: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+def reading_stats(ticks: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per ticker and trade_date (and ``extra_keys``) with the day's
     reading count, price statistics over non-null prices, open and close."""
     return (ticks.groupBy("ticker", "trade_date", *extra_keys)
@@ -63,9 +63,7 @@ def daily_stats(ticks: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame
                  F.percentile("price", F.lit(0.5)).alias("price_median"),
                  F.stddev_samp("price").alias("price_std"),
                  _open().alias("open_price"),
-                 _close().alias("close_price"))
-            .withColumn("weekday", weekday_name(F.col("trade_date")))
-            .withColumn("change_pct", change_pct(F.col("close_price"), F.col("open_price"))))
+                 _close().alias("close_price")))
 
 
 def with_ordinal_weeks(bars: DataFrame, batch_keys: tuple[str, ...] = ()) -> DataFrame:
@@ -101,11 +99,17 @@ def daily_bars(ticks: DataFrame, week_mode: str = "ordinal",
     Monday-to-Sunday weeks. ``batch_keys`` lets several independent batches
     be computed in one pass (their weeks never mix).
     """
+    return bars_from_stats(reading_stats(ticks, batch_keys), week_mode, batch_keys)
+
+
+def bars_from_stats(stats: DataFrame, week_mode: str, batch_keys: tuple[str, ...] = ()) -> DataFrame:
+    """The daily bar fact from the statistics of each ticker-day."""
     if week_mode not in WEEK_MODES:
         raise ValueError(f"week_mode must be one of {WEEK_MODES}")
-    stats = daily_stats(ticks, batch_keys)
     weeks = with_ordinal_weeks if week_mode == "ordinal" else with_calendar_weeks
-    return weeks(stats, batch_keys).select(*DAILY_BAR_COLUMNS, *batch_keys)
+    days = (stats.withColumn("weekday", weekday_name(F.col("trade_date")))
+            .withColumn("change_pct", change_pct(F.col("close_price"), F.col("open_price"))))
+    return weeks(days, batch_keys).select(*DAILY_BAR_COLUMNS, *batch_keys)
 
 
 def hourly_bars(ticks: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@
   landing date, computed in a single pass (each day is written by the first
   run holding a tick of it, from that run's ticks alone).
 * ``refresh_recompute``: late ticks rebuild the days and calendar weeks they
-  touch. Valid ticks are kept in a day-partitioned tick store, so a batch
-  rereads only the weeks it affects, and day partitions of the fact are
-  replaced with dynamic partition overwrite, which makes a retried batch
+  touch. How often each price was read is kept in a day-partitioned profile
+  store, so a batch rereads no earlier ticks, and day partitions of the fact
+  are replaced with dynamic partition overwrite, which makes a retried batch
   idempotent without any state store.
 """
 
@@ -27,9 +27,10 @@ from quotelake.operators import bars as B
 from quotelake.functions.files import file_day
 from quotelake.operators.files import processed_dates
 from quotelake.operators.joins import join_bounded
+from quotelake.operators.profiles import profile_stats
 from quotelake.operators.ticks import RAW_COLUMNS, tick_rejects, valid_ticks
 from quotelake.plans import catalog
-from quotelake.plans import inputs, tick_store
+from quotelake.plans import inputs, profiles
 from quotelake.session import checkpointed, fresh_dir
 from quotelake.sources import landing
 
@@ -42,9 +43,25 @@ def read_bars(spark: SparkSession, bars_path: str) -> DataFrame:
     return landing.read_or_empty(spark, bars_path, schemas.DAILY_BARS).select(*BAR_COLUMNS)
 
 
-def written_days(spark: SparkSession, bars_path: str) -> DataFrame:
-    """Days that already have a partition in the fact folder."""
-    return read_bars(spark, bars_path).select("trade_date").distinct()
+def sealed_days(spark: SparkSession, bars_path: str) -> list[dt.date]:
+    """Days of the fact folder that a finished run has written.
+
+    They are listed beside the folder. A fact without such a list is older
+    than the list, and all its days count as finished.
+    """
+    path = _sealed_path(bars_path)
+    stored = (landing.read_or_empty(spark, path, _DAYS_SCHEMA) if landing.path_exists(spark, path)
+              else read_bars(spark, bars_path))
+    return [r[0] for r in stored.select("trade_date").distinct().where("trade_date IS NOT NULL").collect()]
+
+
+def _sealed_path(bars_path: str) -> str:
+    return f"{bars_path.rstrip('/')}_sealed"
+
+
+def _seal(days: DataFrame, bars_path: str) -> None:
+    # One small file, which appears at once.
+    days.select("trade_date").distinct().coalesce(1).write.mode("append").parquet(_sealed_path(bars_path))
 
 
 def quarantine(rejects: DataFrame, path: str, partition_col: str | None = None) -> None:
@@ -98,8 +115,9 @@ def refine_first_write_wins(spark: SparkSession, raw: DataFrame, done_days: Data
     """One run of the first-write-wins bar job.
 
     ``done_days`` are days refined elsewhere (from the output listing); days
-    already present in ``bars_path`` are added to them, so a rerun adds
-    nothing. Returns the bars this run wrote.
+    that finished runs have written to ``bars_path`` are added to them, so a
+    rerun adds nothing, and a run killed halfway can be repeated without loss.
+    Returns the bars this run wrote.
 
     ``landed_after`` (the previous run's ``landing_high_water_mark``) limits
     the scan to rows landed since: a tick of a day that is not sealed yet
@@ -110,7 +128,7 @@ def refine_first_write_wins(spark: SparkSession, raw: DataFrame, done_days: Data
     if landed_after is not None:
         raw = raw.where(F.col("loaded_at") > F.lit(landed_after))
     quarantine(tick_rejects(raw), rejects_path)
-    old = [r["trade_date"] for r in written_days(spark, bars_path).collect()]
+    old = sealed_days(spark, bars_path)
     written = spark.createDataFrame([(d,) for d in old], _DAYS_SCHEMA)
     sealed = done_days.select("trade_date").unionByName(written).distinct()
     batch = join_bounded(valid_ticks(raw), sealed, ["trade_date"], "left_anti")
@@ -118,7 +136,11 @@ def refine_first_write_wins(spark: SparkSession, raw: DataFrame, done_days: Data
     # checkpoint) so the emptiness test and the write share one tick scan.
     bars = checkpointed(B.daily_bars(batch, week_mode))
     if not bars.isEmpty():
-        _write_days(bars, bars_path, "append")
+        if not landing.path_exists(spark, _sealed_path(bars_path)):
+            _seal(written, bars_path)
+        # Days that a killed run has left half written are replaced.
+        _write_days(bars, bars_path, "overwrite")
+        _seal(bars, bars_path)
     if table:
         catalog.publish(spark, table, bars_path, schemas.DAILY_BARS, ("trade_date",))
     return read_bars(spark, bars_path).where(~F.col("trade_date").isin(old))
@@ -177,30 +199,24 @@ def refresh_recompute(spark: SparkSession, raw_batch: DataFrame, batch_id: str |
                       table: str | None = None) -> list[dt.date]:
     """Apply one arrival batch in recompute mode; returns the rewritten days.
 
-    1. The batch's valid ticks land in the tick store under
-       ``trade_date=…/batch_id=…``; a retry of the same batch replaces
+    1. The price profiles of the batch's valid ticks land in the profile store
+       under ``trade_date=…/batch_id=…``; a retry of the same batch replaces
        exactly its own partitions.
-    2. Every calendar week the batch touches is recomputed from the store
-       (partition pruning reads only those weeks) and its day partitions in
-       the fact are replaced.
+    2. Every calendar week the batch touches is recomputed from the stored
+       profiles, without reading earlier ticks, and its day partitions in the
+       fact are replaced.
     Rejected rows go to the quarantine under their batch id. A column over
     source_file or loaded_at as ``batch_id`` applies several batches at once.
     """
     batch = batch_id if isinstance(batch_id, Column) else F.lit(batch_id)
-    valid = valid_ticks(raw_batch).withColumn("batch_id", batch)
-    tick_store.write_batches(valid, store_path)
+    touched = profiles.write_batches(valid_ticks(raw_batch).withColumn("batch_id", batch), store_path)
     quarantine(tick_rejects(raw_batch).withColumn("batch_id", batch), rejects_path, "batch_id")
-    ids = ([r[0] for r in valid.select("batch_id").distinct().collect()] if isinstance(batch_id, Column)
-           else [batch_id])
-    touched = [r["trade_date"] for r in
-               tick_store.read_batches(spark, store_path).where(F.col("batch_id").isin(ids))
-               .select("trade_date").distinct().collect()]
     if touched:
-        ticks = tick_store.read_ticks(spark, store_path, _week_days(touched))
-        _write_days(B.daily_bars(ticks, "calendar"), bars_path, "overwrite")
+        profile = profiles.read_profile(spark, store_path, _week_days(touched))
+        _write_days(B.bars_from_stats(profile_stats(profile), "calendar"), bars_path, "overwrite")
     if table:
         catalog.publish(spark, table, bars_path, schemas.DAILY_BARS, ("trade_date",))
-    return sorted(touched)
+    return touched
 
 
 # ---------------------------------------------------------------- jobs
@@ -223,7 +239,8 @@ def refine_daily_bars(spark: SparkSession, data_dir: str, week_mode: str = "ordi
     out = fresh_dir(spark, "refine_daily_bars")
     done = processed_dates(landing.refined_objects(spark, data_dir))
     return refine_first_write_wins(spark, landing.quote_ticks(spark, data_dir), done,
-                                   bars_path or f"{out}/daily_bars", f"{out}/rejects", week_mode,
+                                   bars_path or f"{out}/daily_bars",
+                                   f"{bars_path.rstrip('/')}_rejects" if bars_path else f"{out}/rejects", week_mode,
                                    table=table or own_table("daily_bars", out))
 
 
@@ -260,9 +277,20 @@ def sealed_bar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return sealed_bars_off(inputs.ticks(spark, data_dir), done)
 
 
+def price_profile_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the ticks of every landing date into the stored price profiles, refresh the
+    bars of the days they touch from these, and return the profile of all batches.
+
+    With ``root``, later runs add to the store and the bars of earlier ones."""
+    root = root or fresh_dir(spark, "price_profiles")
+    refresh_recompute(spark, landing.quote_ticks(spark, data_dir), F.to_date("loaded_at").cast("string"), f"{root}/profiles",
+                      f"{root}/daily_bars", f"{root}/rejects")
+    return profiles.read_profile(spark, f"{root}/profiles")
+
+
 def refine_recompute_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maintained fact after applying all landed ticks in recompute mode."""
     out = fresh_dir(spark, "refine_recompute_late")
-    refresh_recompute(spark, landing.quote_ticks(spark, data_dir), "all", f"{out}/tick_store",
+    refresh_recompute(spark, landing.quote_ticks(spark, data_dir), "all", f"{out}/profiles",
                       f"{out}/daily_bars", f"{out}/rejects", table=own_table("daily_bars", out))
     return read_bars(spark, f"{out}/daily_bars")

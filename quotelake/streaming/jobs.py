@@ -42,13 +42,13 @@ def start_refine_on_arrival(spark: SparkSession, landing_dir: str, out_root: str
                             table: str | None = None) -> StreamingQuery:
     """Refresh the day-partitioned bar fact as snapshot files land.
 
-    A micro-batch only tells which days changed: its valid ticks go to the
-    tick store and every calendar week it touches is recomputed from all
-    stored ticks, so a day spread over several micro-batches ends complete.
+    A micro-batch only tells which days changed: its price profiles
+    go to the profile store and every calendar week it touches is recomputed
+    from all stored profiles, so a day spread over several micro-batches ends complete.
     The batch id names the store partitions, which makes a replayed batch
     (after a restart mid-batch) overwrite its own output instead of adding.
     """
-    store, bars, rejects = (f"{out_root}/tick_store", f"{out_root}/daily_bars",
+    store, bars, rejects = (f"{out_root}/profiles", f"{out_root}/daily_bars",
                             f"{out_root}/rejects")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
