@@ -31,14 +31,22 @@ _EDITION = r"sector-classification-(\d{4}-\d{2})\.xlsx\z"
 HIERARCHY = ["sector", "subsector", "segment"]
 
 
+def composition_day(path: Column) -> Column:
+    """Day in the name of a composition file."""
+    return F.try_to_date(F.concat(F.lit("20"), F.regexp_extract(path, _AS_OF, 3), F.lit("-"), F.regexp_extract(path, _AS_OF, 2),
+                                  F.lit("-"), F.regexp_extract(path, _AS_OF, 1)), "yyyy-MM-dd")
+
+
+def composition_days(files: DataFrame) -> DataFrame:
+    """as_of_date of every composition file, also of one without constituents."""
+    return files.select(composition_day(F.col("path")).alias("as_of_date")).where("as_of_date IS NOT NULL").distinct()
+
+
 def composition_lines(files: DataFrame, charset: str = COMPOSITION_CHARSET) -> DataFrame:
     """Every line of every composition file after the title and header:
     as_of_date, line_no (1-based), fields (split on ';')."""
     text = F.decode(F.col("content"), charset)
-    as_of = F.try_to_date(F.concat(F.lit("20"), F.regexp_extract("path", _AS_OF, 3), F.lit("-"),
-                                   F.regexp_extract("path", _AS_OF, 2), F.lit("-"),
-                                   F.regexp_extract("path", _AS_OF, 1)), "yyyy-MM-dd")
-    return (files.select(as_of.alias("as_of_date"), "path",
+    return (files.select(composition_day(F.col("path")).alias("as_of_date"), "path",
                          F.posexplode(F.split(text, "\n")).alias("pos", "line"))
             .where(F.col("pos") >= 2)
             .select("as_of_date", "path", (F.col("pos") + 1).cast("int").alias("line_no"),
@@ -173,10 +181,10 @@ def portfolio_totals(files: DataFrame) -> DataFrame:
     return per_file.withColumn("balanced", balanced)
 
 
-def _file_sequence(cons: DataFrame) -> DataFrame:
+def _file_sequence(files: DataFrame) -> DataFrame:
     """as_of_date -> position among all files. One row per file, so the
     unpartitioned window is over the file list, not over constituents."""
-    files = cons.select("as_of_date").distinct()
+    files = files.select("as_of_date").distinct()
     return files.withColumn("file_seq", F.row_number().over(Window.orderBy("as_of_date")))
 
 
@@ -195,9 +203,50 @@ def listing_runs(listed: DataFrame, editions: DataFrame, keys: list[str], day: s
     return runs.drop("island")
 
 
-def membership_history(cons: DataFrame) -> DataFrame:
-    """Runs of consecutive composition files listing each ticker."""
-    return listing_runs(cons, cons, ["ticker"], "as_of_date", "n_files")
+def membership_history(cons: DataFrame, days: DataFrame) -> DataFrame:
+    """Runs of consecutive composition files listing each ticker. ``days`` has the
+    as_of_date of every file, also of one without constituents, which ends all runs."""
+    return listing_runs(cons, days, ["ticker"], "as_of_date", "n_files")
+
+
+def in_force(days: DataFrame, editions: DataFrame, day: str, edition: str) -> DataFrame:
+    """The latest ``edition`` on or before each ``day``, null where there is none.
+
+    Both lists have one row per date, so the unpartitioned window runs over a calendar.
+    """
+    dates = days.select(F.col(day).alias("_date"), F.lit(None).cast("date").alias(edition), F.lit(True).alias("_asked")).distinct()
+    dates = dates.unionByName(editions.select(F.col(edition).alias("_date"), edition, F.lit(False).alias("_asked")).distinct())
+    latest = F.last(edition, ignorenulls=True).over(
+        Window.orderBy("_date").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return dates.select(F.col("_date").alias(day), latest.alias(edition), "_asked").where(F.col("_asked") & F.col(day).isNotNull()).drop("_asked")
+
+
+def edition_listings(tax: DataFrame) -> DataFrame:
+    """The distinct classifications of each issuer in each workbook edition."""
+    return (tax.where("issuer_code IS NOT NULL").select(edition_month(F.col("source_file")).alias("edition"), "issuer_code", *HIERARCHY)
+            .distinct())
+
+
+def workbook_editions(files: DataFrame) -> DataFrame:
+    """Edition of every workbook, also of one without rows."""
+    return files.select(edition_month(F.col("path")).alias("edition")).where("edition IS NOT NULL").distinct()
+
+
+def classified_at(rows: DataFrame, day: str, listings: DataFrame, editions: DataFrame) -> DataFrame:
+    """``rows`` (issuer_code, ``day``) with the sector, subsector and segment that held on their day.
+
+    A row comes once for each classification of its issuer, or once with nulls.
+    """
+    force = in_force(rows, editions, day, "edition")
+    return rows.join(force, day, "left").join(listings, ["edition", "issuer_code"], "left").drop("edition")
+
+
+def instrument_versions(cons: DataFrame, days: DataFrame, listings: DataFrame, editions: DataFrame) -> DataFrame:
+    """Runs of consecutive composition files that have the same version of an
+    instrument: its ticker, company and classification of the time."""
+    lines = cons.select("as_of_date", "ticker", "company", "issuer_code").where("as_of_date IS NOT NULL").distinct()
+    return listing_runs(classified_at(lines, "as_of_date", listings, editions), days, ["ticker", "company", *HIERARCHY],
+                        "as_of_date", "n_files")
 
 
 def edition_month(path: Column) -> Column:
@@ -209,9 +258,7 @@ def classification_history(tax: DataFrame, files: DataFrame) -> DataFrame:
     """Runs of consecutive workbook editions that list an issuer under the
     same sector, subsector and segment. ``files`` names every edition, also
     one without rows."""
-    listed = tax.where("issuer_code IS NOT NULL").withColumn("edition", edition_month(F.col("source_file")))
-    editions = files.select(edition_month(F.col("path")).alias("edition")).where("edition IS NOT NULL")
-    return listing_runs(listed, editions, ["issuer_code", *HIERARCHY], "edition", "n_editions")
+    return listing_runs(edition_listings(tax), workbook_editions(files), ["issuer_code", *HIERARCHY], "edition", "n_editions")
 
 
 def divisors(files: DataFrame) -> DataFrame:
@@ -222,9 +269,10 @@ def divisors(files: DataFrame) -> DataFrame:
         F.max(F.when(_field(0) == FOOTER_DIVISOR, number)).alias("divisor"))
 
 
-def weight_changes(cons: DataFrame) -> DataFrame:
-    """Weight change of each ticker between consecutive composition files."""
-    seq = _file_sequence(cons)
+def weight_changes(cons: DataFrame, days: DataFrame) -> DataFrame:
+    """Weight change of each ticker between consecutive composition files, whose
+    dates are ``days``."""
+    seq = _file_sequence(days)
     w = first_weight_per_file(cons).join(seq, "as_of_date")
     prev = w.select("ticker", (F.col("file_seq") + 1).alias("file_seq"),
                     F.col("as_of_date").alias("prev_date"), F.col("weight").alias("prev_weight"))

@@ -26,14 +26,18 @@ def compacted_days(spark: SparkSession, daily_root: str) -> DataFrame:
     return read_daily(spark, daily_root).select("file_day").distinct()
 
 
-def compact(spark: SparkSession, raw: DataFrame, daily_root: str) -> None:
-    """Append the rows of file days not compacted yet, one partition per file
-    day. Days already present are skipped, so a rerun writes nothing."""
-    rows = compaction_rows(raw).join(compacted_days(spark, daily_root), "file_day", "left_anti")
+def compact(spark: SparkSession, raw: DataFrame, daily_root: str, replace: bool = False) -> None:
+    """Write the rows of file days not compacted yet, one partition per file
+    day. Days already present are skipped, so a rerun writes nothing; with
+    ``replace`` they are written anew from ``raw``."""
+    rows = compaction_rows(raw)
+    if not replace:
+        rows = rows.join(compacted_days(spark, daily_root), "file_day", "left_anti")
     if rows.isEmpty():
         return
     # Rebalancing gathers a day in one file, and splits a day too large for one task.
-    rows.hint("rebalance", "file_day").write.mode("append").partitionBy("file_day").parquet(daily_root)
+    (rows.hint("rebalance", "file_day").write.mode("overwrite" if replace else "append")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("file_day").parquet(daily_root))
 
 
 def backfill_daily_files(spark: SparkSession, data_dir: str, daily_root: str | None = None) -> DataFrame:

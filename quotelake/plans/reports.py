@@ -20,6 +20,8 @@ REPORT_SECTOR = "Financeiro"
 REPORT_DAY = dt.date(2026, 3, 10)
 # The day of the historical one-day listing (a Sunday).
 LISTING_DAY = dt.date(2026, 3, 8)
+# Texts may hold line breaks and quotation marks.
+_REPORT_CSV = {"header": True, "multiLine": True, "escape": '"', **landing.KEEP_SPACES}
 
 
 def daily_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +49,10 @@ def export_sector_report(spark: SparkSession, data_dir: str, results_dir: str |
     target = results_dir or f"{stable_dir(spark, 'results')}/sector_day_report/{slug}_{day}"
     report = sector_day_report(spark, data_dir, sector, day)
     # One small CSV per report: the report is one row per stock of a sector.
-    report.repartition(1).write.mode("overwrite").options(header=True, **landing.KEEP_SPACES).csv(target)
+    report.repartition(1).write.mode("overwrite").options(**_REPORT_CSV).csv(target)
     schema = ("ticker string, company string, sector string, subsector string, segment string, "
               "trade_date date, open_price double, close_price double, change_pct double")
-    return spark.read.schema(schema).options(header=True, **landing.KEEP_SPACES).csv(target)
+    return spark.read.schema(schema).options(**_REPORT_CSV).csv(target)
 
 
 def fact_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +163,10 @@ def build_instruments(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def build_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed constituent lines of all composition files."""
+    """Typed constituent lines of all composition files. Lines with an empty label or an
+    unparsable number are reported in ``results/constituent_issues``."""
+    issues = D.constituent_issues(inputs.constituents(spark, data_dir))
+    issues.coalesce(1).write.mode("overwrite").parquet(f"{stable_dir(spark, 'results')}/constituent_issues")
     return inputs.constituents(spark, data_dir).select(*D.CONSTITUENT_COLUMNS)
 
 
@@ -214,7 +219,7 @@ def portfolio_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weight_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight change of each ticker between consecutive composition files."""
-    return D.weight_changes(inputs.constituents(spark, data_dir))
+    return D.weight_changes(inputs.constituents(spark, data_dir), D.composition_days(landing.portfolio_files(spark, data_dir)))
 
 
 def sector_weight_totals(spark: SparkSession, data_dir: str) -> DataFrame:

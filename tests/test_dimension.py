@@ -98,7 +98,7 @@ def test_portfolio_totals(files):
 
 @pytest.mark.parametrize("order", [["09", "10", "10"], ["10", "09"]])
 def test_history_batch_equals_file_by_file_merge(spark, files, tmp_path, order):
-    batch = sorted(tuple(r) for r in D.membership_history(D.constituents(files)).collect())
+    batch = sorted(tuple(r) for r in D.membership_history(D.constituents(files), D.composition_days(files)).collect())
     for day in order:
         history = merge_into_history(spark, files.where(files.path.contains(f"-{day}-")), str(tmp_path / "history"))
     assert sorted(tuple(r) for r in history.collect()) == batch
@@ -108,7 +108,7 @@ def test_history_batch_equals_file_by_file_merge(spark, files, tmp_path, order):
 
 def test_weight_changes_and_sector_totals(files, sheet):
     cons = D.constituents(files)
-    changes = [tuple(r) for r in D.weight_changes(cons).collect()]
+    changes = [tuple(r) for r in D.weight_changes(cons, D.composition_days(files)).collect()]
     assert changes == [("AAAA3", dt.date(2026, 3, 9), dt.date(2026, 3, 10), 50.25, 50.0, -0.25)]
     totals = {(r["as_of_date"], r["sector"]): (r["n_tickers"], r["weight_pct"])
               for r in D.sector_weight_totals(cons, D.taxonomy(sheet)).collect()}

@@ -22,7 +22,7 @@ def test_history_table_merges_new_files_only(spark, tmp_path):
     history.merge_into_history(spark, _files(spark, ["09-03-26"]), path)
     merged = history.merge_into_history(spark, _files(spark, ["09-03-26", "10-03-26"]), path)
     again = history.merge_into_history(spark, _files(spark, ["09-03-26", "10-03-26"]), path)
-    batch = D.membership_history(D.constituents(_files(spark, ["09-03-26", "10-03-26"])))
+    batch = D.membership_history(D.constituents(_files(spark, ["09-03-26", "10-03-26"])), D.composition_days(_files(spark, ["09-03-26", "10-03-26"])))
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, batch.collect()))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, batch.collect()))
 
