@@ -103,6 +103,9 @@ def best_occurrence(hits: list[dict], windows: int) -> tuple[float, bool]:
             if _agree(values, swaps[near]) and not places[near] <= covered:
                 covered |= places[near]
                 values = swaps[near] | values
+        if len(covered) < min(2, windows) and not values:
+            # A single window without a value may be an ordinary phrase.
+            continue
         changed = any(not _alike(old, new) for old, new in values.items())
         best = max(best, (len(covered) / windows, changed), key=lambda b: (b[0], not b[1]))
     return best

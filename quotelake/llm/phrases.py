@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotelake.llm.hash_filter import SLOTS, slot_filter
 from quotelake.session import checkpointed
 
 MAX_WORDS = 5
@@ -24,8 +25,6 @@ MIN_COUNT = 100
 BEST = 2000
 # Words whose phrases a task counts before it hands the counts on.
 WORDS_AT_ONCE = 1 << 20
-# Size of the filter for frequent phrases; where it is crowded, more places are counted than needed.
-FILTER_SLOTS = 1 << 24
 _MARKS = b".,;:!?\n\v\f\r"
 # Upper-case letters become lower-case ones, and every mark between pieces a full stop.
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + _MARKS, bytes(range(97, 123)) + b"." * len(_MARKS))
@@ -103,12 +102,7 @@ def _filter(phrases: DataFrame, slots: int) -> np.ndarray:
             found = [_slot(lang, phrase.encode(), slots) for lang, phrase in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["slot"])
     slot = phrases.select("lang", "phrase").mapInArrow(hashed, "slot long")
-    # 64 slots to a row, so the driver gets a bounded number of rows.
-    rows = slot.groupBy(F.shiftright("slot", 6).alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toPandas()
-    words = np.zeros(slots // 64, dtype="<i8")
-    words[rows["at"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64)
-    return np.unpackbits(words.view(np.uint8), bitorder="little").view(bool)
+    return slot_filter(slot, slots)
 
 
 def _merged(phrases: DataFrame, order: str, parts: str) -> DataFrame:
@@ -160,7 +154,7 @@ def _scored(phrases: DataFrame) -> DataFrame:
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS,
-                 words_at_once: int = WORDS_AT_ONCE, filter_slots: int = FILTER_SLOTS) -> DataFrame:
+                 words_at_once: int = WORDS_AT_ONCE, filter_slots: int = SLOTS) -> DataFrame:
     """Phrases of 2 to ``max_words`` words that occur at least ``min_count`` times in a language.
 
     ``docs`` has lang (null: ``und``) and text (null: empty). Words are in lower case (A to Z) and

@@ -183,6 +183,11 @@ def test_questions_without_a_template_are_found_as_a_whole(spark, question):
     assert _leaks(spark, question, [question, question.upper(), question[:-4]]) == {0: False, 1: False}
 
 
+def test_an_ordinary_phrase_is_no_short_question(spark):
+    assert _leaks(spark, "What is the name of the capital of France?", [
+        "I forgot what is the name of the capital of that country", "What is the name of the capital of Peru?"]) == {1: True}
+
+
 # ------------------------------------------------------------------ mixing
 
 def test_targets_and_totals(spark):
@@ -241,6 +246,29 @@ def test_passages_of_short_clauses_are_cut(spark):
     assert cut == {1: texts[1], 2: "Here it starts, so: Then more of it.", 3: texts[3], 4: ""}
 
 
+def test_a_copied_document_goes_though_its_clauses_occur_elsewhere(spark):
+    clauses = [" ".join(_words(k, 9)) for k in range(40, 48)]
+    singly = [(k, f"{' '.join(_words(200 + k, 20))}. {clause}. Nothing more") for k, clause in enumerate(clauses)]
+    whole = ". ".join(clauses)
+    docs = spark.createDataFrame([*singly, (90, whole), (91, whole), (92, f"Said before: {'; '.join(clauses[2:6])}; but no more")],
+                                 "doc_id long, text string")
+    left = {r["doc_id"]: r["text"] for r in repeats.without_repeats(docs).collect()}
+    assert left == dict(singly) | {90: whole, 91: "", 92: "Said before: but no more"}
+
+
+def test_no_exact_copy_of_a_long_document_is_left(spark, odd_dir):
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet").dropDuplicates(["doc_id"]).where("text IS NOT NULL")
+    left = {r["doc_id"]: r["text"] for r in repeats.without_repeats(docs).collect()}
+    seen, copies = set(), 0
+    for doc_id, text in sorted((r["doc_id"], r["text"]) for r in docs.collect()):
+        words = re.findall(r"\w+", text.lower())
+        if len(words) >= 60 and text in seen:
+            copies += 1
+            assert len(re.findall(r"\w+", left[doc_id])) < 30, doc_id
+        seen.add(text)
+    assert copies > 20
+
+
 def test_every_document_returns_with_its_remaining_text(spark, data_root):
     data = os.path.join(data_root, "sf0.001")
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{data}/documents.parquet").collect()}
