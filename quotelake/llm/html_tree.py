@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Iterable
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
+import xxhash
+
 CONTAINERS = frozenset("body main article section div td".split())
 _BLOCKS = CONTAINERS | frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tr th blockquote pre figure figcaption address hr "
@@ -29,11 +33,22 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ARTICLES = frozenset(("article", "main"))
 _NAME_PART = re.compile(r"[a-z]+")
 _DIGITS = re.compile(r"\d+")
+# What the start of an element ends although its end tag was left out: the elements, and those around them
+# beyond which nothing is ended.
+_CELLS, _TABLE = ("td", "th"), ("table",)
+_ENDED = {tag: (("p",), ("td", "th", "table", "button", "object")) for tag in _BLOCKS - {
+    "td", "th", "tr", "thead", "tbody", "html", "head", "body", "title", "figcaption", "summary"}}
+_ENDED |= {
+    "li": (("li", "p"), ("ul", "ol", "menu", "td", "th", "table")), "dt": (("dt", "dd", "p"), ("dl", "td", "th", "table")),
+    "dd": (("dt", "dd", "p"), ("dl", "td", "th", "table")), "td": (_CELLS, ("tr", "table")), "th": (_CELLS, ("tr", "table")),
+    "tr": (("tr", *_CELLS), _TABLE), "option": (("option",), ("select",)), "body": (("head",), ())}
+_ENDED |= {tag: (("thead", "tbody", "tfoot", "tr", *_CELLS), _TABLE) for tag in ("thead", "tbody", "tfoot")}
 
 
 @dataclass
 class Element:
     tag: str
+    # A digest of the generalised tags and classes from the root to the nearest container.
     path: str
     dropped: bool
     parent: Element | None = None
@@ -42,6 +57,8 @@ class Element:
     # Its name says that it is not part of an article, or that it holds replies to one.
     marked: bool = False
     replies: bool = False
+    # It or an element around it is marked.
+    hidden: bool = False
     # Characters of text inside, and of those the ones in links.
     length: int = 0
     links: int = 0
@@ -51,10 +68,10 @@ class Element:
 
 @dataclass
 class Block:
-    """A run of text and the containers around it, from the outermost in."""
+    """A run of text and the innermost container around it."""
 
     text: str
-    containers: list[Element] = field(default_factory=list)
+    container: Element | None
 
 
 def _generalised(tag: str, names: str) -> str:
@@ -77,18 +94,34 @@ class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[Element] = []
+        # Places of each tag in ``open``.
+        self.places: dict[str, list[int]] = defaultdict(list)
         self.elements: list[Element] = []
-        self.runs: list[tuple[list[Element], list[tuple[str, Element | None]]]] = []
+        self.runs: list[list[tuple[str, Element | None]]] = []
         self.parts: list[tuple[str, Element | None]] = []
 
     def flush(self) -> None:
         if self.parts:
-            self.runs.append(([e for e in self.open if e.tag in CONTAINERS], self.parts))
+            self.runs.append(self.parts)
             self.parts = []
 
+    def last(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element with one of the tags, -1 without any."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=-1)
+
+    def end(self, place: int) -> None:
+        while len(self.open) > place:
+            self.places[self.open.pop().tag].pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.flush()
+        if tag in _ENDED:
+            ended, around = _ENDED[tag]
+            border = self.last(around)
+            # The outermost one goes with all it holds.
+            while (place := self.last(ended)) > border:
+                self.end(place)
         above = self.open[-1] if self.open else None
         if tag == "br":
             self.parts.append((" ", above))
@@ -96,26 +129,30 @@ class _Reader(HTMLParser):
             return
         names = {name: value or "" for name, value in attrs if name in ("class", "id", "role")}
         inside = bool(above and above.inside)
-        path = (f"{above.path}/" if above else "") + _generalised(tag, names.get("class", "")) \
-            if tag in CONTAINERS or not above else above.path
+        path = above.path if above else ""
+        if tag in CONTAINERS:
+            path = xxhash.xxh64_hexdigest(f"{path}/{_generalised(tag, names.get('class', ''))}")
         dropped = bool(above and above.dropped) or tag in _DROPPED or tag == "header" and not inside
         element = Element(tag, path, dropped, above, inside or tag in _ARTICLES, tag == "a" or bool(above and above.linked))
         if names and not dropped and tag not in ("html", "body", "main", "article"):
-            # Ids of headings and of sections of an article name their subject.
+            # Ids of headings and of sections of an article name their subject, as do all names of its headings.
             if tag in _HEADINGS or tag == "section" and inside:
                 names.pop("id", None)
+            if tag in _HEADINGS and inside:
+                names.clear()
             marking = _marking(" ".join(names.values()))
             element.marked, element.replies = bool(marking), not marking.isdisjoint(_REPLIES)
+        self.places[tag].append(len(self.open))
         self.open.append(element)
         self.elements.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.flush()
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k].tag == tag:
-                del self.open[k:]
-                break
+        place = self.last((tag,))
+        # Elements around a table do not end inside its cells.
+        if place >= 0 and (tag in ("table", "tbody", "thead", "tfoot", "tr") or place >= self.last(_CELLS)):
+            self.end(place)
 
     def handle_data(self, data: str) -> None:
         above = self.open[-1] if self.open else None
@@ -123,60 +160,75 @@ class _Reader(HTMLParser):
             self.parts.append((data, above))
 
     def drop_marked(self) -> None:
-        """Drop marked elements, but none that holds the article or, on a page without one, most of the text."""
+        """Drop marked elements, but none that holds the article or, on a page without one, all of the text."""
         if not any(e.marked for e in self.elements):
             return
+        # Elements come after those around them.
         for element in self.elements:
-            element.replies = element.replies or bool(element.parent and element.parent.replies)
-        lengths, total = {}, 0
-        for _, parts in self.runs:
-            for data, element in parts:
-                if element and not element.replies:
-                    size = len(data.strip())
-                    total += size
-                    while element:
-                        lengths[id(element)] = lengths.get(id(element), 0) + size
-                        element = element.parent
+            if element.parent:
+                element.replies = element.replies or element.parent.replies
+                element.hidden = element.parent.hidden
+            element.hidden = element.hidden or element.marked
+        lengths, plain = defaultdict(int), 0
+        for data, element in (part for parts in self.runs for part in parts):
+            size = len(data.strip())
+            if element and not element.replies:
+                lengths[id(element)] += size
+            if not (element and (element.hidden or element.linked)):
+                plain += size
+        for element in reversed(self.elements):
+            if element.parent:
+                lengths[id(element.parent)] += lengths[id(element)]
         articles = [e for e in self.elements if e.tag in _ARTICLES and not e.replies and not e.dropped]
-        holder = max(articles, key=lambda e: lengths.get(id(e), 0), default=None)
-        holders, least = set(), total if holder else total / 2
+        holder = max(articles, key=lambda e: lengths[id(e)], default=None)
+        alone, holders = not holder and not plain, set()
         while holder:
             holders.add(id(holder))
             holder = holder.parent
         for element in self.elements:
-            kept = id(element) in holders or lengths.get(id(element), 0) > least
             element.dropped = (element.dropped or bool(element.parent and element.parent.dropped)
-                               or element.marked and (element.replies or not kept))
+                               or element.marked and (element.replies or not alone and id(element) not in holders))
 
     def page(self) -> Page:
         self.flush()
         self.drop_marked()
         blocks = []
-        for around, parts in self.runs:
+        for parts in self.runs:
             left = [(data, e) for data, e in parts if not (e and e.dropped)]
             text = " ".join("".join(data for data, _ in left).split())
             if text:
-                linked = sum(len(data) for data, e in left if e and e.linked)
-                blocks.append(Block(text, around))
-                for container in around:
+                container = _container(left[0][1])
+                blocks.append(Block(text, container))
+                if container:
+                    linked = sum(len(data) for data, e in left if e and e.linked)
                     container.length += len(text)
                     container.links += linked
-                share = len(text) - 2 * linked
-                for container in around[:-3:-1]:
-                    container.weight += share
-                    share /= 2
-        return Page(blocks, [e for e in self.elements if e.tag in CONTAINERS and not e.dropped])
+                    container.weight += len(text) - 2 * linked
+                    wider = _container(container.parent)
+                    if wider:
+                        wider.weight += (len(text) - 2 * linked) / 2
+        for element in reversed(self.elements):
+            if element.parent:
+                element.parent.length += element.length
+                element.parent.links += element.links
+        return Page(blocks, self.elements)
+
+
+def _container(element: Element | None) -> Element | None:
+    while element and element.tag not in CONTAINERS:
+        element = element.parent
+    return element
 
 
 @dataclass(frozen=True)
 class Page:
     blocks: list[Block]
-    containers: list[Element]
+    elements: list[Element]
 
     def best_path(self) -> tuple[str, float] | None:
         """Path and weight of the container with most text of its own, widened to the
         article around it or, without one, as long as that adds text outside links."""
-        best = max(self.containers, key=lambda e: e.weight, default=None)
+        best = max((e for e in self.elements if e.tag in CONTAINERS and not e.dropped), key=lambda e: e.weight, default=None)
         if not best or best.weight <= 0:
             return None
         around, above = [], best
@@ -197,11 +249,21 @@ class Page:
         """Text inside the containers with this path; without one, or if it
         leads nowhere on this page, inside the page's own best container. A page
         with text but no such container gives all of it."""
-        found = any(e.path == path for block in self.blocks for e in block.containers)
-        if not found:
+        inside = self.inside(path)
+        if not any(id(block.container) in inside for block in self.blocks):
             own = self.best_path()
-            path = own[0] if own else None
-        return " ".join(b.text for b in self.blocks if path is None or any(e.path == path for e in b.containers))
+            if not own:
+                return " ".join(block.text for block in self.blocks)
+            inside = self.inside(own[0])
+        return " ".join(block.text for block in self.blocks if id(block.container) in inside)
+
+    def inside(self, path: str | None) -> set[int]:
+        """Ids of the elements in containers with this path."""
+        found = set()
+        for element in self.elements:
+            if element.path == path or id(element.parent) in found:
+                found.add(id(element))
+        return found
 
 
 def read_page(html: str | None) -> Page:

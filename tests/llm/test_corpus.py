@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -330,6 +331,36 @@ def test_heading_and_lead_belong_to_the_text_below(tag):
     assert page.text(page.best_path()[0]) == f"Title A lead. {'Long text ' * 30}".strip()
 
 
+def _text(html):
+    page = html_tree.read_page(html)
+    return page.text((page.best_path() or [None])[0])
+
+
+@pytest.mark.parametrize("body", [
+    f"<p>One {'long text ' * 9}</p><p class='ad'>Buy</p><p>Second paragraph</p><ul><li class='ad'>Buy</li><li>Item</li></ul><p>End</p>",
+    "<dl><dt class='ad'>Buy</dt><dd>Term</dd></dl><table><tr><td class='ad'>Buy</td><td>1</td></tr><tr><td>2</td></tr></table>",
+    "<div><p>Cell <table><tr><td><p>a</p></td></tr></table></p> after</div><blockquote><p>Quote</p></blockquote>"])
+def test_end_tags_may_be_left_out(body):
+    html = f"<body><nav>Menu</nav><article>{body}</article><footer>Us</footer></body>"
+    short = re.sub("</(p|li|dt|dd|td|tr)>", "", html)
+    expected = " ".join(re.sub("<[^>]*>", " ", re.sub(r"<(\w+) class='ad'>Buy</\1>", " ", body)).split())
+    assert _text(html) == _text(short) == expected
+
+
+def test_marked_blocks_go_whatever_their_size():
+    links = "<p>Other things to read here</p>" * 40
+    assert _text(f"<body><div class='sidebar'>{links}</div><div class='text'><p>A short text.</p></div></body>") == "A short text."
+    assert _text(f"<body><div class='widget'>{links}</div></body>") == " ".join(["Other things to read here"] * 40)
+    assert _text("<body><article><h2 class='comment'>Comment</h2><p>Text</p></article></body>") == "Comment Text"
+
+
+@pytest.mark.parametrize("piece", ["<td>x", "<div>x", "<p><b>x", "<li><i>x</u>", "<tr><td><p>x"])
+def test_very_long_pages_take_linear_time(piece):
+    start = time.process_time()
+    assert len(_text(f"<body><table>{piece * 100_000}")) == 199_999
+    assert time.process_time() - start < 20
+
+
 def main_texts(spark, rows):
     return main_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
 
