@@ -1,7 +1,8 @@
 """Order MinHash fingerprints: sensitive to which words occur, how often and in
 which order, and so to edit distance.
 
-The k-mers are pairs of neighbouring words, numbered where one occurs again. A
+The k-mers are pairs of neighbouring words, numbered where one occurs again; words
+of more than ``PIECE`` characters, as in scripts without spaces, are cut into pieces. A
 hash deals them to ``BINS`` bins; each bin selects its two smallest, keeps them
 in text order and hashes them as a tuple. Everything is a column expression.
 """
@@ -14,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BINS = 64
+PIECE = 12
 _BIN_SHIFT = 58
 # A long holds a hash above and a word position below.
 _PLACE_BITS = 26
@@ -67,7 +69,8 @@ def order_min_hash(text: Column) -> Column:
     Null is read as the empty text, whose only word is empty. Beyond 67 million
     words positions start again, which only affects the order within a tuple.
     """
-    words = F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+")
+    pieces = F.regexp_replace(F.coalesce(text, F.lit("")), r"([^\x20\x09-\x0D]{%d})(?=[^\x20\x09-\x0D])" % PIECE, "$1 ")
+    words = F.split(pieces, r"[\x20\x09-\x0D]+")
     pairs = _let(words, lambda found: F.sort_array(F.transform(
         found, lambda word, k: _with_place(F.xxhash64(word, F.get(found, k + 1)), k.cast("long")))))
     return F.array_sort(_let(_let(pairs, _numbered), lambda codes: F.transform(

@@ -20,8 +20,9 @@ from quotelake.operators.joins import join_bounded
 from quotelake.session import fresh_dir
 
 SEGMENT_BYTES = 1 << 16
-# Bounds an archive file: readers hold one at a time.
+# Bound an archive file, as readers hold one at a time.
 RECORDS_PER_FILE = 4096
+BYTES_PER_FILE = 1 << 28
 # Equal payloads from this size on are stored once.
 MIN_REVISIT_BYTES = 100
 _CAPTURE = ("record_id string, record_type string, target_uri string, refers_to string, payload_digest string, "
@@ -57,8 +58,12 @@ def write_archives(captures: DataFrame, path: str, segment_bytes: int = SEGMENT_
 
     Columns: record_id, uri, payload (text), digest (SHA-256 of the payload in
     hex) and refers_to, the record id that holds the same payload, or null.
-    Record ids should be unique, as the format demands.
+    Record ids must be unique, as the format demands. An archive has at most
+    ``BYTES_PER_FILE`` bytes of segments.
     """
+    if not 0 < segment_bytes < 1 << 24:
+        raise ValueError("a segment has from 1 byte to 16 MiB")
+
     def frame(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
@@ -69,7 +74,7 @@ def write_archives(captures: DataFrame, path: str, segment_bytes: int = SEGMENT_
                     row.record_id, row.uri, (row.payload or "").encode(), row.digest, row.refers_to, segment_bytes)]})
     framed = captures.select("record_id", "uri", "payload", "digest", "refers_to").mapInPandas(frame, "member binary")
     (framed.select(F.col("member").cast("string")).write.option("lineSep", "\0")
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .option("maxRecordsPerFile", min(RECORDS_PER_FILE, BYTES_PER_FILE // segment_bytes)).text(path))
 
 
 def _bare(value: str | None) -> str | None:
@@ -146,14 +151,26 @@ def with_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataF
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page in the session's shared folder and read it back."""
-    pages = with_revisits(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    return archived(spark.read.parquet(f"{data_dir}/pages.parquet"))
+
+
+def archived(pages: DataFrame) -> DataFrame:
+    """Write ``pages`` (page_id, url, html) to archives and read them back, one row for each row.
+
+    Rows that repeat a page_id, and those without one, have a running number in their record
+    id and come back one by one. A row without a page_id is always a response.
+    """
+    spark = pages.sparkSession
+    repeated = pages.groupBy("page_id").count().where("count > 1").select("page_id", F.lit(True).alias("repeated"))
+    numbered = F.when(F.col("repeated") | F.col("page_id").isNull(), F.monotonically_increasing_id().cast("string"))
+    rows = join_bounded(with_revisits(pages), repeated, ["page_id"], "left")
     folder = fresh_dir(spark, "archives")
-    write_archives(pages.select(
-        F.concat(F.lit("urn:page:"), "page_id").alias("record_id"), F.col("url").alias("uri"), "payload", "digest",
-        F.concat(F.lit("urn:page:"), "refers_to").alias("refers_to")), folder)
+    write_archives(rows.select(
+        F.concat_ws(":", F.lit("urn:page"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), numbered).alias("record_id"),
+        F.col("url").alias("uri"), "payload", "digest", F.concat(F.lit("urn:page:"), "refers_to").alias("refers_to")), folder)
 
     def page(record: str):
-        return F.element_at(F.split(record, ":"), -1).cast("long")
+        return F.get(F.split(record, ":"), 2).try_cast("long")
     return read_archives(spark, folder).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"), "intact")

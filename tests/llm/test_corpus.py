@@ -53,6 +53,18 @@ def test_archives_round_trip(spark, tmp_path):
         assert key == 2 or bytes(row["payload"]) == payload
 
 
+def test_repeated_rows_and_missing_ids_come_back_one_by_one(spark):
+    long = "<p>long</p>" * 9000
+    rows = [(1, "u", long, 0), (1, "u", long, 0), (2, "u", long, 0), (None, "u", long, 0), (None, None, "x", 0), (3, "u", "x", 0), (3, "u", "x", 0)]
+    found = warc.archived(spark.createDataFrame(rows, "page_id long, url string, html string, digest int")).collect()
+    assert sorted(((r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in found), key=str) == sorted(
+        [(1, 99_000, "response", None)] * 2 + [(2, 99_000, "revisit", 1), (None, 99_000, "response", None), (None, 1, "response", None)]
+        + [(3, 1, "response", None)] * 2, key=str)
+    assert all(r["intact"] for r in found)
+    with pytest.raises(ValueError):
+        warc.write_archives(None, "", 1 << 24)
+
+
 def test_a_missing_segment_is_reported():
     import pandas as pd
     block = warc_format.response_block(b"x" * 5000)
@@ -300,6 +312,15 @@ def test_order_min_hash_sees_order_and_edits(spark):
     assert rows[4]["print"] == rows[5]["print"] != ""
 
 
+def test_texts_without_spaces_are_compared(spark):
+    rng = random.Random(4)
+    text, other = ("".join(rng.choices("abcdefghijklmnop天地玄黄", k=900)) for _ in range(2))
+    prints = [order_min_hash.order_min_hash(F.lit(t)) for t in (text, text[:600] + other[:300], other)]
+    edited, unrelated = spark.range(1).select(order_min_hash.likeness(prints[0], prints[1]),
+                                              order_min_hash.likeness(prints[0], prints[2])).first()
+    assert edited > 0.3 > 0.05 >= unrelated
+
+
 # --------------------------------------------------------------- main text
 
 def test_main_text_follows_the_host(spark):
@@ -403,6 +424,17 @@ def test_accounts_end_where_their_country_ends_them():
 
 # ---------------------------------------------------------------- pipeline
 
+def test_repeated_rows_stay_once_and_are_mixed_one_by_one(spark, odd_dir):
+    text = " ".join(_words(7, 50))
+    rows = [(1, text), (1, text), (2, text), (3, " ".join(_words(8, 50))), (3, " ".join(_words(9, 50)))]
+    docs = spark.createDataFrame([(k, t, "en", "s", 0, 0, "") for k, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long, copies int, component_id string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, odd_dir).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == sorted([rows[0], *rows[3:]])
+    mixed = corpus_pipeline.mix_sources(spark, docs, odd_dir)
+    assert [r["copies"] for r in mixed.collect()] == [1] * 5
+
+
 def test_pipeline_on_odd_documents(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES:
