@@ -8,12 +8,12 @@ n_chars. Null texts have no language and leave with the first stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.llm import decontamination, language, mixing, near_copies, personal_data
 from quotelake.operators.joins import join_bounded
-from quotelake.session import fresh_dir
+from quotelake.session import checkpointed, fresh_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # Below this mean probability the network has not recognised a language.
@@ -29,10 +29,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-copy group."""
-    groups = near_copies.near_copy_groups(docs)
+    """Keep the document with the smallest id of each near-copy group, and one of its rows."""
+    groups = checkpointed(near_copies.near_copy_groups(docs))
     copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return join_bounded(docs.select(COLUMNS), copies, ["doc_id"], "left_anti")
+    kept = join_bounded(docs.select(COLUMNS), copies, ["doc_id"], "left_anti")
+    repeated = checkpointed(groups.groupBy("doc_id", "fingerprint").count().where("count > 1").select("doc_id").distinct())
+    if repeated.isEmpty():
+        return kept
+    once = join_bounded(kept, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return join_bounded(kept, repeated, ["doc_id"], "left_anti").unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +56,12 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix takes, with the number of copies of each."""
     sizes = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
-    taken = mixing.mix(sizes).where(F.col("copies") > 0).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.select(COLUMNS).join(taken, "doc_id")
+    # Rows that repeat an id are mixed one by one, so each takes one of the results for it.
+    taken = mixing.mix(sizes).where(F.col("copies") > 0).groupBy("doc_id").agg(
+        F.sort_array(F.collect_list("copies"), asc=False).alias("taken"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    mixed = docs.select(COLUMNS).join(taken, "doc_id").withColumn("copies", F.get("taken", place - 1))
+    return mixed.where("copies IS NOT NULL").drop("taken")
 
 
 STAGES = [
