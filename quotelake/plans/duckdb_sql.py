@@ -357,3 +357,38 @@ latest AS (SELECT max(CAST(loaded_at AS DATE)) AS batch FROM valid)
 SELECT trade_date, trade_date < batch - 21 AS settled, n_batches,
        CASE WHEN trade_date < batch - 21 THEN 1 ELSE n_batches END AS n_folders, n_ticks
 FROM days, latest"""
+
+PRICE_PROFILES = f"""
+WITH {VALID_TICKS}
+SELECT ticker, trade_date, price, count(*) AS n_readings, min(ts) AS first_ts, max(ts) AS last_ts
+FROM valid GROUP BY ALL
+"""
+
+COLLECTION_OUTAGES = r"""
+WITH sweeps AS (
+  SELECT DISTINCT split_part(source_file, '/', 1) AS collector,
+    try_strptime(regexp_extract(source_file, '/file-(\d{4}-\d{2}-\d{2}-\d{2}-\d{2})\.csv$', 1), '%Y-%m-%d-%H-%M') AS ended
+  FROM quote_ticks),
+named AS (SELECT * FROM sweeps WHERE ended IS NOT NULL),
+hours AS (
+  SELECT h, row_number() OVER (ORDER BY h) AS n
+  FROM (SELECT unnest(generate_series(min(ended)::DATE::TIMESTAMP, max(ended)::DATE + INTERVAL 23 HOUR, INTERVAL 1 HOUR)) AS h FROM named)
+  WHERE isodow(h) <= 5 AND hour(h) BETWEEN 8 AND 19),
+missed AS (
+  SELECT collector, h, n - row_number() OVER (PARTITION BY collector ORDER BY n) AS island
+  FROM (SELECT DISTINCT collector FROM named) c CROSS JOIN hours
+  WHERE NOT EXISTS (SELECT 1 FROM named s WHERE s.collector = c.collector AND date_trunc('hour', s.ended) = h))
+SELECT collector, min(h) AS outage_start, max(h) + INTERVAL 1 HOUR AS outage_end, count(*) AS n_missed
+FROM missed GROUP BY collector, island
+"""
+
+HOURLY_PRICE_PANEL = f"""
+WITH {VALID_TICKS},
+t AS (SELECT * FROM valid WHERE price IS NOT NULL),
+panel AS (SELECT * FROM (SELECT DISTINCT date_trunc('hour', ts) AS hour_start FROM t)
+  JOIN (SELECT ticker, date_trunc('hour', min(ts)) AS first FROM t GROUP BY ticker) ON hour_start >= first),
+last AS (SELECT ticker, ts, max(price) AS price FROM t GROUP BY ticker, ts)
+SELECT p.ticker, hour_start, price, ts AS price_ts, ts < hour_start AS is_carried
+FROM (SELECT *, hour_start + INTERVAL '3599.999999 seconds' AS hour_end FROM panel) p
+ASOF JOIN last l ON p.ticker = l.ticker AND p.hour_end >= l.ts
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.operators import coverage
 from quotelake.operators import files as FL
 from quotelake.operators import quality as QA
 from quotelake.operators.ticks import tick_rejects as _rejects
@@ -112,3 +113,13 @@ def compact_snapshots(spark: SparkSession, data_dir: str, daily_root: str | None
     root = daily_root or f"{fresh_dir(spark, 'daily')}/daily"
     compact(spark, landing.quote_ticks(spark, data_dir), root)
     return read_daily(spark, root).select("file_day", "date", "codigo", "price")
+
+
+def collection_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each collector was down, and for how many scheduled sweeps."""
+    return coverage.outages(landing.quote_ticks(spark, data_dir))
+
+
+def hourly_price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A price for every ticker and hour, carried on where a quote failed."""
+    return coverage.hourly_panel(inputs.ticks(spark, data_dir))

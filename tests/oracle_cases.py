@@ -43,5 +43,8 @@ CASES = {
     "quote_sweep": (quotes.quote_sweep, sql.QUOTE_TICKS_FROM_PAGES),
     "quote_parse_failures": (quotes.quote_parse_failures, sql.QUOTE_PAGE_FAILURES),
     "quote_success_rate": (quotes.quote_success_rate, sql.QUOTE_SUCCESS_RATE),
+    "price_profile_store": (refine.price_profile_store, sql.PRICE_PROFILES),
+    "collection_outages": (monitoring.collection_outages, sql.COLLECTION_OUTAGES),
+    "hourly_price_panel": (monitoring.hourly_price_panel, sql.HOURLY_PRICE_PANEL),
     "tick_store_compaction": (tick_store.tick_store_compaction, sql.TICK_STORE_DAYS),
 }
