@@ -392,3 +392,12 @@ SELECT p.ticker, hour_start, price, ts AS price_ts, ts < hour_start AS is_carrie
 FROM (SELECT *, hour_start + INTERVAL '3599.999999 seconds' AS hour_end FROM panel) p
 ASOF JOIN last l ON p.ticker = l.ticker AND p.hour_end >= l.ts
 """
+
+# The first reading of a day that stands five percent or more away from its open.
+MOVE_ALERTS = f"""WITH {VALID_TICKS}, {_MOVES},
+away AS (
+  SELECT ticker, trade_date, ts AS alert_ts, open_price, price,
+         round((price - open_price) * 100 / nullif(open_price, 0), 2) + 0.0 AS move_pct
+  FROM valid JOIN moves USING (ticker, trade_date))
+SELECT * FROM away WHERE abs(move_pct) >= 5
+QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY alert_ts, price DESC) = 1"""

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake import schemas
+from quotelake.operators import alerts as A
 from quotelake.operators import quotes as Q
 from quotelake.operators.files import compaction_rows
 from quotelake.operators.ticks import valid_ticks
 from quotelake.functions.timeparts import round_to_minute
 from quotelake.plans.compaction import DAILY_SCHEMA
 from quotelake.plans.refine import own_table, quarantine, read_bars, refresh_recompute
+from quotelake.session import checkpointed
 from quotelake.sources.landing import read_or_empty
 
 
@@ -95,7 +97,7 @@ def start_quote_extraction(spark: SparkSession, pages_dir: str, out_root: str,
         if days:
             seen = (read_or_empty(session, ticks_path, tick_schema)
                     .where(F.col("fetch_date").isin(days)).select("page_id"))
-            (fresh.join(seen, "page_id", "left_anti").write.mode("append")
+            (fresh.join(seen, "page_id", "left_anti").hint("rebalance", "fetch_date").write.mode("append")
              .partitionBy("fetch_date").parquet(ticks_path))
         pages.unpersist()
 
@@ -172,3 +174,53 @@ def hourly_bars_watermarked(spark: SparkSession, landing_dir: str, out_root: str
               .outputMode("append").option("path", f"{out_root}/hourly"))
     _start(writer, f"{out_root}/_checkpoint", True, "1 minute").awaitTermination()
     return read_or_empty(spark, f"{out_root}/hourly", bars.schema)
+
+
+# ------------------------------------------------------- move alerts
+
+_RECORDS = "ticker string, ts timestamp_ntz, price double, trade_date date, batch_id string"
+_ALERTS = "ticker string, alert_ts timestamp_ntz, open_price double, price double, move_pct double, trade_date date"
+
+
+def start_move_alerts(spark: SparkSession, landing_dir: str, out_root: str, limit_pct: float = 5.0,
+                      available_now: bool = True, interval: str = "1 minute",
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the first large move of every ticker-day up to date as snapshot files land.
+
+    A micro-batch stores its record ticks under its own batch id, so a replayed one
+    replaces them. The alerts of the days it touches are then derived from the
+    records of all batches; late ticks can correct or withdraw them.
+    """
+    store, alerts = f"{out_root}/records", f"{out_root}/alerts"
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        records = checkpointed(A.record_ticks(valid_ticks(batch)))
+        days = [r[0] for r in records.select("trade_date").distinct().collect()]
+        if not days:
+            return
+        (records.withColumn("batch_id", F.lit(f"{batch_id:010d}")).hint("rebalance", "trade_date")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("trade_date", "batch_id")
+         .parquet(store))
+        # Only the folders of these days are listed, however long the history.
+        stored = (batch.sparkSession.read.schema(_RECORDS).option("basePath", store)
+                  .parquet(*[f"{store}/trade_date={day}" for day in days]))
+        # Days without an alert have rows too, so that a withdrawn alert is replaced.
+        (A.move_alerts(A.record_ticks(stored), limit_pct).hint("rebalance", "trade_date")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("trade_date").parquet(alerts))
+
+    stream = _file_stream(spark, landing_dir, schemas.QUOTE_TICKS, max_files_per_trigger)
+    return _start(stream.writeStream.foreachBatch(update), f"{out_root}/_checkpoint", available_now, interval)
+
+
+def read_move_alerts(spark: SparkSession, out_root: str) -> DataFrame:
+    """The alerts that stand, given what has arrived so far."""
+    return read_or_empty(spark, f"{out_root}/alerts", _ALERTS).where("alert_ts IS NOT NULL").select(
+        "ticker", "trade_date", "alert_ts", "open_price", "price", "move_pct")
+
+
+def move_alerts(spark: SparkSession, landing_dir: str, out_root: str, limit_pct: float = 5.0,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process every landed file, then return the standing alerts."""
+    start_move_alerts(spark, landing_dir, out_root, limit_pct,
+                      max_files_per_trigger=max_files_per_trigger).awaitTermination()
+    return read_move_alerts(spark, out_root)
