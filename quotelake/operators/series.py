@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,6 +70,14 @@ def moving_averages(moves: DataFrame, short: int = 5, long: int = 20) -> DataFra
                         sma(short).alias(f"sma_{short}"), sma(long).alias(f"sma_{long}"))
 
 
+def breakouts(bars: DataFrame, rows: int = 20) -> DataFrame:
+    """Days that close above every price of the ticker's previous ``rows`` days with data."""
+    before = _by_day().rowsBetween(-rows, -1)
+    high = F.when(F.count(F.lit(1)).over(before) == rows, F.max("price_max").over(before))
+    return (bars.select("ticker", "trade_date", "close_price", high.alias("previous_high"))
+            .where("close_price > previous_high"))
+
+
 def log_returns(moves: DataFrame) -> DataFrame:
     """r = ln(close / previous close), null unless both closes are positive."""
     prev = F.lag("close_price").over(_by_day())
@@ -94,13 +101,7 @@ EMA_SCHEMA = StructType([StructField("ticker", StringType()), StructField("trade
 def _ema_of_ticker(alpha: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("trade_date")
-        out, prev = [], None
-        for close in pdf["close_price"].to_numpy(dtype=float, na_value=np.nan):
-            if not np.isnan(close):
-                prev = close if prev is None else alpha * close + (1 - alpha) * prev
-            out.append(prev)
-        return pdf.assign(ema_10=pd.array(out, dtype="Float64"))[
-            ["ticker", "trade_date", "close_price", "ema_10"]]
+        return pdf.assign(ema_10=pdf["close_price"].astype(float).ewm(alpha=alpha, adjust=False, ignore_na=True).mean())
     return run
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from quotelake.operators import bars as B
 from quotelake.operators import pairs as P
 from quotelake.operators import series as S
-from quotelake.plans import inputs
-from quotelake.session import checkpointed
+from quotelake.plans import catalog, inputs
+from quotelake.plans.refine import own_table
+from quotelake.session import checkpointed, fresh_dir
 
 
 def _moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,16 @@ def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.moving_averages(_moves(spark, data_dir))
 
 
+def breakout_days(spark: SparkSession, data_dir: str, path: str | None = None, table: str | None = None) -> DataFrame:
+    """Days closing above every price of the previous twenty.
+
+    The bars are stored as a table bucketed by ticker, which this and other series per
+    ticker read without a shuffle. Give ``path`` and ``table`` to keep it under a known name."""
+    path = path or fresh_dir(spark, "bars_by_ticker")
+    table = catalog.publish_by_ticker(inputs.fact(spark, data_dir), table or own_table("bars_by_ticker", path), path)
+    return S.breakouts(spark.table(table))
+
+
 def rolling_volatility_20d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample deviation of the last 20 daily log returns, where all exist."""
     return S.rolling_volatility(_moves(spark, data_dir), 20)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import batched
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotelake.sources.landing import path_exists
@@ -74,3 +74,18 @@ def add_partitions(spark: SparkSession, name: str, locations: dict[str, str], da
     for some in batched(locations.items(), 100):
         parts = " ".join(f"PARTITION ({part}) LOCATION '{path}'" for part, path in some)
         spark.sql(f"ALTER TABLE `{database}`.`{name}` ADD IF NOT EXISTS {parts}")
+
+
+def publish_by_ticker(bars: DataFrame, name: str, path: str, buckets: int = 64, database: str = DATABASE) -> str:
+    """Write ``bars`` to ``path`` as a table bucketed by ticker, each bucket one file in
+    order of ticker and day.
+
+    Windows, groups and joins per ticker then need no shuffle, and a lookup of one ticker
+    reads one file, of which row groups of other tickers are skipped. A bucket holds whole
+    tickers, a row per day each, so its size does not depend on the volume of ticks.
+    """
+    spark = bars.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    (bars.repartition(buckets, "ticker").write.mode("overwrite").format("parquet").option("path", path)
+     .bucketBy(buckets, "ticker").sortBy("ticker", "trade_date").saveAsTable(f"`{database}`.`{name}`"))
+    return f"{database}.{name}"

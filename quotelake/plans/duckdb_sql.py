@@ -401,3 +401,11 @@ away AS (
   FROM valid JOIN moves USING (ticker, trade_date))
 SELECT * FROM away WHERE abs(move_pct) >= 5
 QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY alert_ts, price DESC) = 1"""
+
+# Closes above every price of the ticker's previous twenty days with data.
+BREAKOUT_DAYS = f"""WITH {VALID_TICKS}, days AS (
+  SELECT ticker, trade_date, last(price ORDER BY ts, price NULLS FIRST) AS close_price, max(price) AS high
+  FROM valid GROUP BY ticker, trade_date)
+SELECT ticker, trade_date, close_price, max(high) OVER w AS previous_high FROM days
+WINDOW w AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+QUALIFY count(*) OVER w = 20 AND close_price > max(high) OVER w"""

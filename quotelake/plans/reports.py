@@ -78,8 +78,10 @@ def day_listing(spark: SparkSession, data_dir: str, day: dt.date = LISTING_DAY)
 
 
 def fact_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """Any five rows of the fact."""
-    return inputs.fact(spark, data_dir).limit(n)
+    """Any five rows of the fact; only the weeks and tickers of some ticker-days are reduced to bars."""
+    some = inputs.ticks(spark, data_dir).select("ticker", "trade_date").distinct().limit(n).collect()
+    bars = inputs.fact(spark, data_dir, sorted({r["trade_date"] for r in some}))
+    return bars.where(F.col("ticker").isin([r["ticker"] for r in some])).limit(n)
 
 
 def dimension_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 READING_COLUMNS = ["date", "codigo", "price"]
-# A sweep that Spark wrote is a folder of part files, named after the sweep.
-_PART_FILE = r"sweep=(file-[^/]*\.csv)/part-[^/]*\z"
 
 
 def file_readings(content: bytes) -> list[list[str | None]]:
@@ -49,12 +47,9 @@ def snapshot_readings(files: DataFrame) -> DataFrame:
                        "loaded_at")
 
 
-def read_snapshot_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Raw rows of the snapshot CSVs below ``paths``, whether single files of
-    a collector or sweeps written by Spark. The parts of a written sweep share
-    its name as ``source_file``, and each numbers its own lines."""
+def read_snapshot_files(spark: SparkSession, root: str, names: str = "file-*.csv") -> DataFrame:
+    """Raw rows of the snapshot CSVs below ``root`` whose names match the pattern ``names``."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-             .option("pathGlobFilter", "{file,part}-*.csv").load(paths))
-    return snapshot_readings(files.select(F.regexp_replace("path", _PART_FILE, "$1").alias("path"),
-                                          F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+             .option("pathGlobFilter", names).load(root))
+    return snapshot_readings(files.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
                                           "content"))

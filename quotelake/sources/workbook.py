@@ -4,7 +4,8 @@ Each workbook is one binary file; the decode of its first sheet runs on an
 executor (standard-library ``zipfile`` and ``xml.etree``), one file per
 call, and yields one row per sheet row, blank rows included, with the
 cell text of the requested columns. Shared strings, inline strings and
-omitted cells are handled.
+omitted cells are handled. The sheet is read row by row, so memory holds its
+shared strings but never all of its rows.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import batched
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -27,6 +29,7 @@ _REL_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}
 # Sheet columns of the classification workbook after its unnamed column A.
 CLASSIFICATION_COLUMNS = ["sector", "subsector", "segment", "trading_name", "issuer_code",
                           "listing_segment"]
+_ROWS_PER_BATCH = 10_000
 
 
 def _column_index(ref: str) -> int:
@@ -54,44 +57,54 @@ def _first_sheet_path(book: zipfile.ZipFile) -> str:
     return "xl/worksheets/sheet1.xml"
 
 
-def sheet_rows(content: bytes) -> list[tuple[int, list[str | None]]]:
+def _elements(book: zipfile.ZipFile, path: str, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements ``tag`` of one part of the workbook, each dropped after its use."""
+    name, parents = f"{{{_NS['m']}}}{tag}", []
+    with book.open(path) as part:
+        for event, node in ElementTree.iterparse(part, ("start", "end")):
+            if event == "start":
+                parents.append(node)
+                continue
+            parents.pop()
+            if node.tag == name:
+                yield node
+                parents[-1].clear()
+
+
+def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
+    kind, value = cell.get("t"), cell.findtext("m:v", None, _NS)
+    if kind == "inlineStr":
+        node = cell.find("m:is", _NS)
+        return None if node is None else _text(node)
+    return shared[int(value)] if kind == "s" and value is not None else value
+
+
+def sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
     """(row number, cell texts by column index) for every row of the first
-    sheet, from row 1 to the last used row."""
+    sheet, from row 1 to the last used row. A row ends with its last cell."""
     book = zipfile.ZipFile(io.BytesIO(content))
-    shared = []
-    if "xl/sharedStrings.xml" in book.namelist():
-        root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
-        shared = [_text(si) for si in root.findall("m:si", _NS)]
-    sheet = ElementTree.fromstring(book.read(_first_sheet_path(book)))
-    rows: dict[int, dict[int, str | None]] = {}
-    for row in sheet.iterfind("m:sheetData/m:row", _NS):
-        number = int(row.get("r") or max(rows, default=0) + 1)
-        cells = rows.setdefault(number, {})
-        for pos, cell in enumerate(row.findall("m:c", _NS)):
-            col = _column_index(cell.get("r")) if cell.get("r") else pos
-            kind, value = cell.get("t"), cell.find("m:v", _NS)
-            if kind == "s" and value is not None:
-                cells[col] = shared[int(value.text)]
-            elif kind == "inlineStr":
-                node = cell.find("m:is", _NS)
-                cells[col] = _text(node) if node is not None else None
-            else:
-                cells[col] = value.text if value is not None else None
-    last = max(rows, default=0)
-    width = max((max(c, default=-1) for c in rows.values()), default=-1) + 1
-    return [(n, [rows.get(n, {}).get(i) for i in range(width)]) for n in range(1, last + 1)]
+    strings = "xl/sharedStrings.xml"
+    shared = [_text(item) for item in _elements(book, strings, "si")] if strings in book.namelist() else []
+    last = 0
+    for row in _elements(book, _first_sheet_path(book), "row"):
+        number = int(row.get("r") or last + 1)
+        yield from ((blank, []) for blank in range(last + 1, number))
+        cells = {_column_index(cell.get("r")) if cell.get("r") else place: _cell_text(cell, shared)
+                 for place, cell in enumerate(row.findall("m:c", _NS))}
+        yield number, [cells.get(i) for i in range(max(cells, default=-1) + 1)]
+        last = number
 
 
 def _decoder(columns: list[str], first_column: int):
+    def values(path: str, number: int, cells: list[str | None]) -> list:
+        wanted = cells[first_column:first_column + len(columns)]
+        return [path, number, *(text or None for text in wanted), *[None] * (len(columns) - len(wanted))]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                out = []
-                for number, cells in sheet_rows(bytes(content)):
-                    values = [cells[first_column + i] if first_column + i < len(cells) else None
-                              for i in range(len(columns))]
-                    out.append([path, number, *(v or None for v in values)])
-                yield pd.DataFrame(out, columns=["source_file", "row_no", *columns])
+                for rows in batched(sheet_rows(bytes(content)), _ROWS_PER_BATCH):
+                    yield pd.DataFrame([values(path, *row) for row in rows], columns=["source_file", "row_no", *columns])
     return run
 
 

@@ -18,6 +18,7 @@ CASES = {
     "opening_gaps": (analytics.opening_gaps, sql.OPENING_GAPS),
     "weekday_profile": (analytics.weekday_profile, sql.WEEKDAY_PROFILE),
     "moving_averages": (analytics.moving_averages, sql.MOVING_AVERAGES),
+    "breakout_days": (analytics.breakout_days, sql.BREAKOUT_DAYS),
     "rolling_volatility_20d": (analytics.rolling_volatility_20d, sql.ROLLING_VOLATILITY_20D),
     "price_trend_fit": (analytics.price_trend_fit, sql.PRICE_TREND_FIT),
     "weekly_bars_calendar": (analytics.weekly_bars_calendar, sql.WEEKLY_BARS_CALENDAR),

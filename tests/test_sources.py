@@ -1,4 +1,5 @@
 import datetime as dt
+import tracemalloc
 import zipfile
 
 from pyspark.sql import functions as F
@@ -91,6 +92,19 @@ def test_composition_folder_and_listing(spark, tmp_path):
     assert set(listed) == {"portfolio-09-03-26.csv", "portfolio-10-03-26.csv", "README.txt"}
 
 
+def test_memory_stays_flat_on_a_long_sheet(tmp_path):
+    def peak(n_rows):
+        book = tmp_path / f"{n_rows}.xlsx"
+        _workbook(book, {n: {"B": ("s", 0), "C": ("n", str(n))} for n in range(1, n_rows + 1)}, ["Consumo"])
+        content = book.read_bytes()
+        tracemalloc.start()
+        assert sum(cells[1:] == ["Consumo", str(n)] for n, cells in sheet_rows(content)) == n_rows
+        top = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return top
+    assert peak(40_000) < 1.5 * peak(4_000)
+
+
 def test_snapshot_csv_round_trip_and_compaction(spark, tmp_path):
     # Invented fetches: the last of an hour names its file, accepted or not.
     pages = spark.createDataFrame(
