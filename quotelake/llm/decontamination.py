@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.llm.templates import WINDOW, literal_tokens, literal_windows, template_windows
@@ -119,27 +119,49 @@ def _best(hits: Column, windows: Column) -> Column:
     return apply(hits, windows)
 
 
+def _telling(items: DataFrame, min_coverage: float) -> DataFrame:
+    """For every reading of an item its number of ``windows``, and the ``hash`` of those shared with the
+    fewest other items, so many that no occurrence of ``min_coverage`` can lack them all."""
+    shared = items.groupBy("hash").agg(F.count("*").alias("shared"))
+    places = items.join(shared, "hash").groupBy("item_id", "reading", "item_position").agg(
+        F.max("shared").alias("shared"), F.collect_set("hash").alias("hashes"))
+    item = Window.partitionBy("item_id", "reading")
+    ranked = places.withColumn("rank", F.row_number().over(item.orderBy("shared", "item_position"))).withColumn(
+        "windows", F.count("*").over(item))
+    # The small addition is for rounding: one window more does no harm.
+    needed = F.col("windows") * (1 - min_coverage) + 1 + 1e-9
+    return ranked.where(F.col("rank") <= needed).select("item_id", "reading", "windows", F.explode("hashes").alias("hash"))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Returns
     doc_id, item_id, coverage (share of the item's windows found in one
     occurrence, the best one) and reparameterised (whether its slots hold other
-    values). Null and empty texts match nothing; repeated rows count once.
+    values). Null and empty texts match nothing; repeated rows count once; rows
+    without an id are left out.
+
+    Many items may begin with the same instruction. So pairs are first sought by the
+    windows that tell an item from others, and only these pairs are compared as a whole.
     """
-    items = checkpointed(_item_windows(benchmark))
+    items = checkpointed(_item_windows(benchmark.where(F.col("item_id").isNotNull())))
     lengths = [r["length"] for r in items.where(F.col("reading") == WHOLE).select("length").distinct().collect()]
+    hashes = items.select("hash").distinct()
     known = None
     if items.count() <= MOST_SHIPPED:
-        known = np.unique(items.select("hash").distinct().toPandas()["hash"].to_numpy(np.int64).view(np.uint64))
-    sizes = items.groupBy("item_id", "reading").agg(F.count_distinct("item_position").alias("windows"))
-    hits = (_document_windows(docs, lengths, known).join(items, "hash")
+        known = np.unique(hashes.toPandas()["hash"].to_numpy(np.int64).view(np.uint64))
+    windows = _document_windows(docs.where(F.col("doc_id").isNotNull()), lengths, known)
+    windows = checkpointed(windows if known is not None else windows.join(hashes, "hash", "left_semi"))
+    pairs = windows.select("doc_id", "hash").join(_telling(items, min_coverage), "hash").select(
+        "doc_id", "item_id", "reading", "windows").distinct()
+    hits = (windows.join(pairs, "doc_id").join(items, ["item_id", "reading", "hash"])
             .withColumn("shift", F.col("position") - F.col("item_position"))
-            .groupBy("doc_id", "item_id", "reading").agg(
+            .groupBy("doc_id", "item_id", "reading", "windows").agg(
                 F.collect_set(F.struct("item_position", "shift", "item_slots", "slots")).alias("hits"),
                 F.size(F.collect_set("item_position")).alias("places")))
     # No occurrence covers more than all hits together.
-    likely = hits.join(sizes, ["item_id", "reading"]).where(F.col("places") / F.col("windows") >= min_coverage)
+    likely = hits.where(F.col("places") / F.col("windows") >= min_coverage)
     return (likely.select("doc_id", "item_id", _best(F.col("hits"), F.col("windows")).alias("best"))
             .select("doc_id", "item_id", "best.coverage", "best.reparameterised").where(F.col("coverage") >= min_coverage)
             .groupBy("doc_id", "item_id").agg(

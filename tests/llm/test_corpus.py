@@ -201,6 +201,34 @@ def test_an_ordinary_phrase_is_no_short_question(spark):
         "I forgot what is the name of the capital of that country", "What is the name of the capital of Peru?"]) == {1: True}
 
 
+@pytest.mark.parametrize("shipped", [0, decontamination.MOST_SHIPPED])
+def test_items_with_a_common_instruction_equal_brute_force(spark, monkeypatch, shipped):
+    monkeypatch.setattr(decontamination, "MOST_SHIPPED", shipped)
+    rng = random.Random(8)
+    intro = "read the passage below with care and then choose the one answer that fits it best"
+    items = {k: f"{intro} {' '.join(_words(300 + k, rng.choice([3, 8, 20, 40])))}" for k in range(30)}
+    # The made-up documents hold whole items, the first or last part of one, or only the instruction.
+    texts = {None: items[0], 900: intro, 901: None}
+    for k, text in items.items():
+        words = text.split()
+        part = rng.choice([words, words[:len(words) * 2 // 3], words[len(words) // 3:]])
+        texts[k] = " ".join([*_words(400 + k, 15), *part, *_words(500 + k, 15)])
+
+    def windows(text):
+        words = (text or "").split()
+        return [" ".join(words[k:k + 8]) for k in range(len(words) - 7)]
+    expected = {}
+    for doc, text in texts.items():
+        held = set(windows(text))
+        for item, question in items.items():
+            coverage = np.mean([window in held for window in windows(question)])
+            if doc is not None and coverage >= 0.5:
+                expected[doc, item] = pytest.approx(coverage)
+    found = decontamination.contaminated(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
+                                         spark.createDataFrame([*items.items(), (None, intro)], "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]): r["coverage"] for r in found.collect()} == expected and len(expected) > 20
+
+
 # ------------------------------------------------------------------ mixing
 
 def test_targets_and_totals(spark):
