@@ -178,7 +178,7 @@ def redacted(text: Column) -> Column:
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data of every document: counts of the formal kinds, their
-    digest, and all spans as ``kind:start:end``."""
+    digest, all spans as ``kind:start:end``, and the scores of these. Null and empty texts have none."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
 
     def listed(found: Column) -> Column:
@@ -192,4 +192,4 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     found = docs.select("doc_id", spans(F.col("text")).alias("found"))
     return found.select("doc_id", *map(count, FORMAL_KINDS), F.sha2(listed(formal(F.col("found"))), 256).alias("base_sha256"),
-                        listed(F.col("found")).alias("spans"))
+                        listed(F.col("found")).alias("spans"), F.col("found.score").alias("scores"))
