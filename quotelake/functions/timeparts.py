@@ -48,7 +48,3 @@ def week_monday(day: Column) -> Column:
 def iso_week(day: Column) -> Column:
     """ISO-8601 week number."""
     return F.weekofyear(day)
-
-
-def ntz_from_date_hour(day: Column, hour: Column) -> Column:
-    return F.timestamp_add("HOUR", hour, day.cast("timestamp_ntz"))

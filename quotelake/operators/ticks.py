@@ -41,12 +41,3 @@ def tick_rejects(raw: DataFrame) -> DataFrame:
     """Rows that cannot become ticks, as given, with ``reason``."""
     return (classify(raw).where(F.col("reject_reason").isNotNull())
             .select(*RAW_COLUMNS, F.col("reject_reason").alias("reason")))
-
-
-def dedup_ticks(ticks: DataFrame) -> DataFrame:
-    """Drop repeated deliveries: rows of one file line are copies, keep one.
-
-    Shuffles on (source_file, row_index), a key with no hot values, with a
-    map-side partial distinct before the exchange.
-    """
-    return ticks.dropDuplicates(["source_file", "row_index"])
