@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.files import collector, sweep_end
+from quotelake.session import checkpointed
 
 # Sweeps are scheduled for each clock hour between these, from Monday to Friday.
 FIRST_HOUR, LAST_HOUR = 8, 20
@@ -37,12 +38,14 @@ def outages(raw: DataFrame) -> DataFrame:
     in the numbers that a collector delivered is an outage.
     """
     path = F.col("source_file")
-    sweeps = raw.select("source_file").distinct().select(collector(path).alias("collector"), sweep_end(path).alias("ended")).where(
+    # Kept before they are parsed, as Spark would otherwise parse the name in every row of a file.
+    names = checkpointed(raw.select("source_file").distinct())
+    sweeps = names.select(collector(path).alias("collector"), sweep_end(path).alias("ended")).where(
         "collector IS NOT NULL AND ended IS NOT NULL")
     day, hour = F.to_date("ended"), F.hour("ended")
     scheduled = (F.pmod(_days(day), F.lit(7)) < 5) & hour.between(FIRST_HOUR, LAST_HOUR - 1)
-    slots = sweeps.groupBy("collector", F.when(scheduled, _slot(day) + hour - FIRST_HOUR).alias("slot")).agg(
-        F.min(day).alias("first"), F.max(day).alias("last"))
+    slots = checkpointed(sweeps.groupBy("collector", F.when(scheduled, _slot(day) + hour - FIRST_HOUR).alias("slot")).agg(
+        F.min(day).alias("first"), F.max(day).alias("last")))
     span = slots.agg(_slot(F.min("first")).alias("begin"), _slot(F.max("last"), 1).alias("end"))
     # One row, so the join has a bound. Every collector is as good as present just outside the span.
     edges = slots.select("collector").distinct().join(F.broadcast(span)).select("collector", F.explode(F.array(F.col("begin") - 1, "end")).alias("slot"))
