@@ -22,16 +22,16 @@ def record_ticks(ticks: DataFrame) -> DataFrame:
     The records of several parts together give the records of all their ticks, and
     repeated rows change nothing.
     """
-    earlier = Window.partitionBy("ticker", "trade_date").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
-    moments = ticks.groupBy(*TICK_KEYS).agg(
-        F.collect_set(F.struct("price")).alias("readings"), F.min("price").alias("low"), F.max("price").alias("high"))
-    seen = moments.select(*TICK_KEYS, "readings", F.count(F.lit(1)).over(earlier).alias("moments_before"),
-                          F.min("low").over(earlier).alias("low_before"), F.max("high").over(earlier).alias("high_before"))
+    # A range of whole numbers can end before the moment itself, whose readings then don't count as earlier.
+    moment = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("ts"))
+    earlier = Window.partitionBy("ticker", "trade_date").orderBy(moment).rangeBetween(Window.unboundedPreceding, -1)
     price = F.col("price")
+    seen = ticks.select(*TICK_KEYS, "price").distinct().select(
+        *TICK_KEYS, "price", F.count(F.lit(1)).over(earlier).alias("readings_before"),
+        F.min("price").over(earlier).alias("low_before"), F.max("price").over(earlier).alias("high_before"))
     new_extreme = (price < F.col("low_before")) | (price > F.col("high_before"))
     first_price = F.col("low_before").isNull() & price.isNotNull()
-    return (seen.withColumn("price", F.explode("readings.price"))
-            .where((F.col("moments_before") == 0) | first_price | new_extreme).select(*TICK_KEYS, "price"))
+    return seen.where((F.col("readings_before") == 0) | first_price | new_extreme).select(*TICK_KEYS, "price")
 
 
 def move_alerts(records: DataFrame, limit_pct: float = 5.0) -> DataFrame:

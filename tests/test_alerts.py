@@ -46,6 +46,14 @@ def test_records_of_parts_give_the_alerts_of_all_ticks(spark, days):
         assert (got[f"T{i}"] if got[f"T{i}"][0] else None) == expected
 
 
+def test_records_gather_no_lists_of_prices(spark):
+    # A moment at which many collectors read a ticker has as many prices.
+    readings = [("T", DAY, _at(0), 100.0), *(("T", DAY, _at(1), 100.0 + i / 100) for i in range(-300, 300))]
+    records = A.record_ticks(spark.createDataFrame(readings * 2, _ROWS))
+    assert "collect_set" not in records._jdf.queryExecution().toString()
+    assert sorted(r["price"] for r in records.collect()) == sorted({r[3] for r in readings})
+
+
 def test_late_ticks_correct_and_withdraw_alerts(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
 
