@@ -16,7 +16,7 @@ DAILY_NAME = r"(?:^|/)daily-quotes-\d{4}-\d{2}-\d{2}\.parquet\z"
 
 
 def base_name(path: Column) -> Column:
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.substring_index(path, "/", -1)
 
 
 def collector(path: Column) -> Column:
