@@ -1,8 +1,9 @@
 """Collocations: phrases whose words occur together more often than apart.
 
 Phrases are counted in three passes, of one word, of two, and of three or more, each
-looking only at places whose parts were frequent in the pass before. The counts of all
-lengths then form one stream. Sorted by prefix, every phrase follows its own first
+looking only at places whose parts were frequent in the pass before. Before pairs are
+counted by their text, they are counted by a number of 30 bits, which takes few bytes, so
+that most rare pairs are never exchanged as text. The counts of all lengths then form one stream. Sorted by prefix, every phrase follows its own first
 parts, and sorted by suffix its last parts, so a single merge over each order finds
 the counts of the parts and the most frequent extension without any lookup table.
 """
@@ -29,6 +30,9 @@ _MARKS = b".,;:!?\n\v\f\r"
 # Upper-case letters become lower-case ones, and every mark between pieces a full stop.
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + _MARKS, bytes(range(97, 123)) + b"." * len(_MARKS))
 _STOP = b"."
+# Pairs of words are numbered in so many shares of so many numbers each.
+_SHARES, _SHARE_BITS = 1 << 10, 20
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _tokens(text: bytes) -> list[bytes]:
@@ -40,10 +44,81 @@ def _slot(lang: str, phrase: bytes, slots: int) -> int:
     return xxhash.xxh64_intdigest(phrase, xxhash.xxh32_intdigest(lang)) % slots
 
 
-def _counted(words: list[bytes], codes: np.ndarray, lengths: range,
-             frequent: Callable[[bytes], bool]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+def _portions(batches: Iterator[pa.RecordBatch], words_at_once: int) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
+    """The texts of a task as (lang, words, codes), for about ``words_at_once`` words at a time.
+    ``codes`` has the number in ``words`` of the word at every place, 0 being a stop."""
+    numbers: dict[str, dict[bytes, int]] = {}
+    places: dict[str, list[np.ndarray]] = {}
+
+    def held_texts() -> Iterator[tuple[str, list[bytes], np.ndarray]]:
+        for lang, parts in places.items():
+            yield lang, list(numbers[lang]), np.concatenate(parts)
+        numbers.clear()
+        places.clear()
+
+    held = 0
+    for batch in batches:
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
+            known = numbers.setdefault(lang, {_STOP: 0})
+            codes = np.array([known.setdefault(word, len(known)) for word in _tokens(text)], dtype=np.int32)
+            places.setdefault(lang, []).append(codes)
+            held += len(codes)
+            if held >= words_at_once:
+                yield from held_texts()
+                held = 0
+    yield from held_texts()
+
+
+def _pair_numbers(lang: str, words: list[bytes], codes: np.ndarray) -> np.ndarray:
+    """A number of 30 bits for the word at every place but the last with the next one."""
+    seed = xxhash.xxh32_intdigest(lang)
+    hashes = np.array([xxhash.xxh64_intdigest(word, seed) for word in words], dtype=np.uint64)[codes]
+    return ((hashes[:-1] * _ODD + hashes[1:]) * _ODD >> np.uint64(34)).astype(np.int64)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+
+
+def _pair_filter(docs: DataFrame, min_count: int, words_at_once: int, slots: int) -> np.ndarray:
+    """The slots of all pairs of words that may occur ``min_count`` times, as an array of fixed size.
+
+    Different pairs can have the same number, so a rare one may pass, but no frequent one is missed.
+    """
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words, codes in _portions(batches, words_at_once):
+            pairs = _pair_numbers(lang, words, codes)[(codes[:-1] > 0) & (codes[1:] > 0)]
+            number, count = np.unique(pairs, return_counts=True)
+            cells = np.stack([number & (1 << _SHARE_BITS) - 1, count]).astype("<u4").view(np.uint8).reshape(2, -1, 4)
+            share, start = np.unique(number >> _SHARE_BITS, return_index=True)
+            # Bytes of equal weight stand together, as most are zero and then take no room.
+            data = [cells[:, a:b].transpose(0, 2, 1).tobytes() for a, b in zip(start, [*start[1:], len(number)], strict=True)] if len(share) else []
+            yield pa.RecordBatch.from_arrays([pa.array(share, pa.int64()), pa.array(data, pa.binary())], names=["share", "cells"])
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, at = np.zeros(1 << _SHARE_BITS, dtype=np.int64), 0
+
+        def frequent() -> pa.RecordBatch:
+            found = np.flatnonzero(total >= min_count) + (at << _SHARE_BITS)
+            return pa.RecordBatch.from_arrays([pa.array(found % slots, pa.int64())], names=["slot"])
+        for batch in batches:
+            for share, data in zip(batch["share"].to_pylist(), batch["cells"].to_pylist(), strict=True):
+                if share != at:
+                    yield frequent()
+                    total[:], at = 0, share
+                planes = np.frombuffer(data, dtype=np.uint8).reshape(2, 4, -1)
+                number, count = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[:, :, 0]
+                total[number] += count
+        yield frequent()
+    cells = _texts(docs).mapInArrow(packed, "share long, cells binary").repartition("share").sortWithinPartitions("share")
+    return slot_filter(cells.mapInArrow(summed, "slot long"), slots)
+
+
+def _counted(words: list[bytes], codes: np.ndarray, lengths: range, frequent: Callable[[bytes], bool],
+             likely: np.ndarray | None = None) -> Iterator[tuple[list[bytes], np.ndarray]]:
     """The phrases of each length with their counts. ``codes`` has the number in ``words`` of the
-    word at every place, 0 being a stop; ``frequent`` tells which shorter phrases can be part of one.
+    word at every place, 0 being a stop; ``frequent`` tells which shorter phrases can be part of one,
+    and ``likely`` at which places a pair of words can be frequent.
     The phrase without words is counted before every word."""
     known, texts, count = codes.astype(np.int64), words[1:], np.bincount(codes, minlength=len(words))[1:]
     if 0 in lengths:
@@ -51,7 +126,8 @@ def _counted(words: list[bytes], codes: np.ndarray, lengths: range,
     for size in range(1, lengths[-1] + 1):
         if size > 1:
             # A phrase is counted where both its parts of one word less are known.
-            places = np.flatnonzero((known[:-1] > 0) & (known[1:] > 0))
+            both = (known[:-1] > 0) & (known[1:] > 0)
+            places = np.flatnonzero(both & likely if size == 2 and likely is not None else both)
             pairs = known[places] * (len(texts) + 1) + known[places + 1]
             _, first, number, count = np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)
             texts = [b" ".join([words[code] for code in codes[at:at + size].tolist()]) for at in places[first].tolist()]
@@ -63,35 +139,18 @@ def _counted(words: list[bytes], codes: np.ndarray, lengths: range,
             known = np.where(np.array([False, *map(frequent, texts)])[known], known, 0)
 
 
-def _counts(docs: DataFrame, lengths: range, words_at_once: int, frequent: np.ndarray | None = None) -> DataFrame:
-    """(lang, phrase, count) of all phrases whose shorter parts pass the filter ``frequent``."""
+def _counts(docs: DataFrame, lengths: range, words_at_once: int, frequent: np.ndarray | None = None,
+            pairs: np.ndarray | None = None) -> DataFrame:
+    """(lang, phrase, count) of all phrases whose shorter parts pass the filter ``frequent``, and whose pairs of words pass ``pairs``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers: dict[str, dict[bytes, int]] = {}
-        places: dict[str, list[np.ndarray]] = {}
-
-        def handed_on() -> Iterator[pa.RecordBatch]:
-            for lang, parts in places.items():
-                for texts, count in _counted(list(numbers[lang]), np.concatenate(parts), lengths,
-                                             lambda phrase, lang=lang: frequent[_slot(lang, phrase, len(frequent))]):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(texts), pa.string()), pa.array(texts, pa.binary()).cast(pa.string()),
-                         pa.array(count, pa.int64())], names=["lang", "phrase", "count"])
-            numbers.clear()
-            places.clear()
-
-        held = 0
-        for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                known = numbers.setdefault(lang, {_STOP: 0})
-                codes = np.array([known.setdefault(word, len(known)) for word in _tokens(text)], dtype=np.int32)
-                places.setdefault(lang, []).append(codes)
-                held += len(codes)
-                if held >= words_at_once:
-                    yield from handed_on()
-                    held = 0
-        yield from handed_on()
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return texts.mapInArrow(count, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(
+        for lang, words, codes in _portions(batches, words_at_once):
+            likely = None if pairs is None else pairs[_pair_numbers(lang, words, codes) % len(pairs)]
+            for texts, count in _counted(words, codes, lengths,
+                                         lambda phrase, lang=lang: frequent[_slot(lang, phrase, len(frequent))], likely):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(texts), pa.string()), pa.array(texts, pa.binary()).cast(pa.string()),
+                     pa.array(count, pa.int64())], names=["lang", "phrase", "count"])
+    return _texts(docs).mapInArrow(count, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(
         F.sum("count").alias("count"))
 
 
@@ -167,9 +226,10 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = M
     words = checkpointed(_counts(docs, range(2), words_at_once).where(often | (F.col("phrase") == "")))
     totals = words.where(F.col("phrase") == "").select("lang", F.col("count").alias("n"))
     stream = words.where(F.col("phrase") != "")
+    pairs = _pair_filter(docs, min_count, words_at_once, filter_slots)
     for lengths in (range(2, 3), range(3, max_words + 1)):
         if lengths:
-            longer = _counts(docs, lengths, words_at_once, _filter(stream, filter_slots))
+            longer = _counts(docs, lengths, words_at_once, _filter(stream, filter_slots), pairs)
             stream = stream.unionByName(checkpointed(longer.where(often)))
     forward = F.split("phrase", " ")
     stream = stream.select("lang", "phrase", "count", F.lit(0).cast("long").alias("extended"),
