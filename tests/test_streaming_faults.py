@@ -63,6 +63,21 @@ def test_watermark_drops_ticks_later_than_the_threshold(spark, tmp_path):
     assert dt.datetime(2026, 3, 9, 9) not in bars  # arrived after the watermark passed it
 
 
+def test_hourly_bars_sort_few_files_at_a_time(spark, tmp_path, monkeypatch):
+    sessions, real = [], S._file_stream
+    monkeypatch.setattr(S, "_file_stream", lambda session, *args: sessions.append(session) or real(session, *args))
+    landing, large = str(tmp_path / "landing"), str(tmp_path / "large")
+    _raw(spark, [("2026-03-09 10:05:00", "AAAA3", 1.0)]).write.parquet(landing)
+    spark.range(0, 3_000_000, 1, 5).selectExpr("rand(1) AS price").write.parquet(large)  # 5 files of about 5 MB
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        S.hourly_bars_watermarked(spark, landing, str(tmp_path / "out"))
+        assert spark.read.parquet(large).rdd.getNumPartitions() == 1  # other readers keep their settings
+        assert sessions[0].read.parquet(large).rdd.getNumPartitions() >= 5
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_quote_stream_restart_after_a_crash_adds_no_duplicates(spark, tmp_path, monkeypatch):
     from quotelake.schemas import QUOTE_PAGES
     landing, out = str(tmp_path / "pages"), str(tmp_path / "out")
