@@ -29,7 +29,8 @@ def classify(raw: DataFrame) -> DataFrame:
 
 def valid_ticks(raw: DataFrame) -> DataFrame:
     """Typed ticks: source_file, row_index, ticker, ts, trade_date, price, loaded_at."""
-    ts = parse_tick_time(F.col("date"))
+    # A filter on a column moves below it and would parse each text twice; it does not move below an exploded list.
+    ts = F.explode(F.array(parse_tick_time(F.col("date"))))
     return (raw.where(F.col("codigo").isNotNull())
             .withColumn("ts", ts)
             .where(F.col("ts").isNotNull())

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators import profiles as P
-from quotelake.session import checkpointed
 from quotelake.sources import landing
 
 _STORED = ("ticker string, price double, n_readings bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, "
@@ -22,11 +21,14 @@ _STORED = ("ticker string, price double, n_readings bigint, first_ts timestamp_n
 
 def write_batches(ticks: DataFrame, path: str) -> list[dt.date]:
     """Store the profiles of valid ticks with their ``batch_id``; returns the trade days they touch."""
-    parts = checkpointed(P.price_profile(ticks, "batch_id"))
+    parts = P.price_profile(ticks, "batch_id").persist()
     # Rebalancing gathers a day in one file, and splits a day too large for one task.
-    (parts.hint("rebalance", "trade_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("trade_date", "batch_id").parquet(path))
-    return sorted(r[0] for r in parts.select("trade_date").distinct().collect())
+    try:
+        (parts.hint("rebalance", "trade_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("trade_date", "batch_id").parquet(path))
+        return sorted(r[0] for r in parts.select("trade_date").distinct().collect())
+    finally:
+        parts.unpersist()
 
 
 def read_profile(spark: SparkSession, path: str, days: Collection[dt.date] | None = None) -> DataFrame:

@@ -54,3 +54,15 @@ def test_a_killed_first_write_wins_run_can_be_repeated(spark, tmp_path, monkeypa
     assert refine.refine_first_write_wins(spark, raw, none, bars, rejects).count() == 3
     assert [r["n_readings"] for r in refine.read_bars(spark, bars).collect()] == [1] * 4
     assert refine.refine_first_write_wins(spark, raw, none, bars, rejects).count() == 0
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_time_texts_are_parsed_once_and_profiles_exchanged_once(spark, tmp_path):
+    ticks, path = _ticks(spark), str(tmp_path / "profiles")
+    assert _plan(ticks.select("ticker", "ts", "trade_date")).count("RLIKE") == 1
+    assert profiles.write_batches(ticks, path) == [dt.date(2026, 3, day) for day in (9, 10, 11, 17)]
+    assert profiles.write_batches(ticks.where("price < 0"), path) == []
+    assert _plan(P.profile_stats(profiles.read_profile(spark, path))).count("Exchange") == 1
