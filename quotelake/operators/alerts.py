stream_move_alerts: exchange ticks once to find record prices

Symptom: Keeping move alerts up to date shuffled each micro-batch of ticks twice, more than eight times what it reads from storage.
Evidence: Repeated readings were dropped in an exchange by all four columns, then all ticks were exchanged again by ticker and day for the running extremes. Over 16.1 million ticks (0.06 GB) the query shuffled 812 MB, 310 MB of it to stage the files.
Fix: Ticks are exchanged by ticker and day only. Repeats stand side by side in the order that the running extremes need anyway, and are dropped there. The day's order uses the time itself, so no second copy of it is shuffled.
Effect: at 1 GB of input CPU 1593 -> 1372 s, shuffle 7.49 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 403 -> 109 MB; at 6 GB of input CPU 7467 -> 5300 s, shuffle 35.79 -> 27.50 GB, spill 22.40 -> 17.88 GB, read 11.00 -> 11.00 GB, longest task 64 -> 26 s, peak JVM execution memory of a task 1141 -> 1074 MB; with hot keys, at 1 GB of input CPU 1855 -> 1486 s, shuffle 7.63 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 403 -> 109 MB.

@@ -22,16 +22,20 @@ def record_ticks(ticks: DataFrame) -> DataFrame:
     The records of several parts together give the records of all their ticks, and
     repeated rows change nothing.
     """
-    # A range of whole numbers can end before the moment itself, whose readings then don't count as earlier.
-    moment = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("ts"))
-    earlier = Window.partitionBy("ticker", "trade_date").orderBy(moment).rangeBetween(Window.unboundedPreceding, -1)
+    # Repeated readings stand side by side in this order, which also serves the running extremes below.
+    in_order = Window.partitionBy("ticker", "trade_date").orderBy("ts", "price")
     price = F.col("price")
-    seen = ticks.select(*TICK_KEYS, "price").distinct().select(
-        *TICK_KEYS, "price", F.count(F.lit(1)).over(earlier).alias("readings_before"),
-        F.min("price").over(earlier).alias("low_before"), F.max("price").over(earlier).alias("high_before"))
+    repeated = (F.lag("ts").over(in_order) == F.col("ts")) & F.lag("price").over(in_order).eqNullSafe(price)
+    readings = ticks.select(*TICK_KEYS, "price", F.coalesce(repeated, F.lit(False)).alias("repeated")).where("NOT repeated")
+    earlier = ("OVER (PARTITION BY ticker, trade_date ORDER BY ts"
+               " RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING)")
+    seen = readings.selectExpr(*TICK_KEYS, "price", f"count(*) {earlier} AS readings_before",
+                               f"min(price) {earlier} AS low_before", f"max(price) {earlier} AS high_before")
     new_extreme = (price < F.col("low_before")) | (price > F.col("high_before"))
     first_price = F.col("low_before").isNull() & price.isNotNull()
-    return seen.where((F.col("readings_before") == 0) | first_price | new_extreme).select(*TICK_KEYS, "price")
+    # A price of -0.0 is the same reading as 0.0.
+    return seen.where((F.col("readings_before") == 0) | first_price | new_extreme).select(
+        *TICK_KEYS, F.when(price == 0, 0.0).otherwise(price).alias("price"))
 
 
 def move_alerts(records: DataFrame, limit_pct: float = 5.0) -> DataFrame:

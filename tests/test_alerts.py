@@ -54,6 +54,16 @@ def test_records_gather_no_lists_of_prices(spark):
     assert sorted(r["price"] for r in records.collect()) == sorted({r[3] for r in readings})
 
 
+def test_records_take_one_exchange(spark):
+    readings = [("T", DAY, _at(0), 0.0), ("T", DAY, _at(0), -0.0), ("T", DAY, _at(1), None), ("T", DAY, _at(2), 5.0),
+                ("T", DAY, _at(2), 5.0), ("T", DAY, _at(3), 4.0), (None, DAY, _at(3), 4.0), (None, None, None, 4.0)]
+    records = A.record_ticks(spark.createDataFrame(readings * 2, _ROWS).repartition(3))
+    assert records._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    # Repeats and negative zeros are one reading, and a reading without a time is no record.
+    kept = [(r["ticker"], r["ts"], str(r["price"])) for r in records.collect()]
+    assert sorted(kept, key=str) == [("T", _at(0), "0.0"), ("T", _at(2), "5.0"), (None, _at(3), "4.0")]
+
+
 def test_late_ticks_correct_and_withdraw_alerts(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
 
