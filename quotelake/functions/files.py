stream_snapshot_compaction: read the day of a file name in one cheap step

Symptom: The CPU time of compacting snapshots grew slightly faster than the bytes read, as almost all of it is spent on each row.
Evidence: Of the job's own stages, reading the day from the file name took more CPU time than sorting by day or writing the files. The pattern was tried at every position of the path, and each date went through a formatter.
Fix: file_day looks at the base name only, where the pattern fits at once, and casts the date directly. Every job that uses file_day gains from it.
Effect: at 1 GB of input CPU 1795 -> 1337 s, shuffle 3.07 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 37 -> 22 s, peak JVM execution memory of a task 872 -> 872 MB; at 6 GB of input CPU 7741 -> 5836 s, shuffle 18.31 -> 18.31 GB, spill 27.59 -> 26.84 GB, read 13.87 -> 13.88 GB, longest task 87 -> 52 s, peak JVM execution memory of a task 2449 -> 2382 MB; with hot keys, at 1 GB of input CPU 1514 -> 1459 s, shuffle 3.12 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 2.45 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -26,7 +26,9 @@ def collector(path: Column) -> Column:
 
 def file_day(path: Column) -> Column:
     """Date carried by a snapshot file name, or null for other names."""
-    return F.try_to_date(F.regexp_extract(path, SNAPSHOT_NAME, 1), "yyyy-MM-dd")
+    # Jobs do this for every row: the pattern fits at the start of the name, instead of being tried all along the path,
+    # and the plain cast needs no formatter.
+    return F.regexp_extract(base_name(path), SNAPSHOT_NAME, 1).try_cast("date")
 
 
 def sweep_end(path: Column) -> Column:
